@@ -6,15 +6,16 @@ Run on the sf0.01 tables and on the small tables with nulls, repeated rows and k
 import importlib
 import os
 import pkgutil
+import tempfile
 
 import pytest
 
 import tidewell.plans
-from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+from tests.compare import duck, mismatch_in_duck
 from tests.conftest import data_dir
 
 
-def _pairs():
+def sql_pairs():
     out = []
     for info in pkgutil.iter_modules(tidewell.plans.__path__):
         mod = importlib.import_module(f"tidewell.plans.{info.name}")
@@ -27,11 +28,10 @@ def _pairs():
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("query,sql", _pairs())
+@pytest.mark.parametrize("query,sql", sql_pairs())
 def test_query_matches_sql(spark, query, sql, folder):
     path = data_dir(folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
-    got = rows_of_spark(query(spark, path))
-    want = rows_of_duck(duck(path), sql)
-    assert diff(got, want) == ""
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert mismatch_in_duck(duck(path), query(spark, path), sql, f"{scratch}/got") == ""

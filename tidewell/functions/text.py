@@ -41,7 +41,7 @@ def split_tokens(s: ColumnOrName, sep: str = ",") -> Column:
     """
     s = _col(s)
     pat = re.escape(sep)
-    trimmed = F.regexp_replace(s, f"(?:{pat})+$", "")
+    trimmed = F.regexp_replace(s, f"(?:{pat})+\\z", "")
     return (
         F.when(s.isNull(), F.lit(None).cast("array<string>"))
         .when(s == "", F.array(F.lit("")))
