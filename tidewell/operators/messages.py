@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tidewell.functions.text import decode_utf8, format_message_line, is_valid_utf8
+from tidewell.functions.timeutil import utc_trunc
 from tidewell.operators.ranking import prefix_max_before
 from tidewell.sources.topics import MESSAGE_ID
 
@@ -111,7 +112,7 @@ def render_console_lines(messages: DataFrame, group_id: str, consumer_id: str) -
 
 def throughput(messages: DataFrame) -> DataFrame:
     """Rows, payload bytes and tombstones per topic and UTC minute."""
-    return messages.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute")).agg(
+    return messages.groupBy("topic", utc_trunc("timestamp", "minute").alias("minute")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_if(F.col("value").isNull()).alias("tombstones"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewell.functions.timeutil import utc_date, utc_trunc
 from tidewell.operators import messages as msg, words as wd
 from tidewell.plans.messages import LINES_TOPIC, WORDS_EXPR
 from tidewell.sources.tables import read_table
@@ -23,7 +24,7 @@ def _unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_by_topic_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily word frequencies, each logged message counted once."""
     words = wd.message_words(_unique_lines(spark, folder), ["timestamp"])
-    return wd.counts_by(words, F.to_date("timestamp"), "day")
+    return wd.counts_by(words, utc_date("timestamp"), "day")
 
 
 _UNIQUE_WORDS = f"""
@@ -46,7 +47,7 @@ FROM ({_UNIQUE_WORDS}) w GROUP BY 1, 2
 def hourly_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent words of every UTC hour."""
     words = wd.message_words(_unique_lines(spark, folder), ["timestamp"])
-    counts = wd.counts_by(words, F.date_trunc("hour", "timestamp"), "hour")
+    counts = wd.counts_by(words, utc_trunc("timestamp", "hour"), "hour")
     return wd.top_words(counts, ["hour"], 5).select("hour", "rank", "word", "count")
 
 
@@ -62,7 +63,7 @@ WHERE rank <= 5
 def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct words per UTC hour (repeated deliveries cannot change it)."""
     words = wd.message_words(_lines(spark, folder), ["timestamp"])
-    return wd.distinct_words(words, F.date_trunc("hour", "timestamp"), "hour")
+    return wd.distinct_words(words, utc_trunc("timestamp", "hour"), "hour")
 
 
 def approx_word_frequency_top(spark: SparkSession, folder: str) -> DataFrame:
