@@ -49,8 +49,11 @@ def sliding_word_count(
         sink(batch, batch_id)
         if preview:
             panes = spark.read.parquet(f"{sink.path}/batch_id={batch_id}")
+            # Complete window counts of a few words only: the preview never expands the batch.
+            few = panes.select("word").limit(preview)
+            sample = wd.windows_from_panes(panes.join(few.distinct(), "word", "left_semi"), width, slide)
             print(f"batch {batch_id}: first {preview} window counts")
-            wd.windows_from_panes(panes, width, slide).show(preview, truncate=False)
+            sample.show(preview, truncate=False)
 
     run_available_now(stream, checkpoint, foreach_batch=write_and_show)
     return wd.windows_from_panes(sink.read(spark), width, slide)
