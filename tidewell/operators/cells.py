@@ -10,6 +10,7 @@ changed in place.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -126,37 +127,49 @@ def _range_matcher(requests: pd.DataFrame):
     return match
 
 
+def range_match(keyed: DataFrame, requests: DataFrame, per_pass: int = SCAN_REQUESTS_PER_PASS) -> DataFrame:
+    """Range join of cells ``(row_key, family, qualifier, value)`` with requests
+    ``(request_id, start, stop, family, qualifier)``: one row ``request_id, row_key, value``
+    per cell of the request's column with ``start <= row_key < stop``.
+
+    Cells are range-partitioned and sorted by (family, qualifier, row_key); each task then
+    binary-searches its sorted keys for every request whose range overlaps the task's key
+    range, so no cell is compared with every request.  The request side is counted first and
+    shipped to the tasks in passes of at most ``per_pass`` requests, so its size is bounded.
+    ``keyed`` may already be range-partitioned (as :func:`scan_cells` arranges).
+    """
+    ordered = keyed.select(*CELL, "value").sortWithinPartitions("family", "qualifier", "row_key")
+    n = requests.count()
+    if n == 0:
+        return ordered.limit(0).select(F.lit(None).cast("bigint").alias("request_id"), "row_key", "value")
+    passes = max(1, math.ceil(n / per_pass))
+    parts = []
+    for p in range(passes):
+        chunk = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(passes)) == p) if passes > 1 else requests
+        pending = chunk.select("request_id", "start", "stop", "family", "qualifier").toPandas()
+        parts.append(ordered.mapInPandas(_range_matcher(pending), "request_id long, row_key binary, value binary"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def scan_requests(scans: DataFrame) -> DataFrame:
+    """Scan requests with a non-empty range, as ``request_id, start, stop, family, qualifier``."""
+    return scans.where(F.col("stop_key") > F.col("row_key")).select(
+        "request_id", F.col("row_key").alias("start"), F.col("stop_key").alias("stop"), "family", "qualifier"
+    )
+
+
 def scan_cells(cells: DataFrame, scans: DataFrame, per_pass: int = SCAN_REQUESTS_PER_PASS) -> DataFrame:
     """Answer ``scans(request_id, row_key, stop_key, family, qualifier)``: for every row key
     ``row_key <= K < stop_key`` holding the column, the newest value as text.
 
-    This is a range join.  The newest cells of the requested columns are range-partitioned
-    and sorted by (family, qualifier, row_key) in the same shuffle that finds the newest
-    version; each task then binary-searches its sorted keys for every request whose range
-    overlaps the task's key range.  The request side is counted first and shipped to the
-    tasks in passes of at most ``per_pass`` requests, so its size is bounded.
+    Cells are first narrowed to the requested columns; the range partitioning that
+    :func:`range_match` needs is the same shuffle that finds each cell's newest version.
     """
-    valid = scans.where(F.col("stop_key") > F.col("row_key")).select(
-        "request_id", F.col("row_key").alias("start"), F.col("stop_key").alias("stop"), "family", "qualifier"
-    )
+    valid = scan_requests(scans)
     columns = valid.select("family", "qualifier").distinct()
     candidates = cells.join(columns, ["family", "qualifier"], "left_semi")
     newest = latest(candidates.repartitionByRange("family", "qualifier", "row_key"))
-    ordered = newest.select(*CELL, "value").sortWithinPartitions("family", "qualifier", "row_key")
-    n = valid.count()
-    if n == 0:
-        return ordered.limit(0).select(
-            F.lit(None).cast("bigint").alias("request_id"), "row_key", decode_utf8("value").alias("value")
-        )
-    passes = max(1, math.ceil(n / per_pass))
-    parts = []
-    for p in range(passes):
-        chunk = valid.where(F.pmod(F.xxhash64("request_id"), F.lit(passes)) == p) if passes > 1 else valid
-        requests = chunk.toPandas()
-        parts.append(ordered.mapInPandas(_range_matcher(requests), "request_id long, row_key binary, value binary"))
-    matched = parts[0]
-    for extra in parts[1:]:
-        matched = matched.unionByName(extra)
+    matched = range_match(newest, valid, per_pass)
     return matched.select("request_id", "row_key", decode_utf8("value").alias("value"))
 
 
@@ -184,3 +197,65 @@ def deletion_report(targets: DataFrame, touched: DataFrame) -> DataFrame:
     """Per target: the newest remaining value as text, NULL when nothing remains."""
     newest = latest(touched)
     return targets.join(newest, CELL, "left").select(*CELL, decode_utf8("value").alias("value_after"))
+
+
+def replay_requests(cells: DataFrame, requests: DataFrame, per_pass: int = SCAN_REQUESTS_PER_PASS) -> DataFrame:
+    """Replay gets, scans and deletes in ``(requested_at, request_id)`` order; each read sees
+    the deletes made before it.
+
+    Returns ``request_id, op, requested_at, row_key, family, qualifier, value``: a get gives one
+    row (value NULL when nothing is visible), a scan one row per key in range whose column
+    still has a visible version, a delete one row with the value it removed (NULL when none).
+
+    No request is applied one at a time.  Per cell, delete ``i`` (1-based, in time order) with
+    ``max_versions = m_i`` trims the cell and removes its newest version, so after ``k``
+    deletes the visible version is the ``(k + 1)``-th newest original version, provided
+    ``k + 1 <= min_{i <= k}(i + m_i - 1)``.  Each read is joined as-of to the deletes of its
+    cell that precede it (a handful per cell), and the version of the resulting rank is
+    looked up; all steps are joins, windows and aggregations.
+    """
+    order = F.struct("requested_at", "request_id")
+    deletes = requests.where(F.col("op") == "delete")
+    by_time = Window.partitionBy(*CELL).orderBy("requested_at", "request_id")
+    limit = F.coalesce(F.col("max_versions").cast("long"), F.lit(1 << 40))
+    epochs = (
+        deletes.withColumn("i", F.row_number().over(by_time))
+        .withColumn("b", F.min(F.col("i") + limit - 1).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(*CELL, order.alias("at"), "i", "b")
+    )
+    gets = requests.where(F.col("op") == "get").select("request_id", "op", "requested_at", *CELL)
+    keys = cells.select(*CELL).distinct().withColumn("value", F.lit(b""))
+    scans = scan_requests(requests.where(F.col("op") == "scan"))
+    scan_meta = requests.where(F.col("op") == "scan").select("request_id", "op", "requested_at", "family", "qualifier")
+    scanned = range_match(keys.repartitionByRange("family", "qualifier", "row_key"), scans, per_pass).select(
+        "request_id", "row_key"
+    ).join(scan_meta, "request_id")
+    reads = gets.unionByName(scanned.select("request_id", "op", "requested_at", *CELL))
+    earlier = epochs.select(*[F.col(c).alias(f"_e_{c}") for c in CELL], "at", "i", "b")
+    as_of = [F.col(c) == F.col(f"_e_{c}") for c in CELL] + [F.col("at") < F.col("_asked")]
+    seen = (
+        reads.withColumn("_asked", order)
+        .join(earlier, reduce(lambda a, b: a & b, as_of), "left")
+        .groupBy("request_id", "op", "requested_at", *CELL)
+        .agg(F.max(F.struct("i", "b")).alias("d"))
+        .select(
+            "request_id", "op", "requested_at", *CELL,
+            (F.coalesce(F.col("d.i"), F.lit(0)) + 1).alias("rank"),
+            F.col("d.b").alias("b"),
+        )
+    )
+    removed = epochs.select(
+        "at.request_id", F.lit("delete").alias("op"), F.col("at.requested_at").alias("requested_at"), *CELL,
+        F.col("i").alias("rank"), F.col("b"),
+    )
+    wanted = seen.unionByName(removed)
+    ranked = (
+        distinct_versions(cells.join(wanted.select(*CELL).distinct(), CELL, "left_semi"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*CELL).orderBy(F.col("version").desc())))
+        .select(*CELL, "rank", "value")
+    )
+    visible = F.col("b").isNull() | (F.col("rank") <= F.col("b"))
+    answered = wanted.join(ranked, [*CELL, "rank"], "left").select(
+        "request_id", "op", "requested_at", *CELL, F.when(visible, decode_utf8("value")).alias("value")
+    )
+    return answered.where((F.col("op") != "scan") | F.col("value").isNotNull())

@@ -177,3 +177,8 @@ SELECT 'scan', row_key, utf8_replace(arg_max(value, version)) FROM wide_cells
 WHERE family = 'c1' AND qualifier = 'c11' AND row_key >= '00010'::BLOB AND row_key < '00010730363610.4'::BLOB
 GROUP BY row_key
 """
+
+
+def cell_request_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """All gets, scans and deletes replayed in request-time order, reads seeing earlier deletes."""
+    return cl.replay_requests(_cells(spark, folder), read_table(spark, folder, "cell_requests"))
