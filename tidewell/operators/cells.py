@@ -26,8 +26,9 @@ SCAN_REQUESTS_PER_PASS = 200_000
 
 
 def distinct_versions(cells: DataFrame) -> DataFrame:
-    """Each stored cell version once (an export may repeat identical rows)."""
-    return cells.dropDuplicates(VERSION_KEY)
+    """Each stored cell version once.  An export may repeat a version, always as an
+    identical row, so a whole-row ``distinct`` (a hash aggregation) suffices."""
+    return cells.select(*VERSION_KEY, "value").distinct()
 
 
 def latest(cells: DataFrame) -> DataFrame:
@@ -40,11 +41,11 @@ def trim_versions(cells: DataFrame, max_versions: int) -> DataFrame:
     """Keep the ``max_versions`` newest distinct versions of each cell.
 
     Ranking and de-duplication share one shuffle: the rank's hash partitioning by cell
-    already clusters every ``(cell, version)``.
+    already clusters every repeated ``(cell, version)`` row.
     """
     w = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
     ranked = cells.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= max_versions)
-    return ranked.drop("_r").dropDuplicates(VERSION_KEY)
+    return ranked.drop("_r").distinct()
 
 
 def row_width(cells: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ of the rows is reduced inside every task before the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType
 
 from tidewell.functions.sampling import hash_fraction_keep
 from tidewell.operators.ranking import global_positions, top_k_rows
@@ -32,20 +31,20 @@ def sorted_values_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
 
     The shuffle carries one ``(key, value, multiplicity)`` row per distinct pair rather than
     one row per input row, so a hot key costs as many rows as it has distinct values.  The
-    list is expanded from the sorted multiplicities at the end.
+    list is expanded from the sorted multiplicities at the end.  Keys whose values are all
+    NULL keep an empty list and a total of 0.
     """
-    pairs = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_m"))
+    pairs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_m"))
+    present = F.col(value).isNotNull()
     per_key = pairs.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_m").alias("m")))).alias("_vm"),
+        F.sort_array(
+            F.collect_list(F.when(present, F.struct(F.col(value).alias("v"), F.col("_m").alias("m"))))
+        ).alias("_vm"),
         F.sum(F.col(value).cast("bigint") * F.col("_m")).alias("total"),
     )
-    all_keys = df.select(key).distinct()
-    return all_keys.join(per_key, key, "left").select(
+    return per_key.select(
         key,
-        F.coalesce(
-            F.flatten(F.transform("_vm", lambda x: F.array_repeat(x["v"], x["m"].cast("int")))),
-            F.array().cast(ArrayType(df.schema[value].dataType)),
-        ).alias("vals"),
+        F.flatten(F.transform("_vm", lambda x: F.array_repeat(x["v"], x["m"].cast("int")))).alias("vals"),
         F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
     )
 

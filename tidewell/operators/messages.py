@@ -14,8 +14,17 @@ from tidewell.sources.topics import MESSAGE_ID
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; repeated deliveries are dropped."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """One row per ``(topic, partition, offset)``; repeated deliveries are dropped.
+
+    A repeated delivery is an identical row, so whole-row ``distinct`` gives the same rows as
+    de-duplicating on the id columns, and it plans as a hash aggregation (keeping the first
+    of several binary or string columns would need a sort-based one).  Project before
+    calling, keeping the id columns, so the shuffle carries only the needed columns.
+    """
+    missing = [c for c in MESSAGE_ID if c not in messages.columns]
+    if missing:
+        raise ValueError(f"message id columns missing: {missing}")
+    return messages.distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries over the page-view log ``page_views`` and the site table ``site_catalog``.
 
-Rows with the same ``view_id`` are identical loads of one view.
+Rows with the same ``view_id`` are identical loads of one view, so a whole-row ``distinct``
+over columns that include ``view_id`` removes repeated loads (as a hash aggregation).
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def _views(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_views_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per view."""
-    return _views(spark, folder).dropDuplicates(["view_id"]).select(*PAGE_VIEW_COLUMNS)
+    return _views(spark, folder).select(*PAGE_VIEW_COLUMNS).distinct()
 
 
 PAGE_VIEWS_DEDUP_SQL = f"SELECT DISTINCT {', '.join(PAGE_VIEW_COLUMNS)} FROM page_views"
@@ -31,7 +32,7 @@ PAGE_VIEWS_DEDUP_SQL = f"SELECT DISTINCT {', '.join(PAGE_VIEW_COLUMNS)} FROM pag
 
 def site_page_view_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily views, visitors and time spent per site, with the site's name."""
-    views = _views(spark, folder).dropDuplicates(["view_id"])
+    views = _views(spark, folder).select("view_id", "site_id", "visitor_id", "server_time", "time_spent_ms").distinct()
     daily = views.groupBy("site_id", utc_date("server_time").alias("day")).agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("visitor_id").alias("visitors"),
@@ -60,7 +61,7 @@ def late_partition_rows(spark: SparkSession, folder: str) -> DataFrame:
         "view_id", "dt",
         server_date.alias("server_date"),
         F.datediff(F.to_date("dt"), utc_date("server_time")).alias("days_late"),
-    ).dropDuplicates(["view_id"])
+    ).distinct()
 
 
 LATE_PARTITION_ROWS_SQL = """
