@@ -89,3 +89,18 @@ def test_publisher_sends_each_file_once(spark):
     out = publish_folder(spark, root, f"{run}/ckpt", sink=f"{run}/msgs")
     assert sorted(bytes(r.value) for r in out.collect()) == [b"", b"w", b"x,y", b"z"]
     assert {bytes(r.key) for r in out.collect()} == {b"11"}
+
+
+def test_streamed_tumbling_counts_equal_the_batch_counts(spark):
+    from tidewell.operators import words as wd
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{run}/src"
+    os.makedirs(src)
+    rows = [_msg("lines.raw", i, b"a,b,,a", 0.7 * i) for i in range(12)] + [_msg("lines.raw", 50, b"", 3.0)]
+    _land(spark, src, "f1", rows[:6])
+    _land(spark, src, "f2", rows[6:])
+    streamed = jobs.tumbling_word_count(message_stream(spark, src, max_files_per_trigger=1), f"{run}/o", f"{run}/c")
+    batch = wd.tumbling_counts(wd.message_words(spark.read.parquet(src), ["timestamp"]), "timestamp", "2 seconds")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert batch.agg(F.sum("count")).first()[0] == 12 * 3 + 1

@@ -32,9 +32,13 @@ def distinct_versions(cells: DataFrame) -> DataFrame:
 
 
 def latest(cells: DataFrame) -> DataFrame:
-    """The newest version of every cell: ``row_key, family, qualifier, version, value``."""
+    """The newest version of every cell: ``row_key, family, qualifier, version, value``.
+
+    Grouping runs in (family, qualifier, row_key) order, the order range scans need, so a
+    sort-based aggregation already leaves each partition sorted for them.
+    """
     newest = F.max(F.struct("version", "value")).alias("_n")
-    return cells.groupBy(*CELL).agg(newest).select(*CELL, "_n.version", "_n.value")
+    return cells.groupBy("family", "qualifier", "row_key").agg(newest).select(*CELL, "_n.version", "_n.value")
 
 
 def trim_versions(cells: DataFrame, max_versions: int) -> DataFrame:

@@ -54,6 +54,19 @@ def hash_sample(df: DataFrame, id_col: str, fraction: float = 0.1, seed: int = 4
     return df.where(hash_fraction_keep(id_col, fraction, seed))
 
 
+def bernoulli_sample(
+    df: DataFrame, fraction: float = 0.1, seed: int | None = None, id_col: str | None = None
+) -> DataFrame:
+    """Sample each row with probability ``fraction``, without replacement.
+
+    With ``id_col`` the decision hashes the row id and is the same on every run and layout;
+    without it Spark's ``sample`` is used, which changes with the seed and the partitioning.
+    """
+    if id_col is not None:
+        return hash_sample(df, id_col, fraction, 42 if seed is None else seed)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
 def hot_keys(
     df: DataFrame,
     key: str,

@@ -58,8 +58,13 @@ def text_dir_stream(
     folders_glob: str,
     name_contains: str,
     max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """:func:`text_dir_scan` as a stream: new files are picked up, oldest first, each once."""
+    """:func:`text_dir_scan` as a stream: new files are picked up, oldest first, each once.
+
+    With ``archive_dir`` each file is moved there once its batch has committed, so the
+    watched folders only hold files not yet sent.
+    """
     reader = (
         spark.readStream.format("text")
         .option("pathGlobFilter", f"*{name_contains}*")
@@ -67,6 +72,8 @@ def text_dir_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     df = reader.load(f"{root.rstrip('/')}/{folders_glob}")
     return _with_file_columns(df, root, folders_glob, recursive=False)
 

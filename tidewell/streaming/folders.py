@@ -25,6 +25,7 @@ def publish_folder(
     name_contains: str = "test",
     key: bytes = PUBLISHER_KEY,
     max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame | None:
     """Publish every line of each new matching file as one message ``(topic, key, value)``.
 
@@ -34,7 +35,7 @@ def publish_folder(
     otherwise to Parquet message files in ``sink``, which is then read back.  A read or
     send error fails the run.
     """
-    lines = text_dir_stream(spark, root, folders_glob, name_contains, max_files_per_trigger)
+    lines = text_dir_stream(spark, root, folders_glob, name_contains, max_files_per_trigger, archive_dir)
     messages = lines.select(F.lit(topic).alias("topic"), F.lit(key).alias("key"), encode_utf8("line").alias("value"))
     if kafka_servers:
         run_available_now(messages, checkpoint, fmt="kafka", options={"kafka.bootstrap.servers": kafka_servers})

@@ -79,6 +79,18 @@ def sliding_word_count_incremental(
     return wd.windows_from_panes(sink.read(stream.sparkSession), width, slide)
 
 
+def tumbling_word_count(
+    stream: DataFrame, out: str, checkpoint: str, topic: str = "lines.raw", width: str = "2 seconds"
+) -> DataFrame:
+    """Word counts per consecutive ``width`` window of event time, kept as per-batch partials."""
+    sink = BatchFolders(f"{out}/partials", lambda b: wd.tumbling_counts(_words(b, topic), "timestamp", width))
+    sink.prepare(stream.sparkSession, "window_start timestamp, window_end timestamp, word string, count bigint")
+    run_available_now(stream, checkpoint, foreach_batch=sink)
+    return sink.read(stream.sparkSession).groupBy("window_start", "window_end", "word").agg(
+        F.sum("count").cast("bigint").alias("count")
+    )
+
+
 def late_tolerant_word_count(
     stream: DataFrame,
     out: str,
