@@ -103,4 +103,4 @@ def test_streamed_tumbling_counts_equal_the_batch_counts(spark):
     streamed = jobs.tumbling_word_count(message_stream(spark, src, max_files_per_trigger=1), f"{run}/o", f"{run}/c")
     batch = wd.tumbling_counts(wd.message_words(spark.read.parquet(src), ["timestamp"]), "timestamp", "2 seconds")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    assert batch.agg(F.sum("count")).first()[0] == 12 * 3 + 1
+    assert batch.agg(F.sum("count")).first()[0] == 12 * 4 + 1
