@@ -144,13 +144,13 @@ def approx_value_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return msg.value_size_quantiles(_log(spark, folder))
 
 
-def topic_replay_console(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines topic from its earliest offset, one labelled console line per message."""
+def topic_replay_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the console replay: the whole lines topic, one labelled line per message."""
     lines = msg.dedup_messages(_log(spark, folder).where(F.col("topic") == LINES_TOPIC))
     return msg.render_console_lines(lines, REPLAY_GROUP_ID, REPLAY_CONSUMER_ID)
 
 
-TOPIC_REPLAY_CONSOLE_SQL = """
+TOPIC_REPLAY_BATCH_SQL = TOPIC_REPLAY_CONSOLE_SQL = """
 SELECT DISTINCT topic, partition, "offset",
   'Topic:' || topic || ', GroupID:something, Consumer ID:consumer, PartitionID:' || partition::VARCHAR ||
   ', Offset:' || "offset"::VARCHAR || ', Message Payload: ' || coalesce(utf8_replace(value), 'null') AS line

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.plans.messages import LINES_TOPIC
+from tidewell.plans.messages import LINES_TOPIC, REPLAY_CONSUMER_ID, REPLAY_GROUP_ID, TOPIC_REPLAY_CONSOLE_SQL
 from tidewell.plans.words import SLIDING_WORD_COUNTS_SQL, _UNIQUE_WORDS
 from tidewell.session import new_scratch
 from tidewell.sources.topics import message_stream
@@ -79,6 +79,12 @@ def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def topic_replay_console(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines topic replayed from its earliest offset as labelled console lines."""
+    out, ckpt = _run(spark, "console_replay")
+    return jobs.console_replay(_stream(spark, folder), out, ckpt, LINES_TOPIC, REPLAY_GROUP_ID, REPLAY_CONSUMER_ID)
+
+
 def people_topic_name_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-name length and record counts of the people topic, rejects set aside."""
     out, ckpt = _run(spark, "people_topic")
@@ -133,3 +139,5 @@ SELECT js->>'$.name' AS name,
        count(*)::BIGINT AS count
 FROM o WHERE ok GROUP BY 1
 """
+
+TOPIC_REPLAY_CONSOLE_SQL = TOPIC_REPLAY_CONSOLE_SQL

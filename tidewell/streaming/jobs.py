@@ -170,6 +170,29 @@ def archive_messages(stream: DataFrame, table: str, checkpoint: str) -> DataFram
     return stream.sparkSession.read.parquet(table)
 
 
+def console_replay(
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    topic: str,
+    group_id: str,
+    consumer_id: str,
+    preview: int = 20,
+) -> DataFrame:
+    """Replay ``topic`` as labelled console lines, one per log position.
+
+    Without a saved position (a new checkpoint) the replay starts at the earliest offset; a
+    rerun on the same checkpoint continues after the last committed batch.  Repeated
+    deliveries are dropped with streaming de-duplication; every batch's lines are stored and
+    its first ``preview`` lines printed.
+    """
+    unique = stream.where(F.col("topic") == topic).dropDuplicates(MESSAGE_ID)
+    sink = BatchFolders(f"{out}/lines", lambda b: msg.render_console_lines(b, group_id, consumer_id), preview)
+    sink.prepare(stream.sparkSession, "topic string, partition int, offset bigint, line string")
+    run_available_now(unique, checkpoint, foreach_batch=sink)
+    return sink.read(stream.sparkSession).select(*MESSAGE_ID, "line")
+
+
 def people_topic_name_stats(stream: DataFrame, out: str, checkpoint: str, topic: str = "people.json") -> DataFrame:
     """Bind person records of ``topic`` to Person and keep per-name counts.
 
