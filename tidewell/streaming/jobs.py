@@ -102,14 +102,24 @@ def late_tolerant_word_count(
 ) -> DataFrame:
     """Sliding word count on event time with a watermark ``delay`` behind the newest event.
 
-    Append mode emits a window once the watermark passes its end, and drops rows that
-    arrive for windows already closed; window state is evicted as the watermark moves.
+    The stream keeps ``slide``-wide pane counts in append mode: a pane is emitted once the
+    watermark passes its end, and rows arriving for a closed pane are dropped.  State is a
+    tenth of per-window state (each row sits in one pane, but in ``width / slide``
+    windows) and is evicted as the watermark moves.  A window is reported once all of its
+    panes are closed, i.e. when it ends at or before the newest closed pane.
     """
     words = wd.message_words(stream.where(F.col("topic") == topic), ["timestamp"]).withWatermark("timestamp", delay)
-    counts = words.groupBy(F.window("timestamp", width, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    final = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
-    run_available_now(final, checkpoint, sink=f"{out}/windows")
-    return stream.sparkSession.read.parquet(f"{out}/windows")
+    panes = words.groupBy(F.window("timestamp", slide).alias("p"), "word").agg(F.count(F.lit(1)).alias("count"))
+    step_us = wd._seconds(slide) * 1_000_000
+    closed = panes.select(
+        F.floor(F.unix_micros(F.col("p.start")) / F.lit(step_us)).cast("long").alias("pane"), "word", "count"
+    )
+    run_available_now(closed, checkpoint, sink=f"{out}/panes")
+    spark = stream.sparkSession
+    emitted = spark.read.schema(PANE_SCHEMA).parquet(f"{out}/panes")
+    horizon = emitted.agg(F.max("pane")).scalar()
+    windows = wd.windows_from_panes(emitted, width, slide)
+    return windows.where(F.unix_micros("window_end") <= (horizon + 1) * F.lit(step_us))
 
 
 def hot_keys_per_window(stream: DataFrame, out: str, checkpoint: str, width: str = "1 minute", k: int = 3) -> DataFrame:
