@@ -233,3 +233,20 @@ def test_name_stats_count_every_record(spark):
     df = spark.createDataFrame(rows, "name string, age long")
     got = {r.name: (r.length, r["count"]) for r in pp.name_stats(df).collect()}
     assert got == {"Ada": (3, 2), "张三": (2, 1), "a😀": (3, 1), "": (0, 1), None: (None, 2)}
+
+
+def test_visits_cross_midnight_and_split_at_thirty_minutes(spark):
+    import tempfile
+
+    from tidewell.plans.page_views import site_daily_visits
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = dt.datetime(2026, 3, 2, 23, 40, tzinfo=UTC)
+    minutes = [0, 10, 25, 50, 79, 200, 229.99, 260]
+    rows = [(i, 1, "v", t0 + dt.timedelta(minutes=m), "/", None, "view", None, "x") for i, m in enumerate(minutes)]
+    rows.append((0, 1, "v", t0, "/", None, "view", None, "x"))  # the first view loaded twice
+    schema = ("view_id long, site_id long, visitor_id string, server_time timestamp, url string, referrer string, "
+              "action_type string, time_spent_ms long, dt string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/page_views.parquet")
+    got = sorted(tuple(r) for r in site_daily_visits(spark, folder).collect())
+    assert got == [(1, dt.date(2026, 3, 2), 1, 0, 5), (1, dt.date(2026, 3, 3), 2, 1, 3)]

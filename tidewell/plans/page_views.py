@@ -6,7 +6,7 @@ over columns that include ``view_id`` removes repeated loads (as a hash aggregat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewell.functions.timeutil import utc_date
 from tidewell.operators.joins import join_dimension
@@ -94,3 +94,50 @@ def page_view_preview(spark: SparkSession, folder: str) -> DataFrame:
     """All columns of the page-view table registered in the session catalog, first ten rows."""
     _views(spark, folder).createOrReplaceTempView("page_views")
     return spark.table("page_views").limit(10)
+
+
+#: Inactivity gap that ends a visit.
+VISIT_GAP = "30 minutes"
+
+
+def site_daily_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per site and UTC day of the visit's first view.
+
+    A visit is a run of one visitor's views of one site with no gap of 30 minutes or more.
+    Returns ``visits``, ``bounces`` (visits of a single view) and ``views`` per site and day.
+
+    Sessionising by (site, visitor) alone would sort a very active visitor's views in one
+    task.  Views are first cut into sessions inside (site, visitor, UTC day) blocks in
+    parallel; sessions are then stitched across block boundaries with a window over the much
+    smaller session table: a session continues the previous one when it starts before the
+    previous one's last view plus the gap.
+    """
+    views = _views(spark, folder).select("view_id", "site_id", "visitor_id", "server_time").distinct()
+    keys = ["site_id", "visitor_id"]
+    pieces = views.groupBy(*keys, utc_date("server_time").alias("_blk"), F.session_window("server_time", VISIT_GAP).alias("s")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(*keys, F.col("s.start").alias("start"), F.col("s.end").alias("end"), "n")
+    w = Window.partitionBy(*keys).orderBy("start")
+    previous_end = F.lag("end").over(w)
+    stitched = pieces.withColumn("_new", F.when(previous_end.isNull() | (F.col("start") >= previous_end), 1).otherwise(0))
+    stitched = stitched.withColumn("visit", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    visits = stitched.groupBy(*keys, "visit").agg(F.min("start").alias("start"), F.sum("n").alias("n"))
+    return visits.groupBy("site_id", utc_date("start").alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(F.col("n") == 1).alias("bounces"),
+        F.sum("n").cast("bigint").alias("views"),
+    )
+
+
+SITE_DAILY_VISITS_SQL = """
+WITH v AS (SELECT DISTINCT view_id, site_id, visitor_id, server_time FROM page_views),
+     g AS (SELECT *, CASE WHEN lag(server_time) OVER w IS NULL
+                           OR server_time - lag(server_time) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_visit
+           FROM v WINDOW w AS (PARTITION BY site_id, visitor_id ORDER BY server_time, view_id)),
+     s AS (SELECT *, sum(new_visit) OVER (PARTITION BY site_id, visitor_id ORDER BY server_time, view_id
+                                          ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+     t AS (SELECT site_id, visitor_id, visit, min(server_time) AS start, count(*) AS n FROM s GROUP BY ALL)
+SELECT site_id, (start AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS visits,
+       count(*) FILTER (WHERE n = 1)::BIGINT AS bounces, sum(n)::BIGINT AS views
+FROM t GROUP BY 1, 2
+"""
