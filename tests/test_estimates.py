@@ -1,10 +1,7 @@
 """Approximate and open-ended queries, checked against exact values within their tolerance."""
 
 import math
-import os
-from collections import Counter
 
-import duckdb
 import pytest
 
 from tests.compare import duck

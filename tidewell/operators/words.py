@@ -26,7 +26,8 @@ def message_words(messages: DataFrame, keep: list[str], with_pos: bool = False)
     return words_of(messages, decode_utf8("value"), keep, with_pos)
 
 
-def _seconds(interval: str) -> int:
+def interval_seconds(interval: str) -> int:
+    """Whole seconds of an interval written like ``"20 seconds"`` or ``"1 minute"``."""
     n, unit = interval.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
     return int(n) * scale
@@ -37,7 +38,7 @@ def pane_counts(words: DataFrame, time_col: str, slide: str = "2 seconds") -> Da
 
     ``pane`` is the pane's index (start time divided by the pane width).
     """
-    us = _seconds(slide) * 1_000_000
+    us = interval_seconds(slide) * 1_000_000
     pane = F.floor(F.unix_micros(time_col) / F.lit(us)).cast("long")
     return words.groupBy(pane.alias("pane"), "word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -51,15 +52,15 @@ def windows_from_panes(
     Pane counts of the same pane may repeat (partial counts of several batches); they are
     summed.  Windows whose count is 0 never appear.
     """
-    step = _seconds(slide)
-    k = _seconds(width) // step
+    step = interval_seconds(slide)
+    k = interval_seconds(width) // step
     ends = panes.select(
         F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + k)).alias("_end"), "word", count_col
     )
     summed = ends.groupBy("_end", "word").agg(F.sum(count_col).cast("bigint").alias("count"))
     end_ts = F.timestamp_seconds(F.col("_end") * step)
     return summed.select(
-        (end_ts - F.expr(f"INTERVAL {_seconds(width)} SECONDS")).alias("window_start"),
+        (end_ts - F.expr(f"INTERVAL {interval_seconds(width)} SECONDS")).alias("window_start"),
         end_ts.alias("window_end"),
         "word",
         "count",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.plans.messages import LINES_TOPIC, REPLAY_CONSUMER_ID, REPLAY_GROUP_ID, TOPIC_REPLAY_CONSOLE_SQL
-from tidewell.plans.words import SLIDING_WORD_COUNTS_SQL, _UNIQUE_WORDS
+from tidewell.plans.words import SLIDING_WORD_COUNTS_SQL
 from tidewell.session import new_scratch
 from tidewell.sources.topics import message_stream
 from tidewell.streaming import jobs

@@ -110,7 +110,7 @@ def late_tolerant_word_count(
     """
     words = wd.message_words(stream.where(F.col("topic") == topic), ["timestamp"]).withWatermark("timestamp", delay)
     panes = words.groupBy(F.window("timestamp", slide).alias("p"), "word").agg(F.count(F.lit(1)).alias("count"))
-    step_us = wd._seconds(slide) * 1_000_000
+    step_us = wd.interval_seconds(slide) * 1_000_000
     closed = panes.select(
         F.floor(F.unix_micros(F.col("p.start")) / F.lit(step_us)).cast("long").alias("pane"), "word", "count"
     )
