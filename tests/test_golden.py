@@ -1,5 +1,9 @@
 """Small hand-made cases with known answers, including odd rows (NULLs, empty strings,
-repeated keys, characters above U+FFFF)."""
+repeated keys, characters above U+FFFF).
+
+All rows here are made up for the tests, including the malformed UTF-8 bytes, the broken
+JSON lines and the people's names.
+"""
 
 import datetime as dt
 

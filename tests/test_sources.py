@@ -1,4 +1,7 @@
-"""Readers and writers: CSV, JSON, text folders, catalog tables, views and typed binding."""
+"""Readers and writers: CSV, JSON, text folders, catalog tables, views and typed binding.
+
+The files and rows written here are made up for the tests.
+"""
 
 import os
 import tempfile

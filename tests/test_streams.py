@@ -1,5 +1,8 @@
 """Restart behaviour of streaming jobs: runs that share a checkpoint, with new files landing
-between runs, neither lose nor repeat rows."""
+between runs, neither lose nor repeat rows.
+
+The message frames and folder files are made up for the tests.
+"""
 
 import datetime as dt
 import os
