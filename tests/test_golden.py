@@ -254,3 +254,21 @@ def test_visits_cross_midnight_and_split_at_thirty_minutes(spark):
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/page_views.parquet")
     got = sorted(tuple(r) for r in site_daily_visits(spark, folder).collect())
     assert got == [(1, dt.date(2026, 3, 2), 1, 0, 5), (1, dt.date(2026, 3, 3), 2, 1, 3)]
+
+
+def test_range_join_with_many_small_buckets(spark, monkeypatch):
+    """Force tiny key ranges so requests span several buckets and versions straddle batches."""
+    from tidewell.operators import cells as cells_mod
+
+    monkeypatch.setattr(cells_mod, "ROWS_PER_BUCKET", 2)
+    cells = _cells(spark)
+    scans = spark.createDataFrame(
+        [(7, b"00010", b"00010730363610.4", "c1", "c11"), (8, b"", b"\xff\xff", "c1", "c11"), (9, b"00011", b"00011", "c1", "c11")],
+        "request_id long, row_key binary, stop_key binary, family string, qualifier string",
+    )
+    rows = sorted((r.request_id, bytes(r.row_key), r.value) for r in cl.scan_cells(cells, scans).collect())
+    assert rows == [
+        (7, b"00010", "start"), (7, b"00010730257914.5", "new"),
+        (8, b"0001", "before"), (8, b"00010", "start"), (8, b"00010730257914.5", "new"),
+        (8, b"00010730363610.4", "stop"), (8, b"00011", "after"), (8, b"id001", "v2"), (8, b"\xffkey", "�"),
+    ]

@@ -9,7 +9,6 @@ changed in place.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 import numpy as np
@@ -21,8 +20,6 @@ from tidewell.functions.text import decode_utf8
 CELL = ["row_key", "family", "qualifier"]
 VERSION_KEY = [*CELL, "version"]
 
-#: Most scan requests matched against the cells in one pass; more are split into passes.
-SCAN_REQUESTS_PER_PASS = 200_000
 
 
 def distinct_versions(cells: DataFrame) -> DataFrame:
@@ -100,60 +97,135 @@ def get_cells(cells: DataFrame, gets: DataFrame) -> DataFrame:
     return gets.join(newest, CELL, "left").select("request_id", decode_utf8("value").alias("value"))
 
 
-def _range_matcher(requests: pd.DataFrame):
-    """Per-partition matcher of sorted cell keys against ``[start, stop)`` requests."""
-    by_column: dict[tuple[str, str], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    for (fam, qual), grp in requests.groupby(["family", "qualifier"], sort=False):
-        grp = grp.sort_values("start", kind="stable")
-        by_column[(fam, qual)] = (
-            np.array(list(grp["start"]), dtype=object),
-            np.array(list(grp["stop"]), dtype=object),
-            grp["request_id"].to_numpy(),
+#: Cells per key-range bucket of a range join (one sort-merge pass each), and the most buckets.
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 20_000
+#: Sampled keys per bucket boundary when choosing the buckets.
+SAMPLES_PER_BUCKET = 20
+
+
+def _bucket_bounds(cells: DataFrame, max_buckets: int) -> list[tuple]:
+    """Boundary keys ``(family, qualifier, row_key)`` cutting the cells into ranges of about
+    ``ROWS_PER_BUCKET`` cells (at most ``max_buckets`` ranges), from a sample of bounded size
+    (``SAMPLES_PER_BUCKET`` keys per range), sorted in Spark's order (binary row keys compare
+    as unsigned bytes)."""
+    total = cells.count()
+    buckets = min(max_buckets, -(-total // ROWS_PER_BUCKET))
+    if buckets <= 1:
+        return []
+    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
+    sample = sorted(
+        (r.family, r.qualifier, bytes(r.row_key))
+        for r in cells.select("family", "qualifier", "row_key").sample(False, fraction, seed=17).collect()
+    )
+    step = max(1, len(sample) // buckets)
+    return sorted(set(sample[step::step]))[: buckets - 1]
+
+
+def _bucket_of(bounds: list[tuple]):
+    """Vectorised bucket lookup: the number of boundaries not above each key."""
+    import bisect
+
+    @F.pandas_udf("int")
+    def bucket(family: pd.Series, qualifier: pd.Series, key: pd.Series) -> pd.Series:
+        return pd.Series(
+            [bisect.bisect_right(bounds, (f, q, bytes(k))) for f, q, k in zip(family, qualifier, key)], dtype="int32"
         )
 
-    def match(batches):
+    return bucket
+
+
+def _sweep():
+    """``mapInPandas`` body of the range join.  Input rows arrive sorted by bucket, then
+    requests before cells, then (family, qualifier, row_key, version desc); output is one row
+    per request and newest cell version in its range."""
+
+    def index(pending):
+        out = {}
+        for col, rows in pending.items():
+            rows.sort(key=lambda r: r[0])
+            out[col] = (
+                np.array([r[0] for r in rows], dtype=object),
+                np.array([r[1] for r in rows], dtype=object),
+                np.array([r[2] for r in rows], dtype=np.int64),
+            )
+        return out
+
+    def run(batches):
+        bucket, pending, idx, last_key = None, {}, None, None
         for pdf in batches:
-            out = []
-            for (fam, qual), sub in pdf.groupby(["family", "qualifier"], sort=False):
-                reqs = by_column.get((fam, qual))
-                if reqs is None:
+            for b, part in pdf.groupby("_bucket", sort=False):
+                if b != bucket:
+                    bucket, pending, idx, last_key = b, {}, None, None
+                rq = part[part["_kind"] == 0]
+                for f, q, s0, s1, rid in zip(rq["family"], rq["qualifier"], rq["start"], rq["stop"], rq["request_id"]):
+                    pending.setdefault((f, q), []).append((bytes(s0), bytes(s1), int(rid)))
+                    idx = None
+                cells = part[part["_kind"] == 1]
+                if cells.empty:
+                    continue
+                keys = [(f, q, bytes(k)) for f, q, k in zip(cells["family"], cells["qualifier"], cells["row_key"])]
+                newest = [k != p for k, p in zip(keys, [last_key] + keys[:-1])]
+                last_key = keys[-1]
+                if not pending:
                     continue
-                starts, stops, ids = reqs
-                keys = np.array(list(sub["row_key"]), dtype=object)
-                hit = (starts <= keys[-1]) & (stops > keys[0])
-                values = sub["value"].to_numpy()
-                for s, e, rid in zip(starts[hit], stops[hit], ids[hit]):
-                    lo, hi = np.searchsorted(keys, [s, e], side="left")
-                    if hi > lo:
-                        out.append(pd.DataFrame({"request_id": rid, "row_key": keys[lo:hi], "value": values[lo:hi]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return match
-
-
-def range_match(keyed: DataFrame, requests: DataFrame, per_pass: int = SCAN_REQUESTS_PER_PASS) -> DataFrame:
-    """Range join of cells ``(row_key, family, qualifier, value)`` with requests
-    ``(request_id, start, stop, family, qualifier)``: one row ``request_id, row_key, value``
-    per cell of the request's column with ``start <= row_key < stop``.
-
-    Cells are range-partitioned and sorted by (family, qualifier, row_key); each task then
-    binary-searches its sorted keys for every request whose range overlaps the task's key
-    range, so no cell is compared with every request.  The request side is counted first and
-    shipped to the tasks in passes of at most ``per_pass`` requests, so its size is bounded.
-    ``keyed`` may already be range-partitioned (as :func:`scan_cells` arranges).
+                if idx is None:
+                    idx = index(pending)
+                cells = cells[newest]
+                out = []
+                for (f, q), sub in cells.groupby(["family", "qualifier"], sort=False):
+                    reqs = idx.get((f, q))
+                    if reqs is None:
+                        continue
+                    starts, stops, ids = reqs
+                    rk = np.array([bytes(k) for k in sub["row_key"]], dtype=object)
+                    hit = (starts <= rk[-1]) & (stops > rk[0])
+                    values = sub["value"].to_numpy()
+                    for s0, s1, rid in zip(starts[hit], stops[hit], ids[hit]):
+                        lo, hi = np.searchsorted(rk, [s0, s1], side="left")
+                        if hi > lo:
+                            out.append(pd.DataFrame({"request_id": rid, "row_key": rk[lo:hi], "value": values[lo:hi]}))
+                if out:
+                    yield pd.concat(out, ignore_index=True)
+
+    return run
+
+
+def range_match(cells: DataFrame, requests: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Range join: for each request ``(request_id, start, stop, family, qualifier)`` and each
+    row key ``start <= K < stop`` holding that column, the newest version's value:
+    ``request_id, row_key, value``.
+
+    A sort-merge range join in one shuffle.  Key ranges of about ``ROWS_PER_BUCKET`` cells
+    (at most ``max_buckets``) are chosen from a bounded sample of the keys; a vectorised lookup gives every cell its range, and every
+    request is sent to each range its interval touches.  Cells and requests then meet in one
+    shuffle by range, sorted so that each range's requests precede its cells, and a streaming
+    pass keeps each key's newest version and binary-searches the sorted keys for every
+    request.  No side passes through the driver, and no range is loaded whole.
     """
-    ordered = keyed.select(*CELL, "value").sortWithinPartitions("family", "qualifier", "row_key")
-    n = requests.count()
-    if n == 0:
-        return ordered.limit(0).select(F.lit(None).cast("bigint").alias("request_id"), "row_key", "value")
-    passes = max(1, math.ceil(n / per_pass))
-    parts = []
-    for p in range(passes):
-        chunk = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(passes)) == p) if passes > 1 else requests
-        pending = chunk.select("request_id", "start", "stop", "family", "qualifier").toPandas()
-        parts.append(ordered.mapInPandas(_range_matcher(pending), "request_id long, row_key binary, value binary"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    keyed = cells.select("family", "qualifier", "row_key", "version", "value")
+    bounds = _bucket_bounds(keyed, max_buckets)
+    bucket = _bucket_of(bounds)
+    spread = (
+        keyed.withColumn("_bucket", bucket("family", "qualifier", "row_key"))
+        .select(
+            "_bucket", F.lit(1).alias("_kind"), "family", "qualifier", "row_key", "version", "value",
+            F.lit(None).cast("binary").alias("start"), F.lit(None).cast("binary").alias("stop"),
+            F.lit(None).cast("long").alias("request_id"),
+        )
+    )
+    routed = requests.select(
+        F.explode(F.sequence(bucket("family", "qualifier", "start"), bucket("family", "qualifier", "stop"))).alias("_bucket"),
+        F.lit(0).alias("_kind"), "family", "qualifier",
+        F.lit(None).cast("binary").alias("row_key"), F.lit(None).cast("long").alias("version"),
+        F.lit(None).cast("binary").alias("value"), "start", "stop", F.col("request_id").cast("long"),
+    )
+    merged = (
+        spread.unionByName(routed)
+        .repartition(len(bounds) + 1, "_bucket")
+        .sortWithinPartitions("_bucket", "_kind", "family", "qualifier", "row_key", F.col("version").desc())
+    )
+    return merged.mapInPandas(_sweep(), "request_id long, row_key binary, value binary")
 
 
 def scan_requests(scans: DataFrame) -> DataFrame:
@@ -163,18 +235,17 @@ def scan_requests(scans: DataFrame) -> DataFrame:
     )
 
 
-def scan_cells(cells: DataFrame, scans: DataFrame, per_pass: int = SCAN_REQUESTS_PER_PASS) -> DataFrame:
+def scan_cells(cells: DataFrame, scans: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Answer ``scans(request_id, row_key, stop_key, family, qualifier)``: for every row key
     ``row_key <= K < stop_key`` holding the column, the newest value as text.
 
-    Cells are first narrowed to the requested columns; the range partitioning that
-    :func:`range_match` needs is the same shuffle that finds each cell's newest version.
+    Cells are first narrowed to the requested columns; the newest version is picked inside
+    the range join's sorted sweep, so the cells are shuffled once.
     """
     valid = scan_requests(scans)
     columns = valid.select("family", "qualifier").distinct()
     candidates = cells.join(columns, ["family", "qualifier"], "left_semi")
-    newest = latest(candidates.repartitionByRange("family", "qualifier", "row_key"))
-    matched = range_match(newest, valid, per_pass)
+    matched = range_match(candidates, valid, max_buckets)
     return matched.select("request_id", "row_key", decode_utf8("value").alias("value"))
 
 
@@ -204,7 +275,7 @@ def deletion_report(targets: DataFrame, touched: DataFrame) -> DataFrame:
     return targets.join(newest, CELL, "left").select(*CELL, decode_utf8("value").alias("value_after"))
 
 
-def replay_requests(cells: DataFrame, requests: DataFrame, per_pass: int = SCAN_REQUESTS_PER_PASS) -> DataFrame:
+def replay_requests(cells: DataFrame, requests: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Replay gets, scans and deletes in ``(requested_at, request_id)`` order; each read sees
     the deletes made before it.
 
@@ -229,10 +300,10 @@ def replay_requests(cells: DataFrame, requests: DataFrame, per_pass: int = SCAN_
         .select(*CELL, order.alias("at"), "i", "b")
     )
     gets = requests.where(F.col("op") == "get").select("request_id", "op", "requested_at", *CELL)
-    keys = cells.select(*CELL).distinct().withColumn("value", F.lit(b""))
+    keys = cells.select(*CELL).distinct().select(*CELL, F.lit(0).cast("long").alias("version"), F.lit(b"").alias("value"))
     scans = scan_requests(requests.where(F.col("op") == "scan"))
     scan_meta = requests.where(F.col("op") == "scan").select("request_id", "op", "requested_at", "family", "qualifier")
-    scanned = range_match(keys.repartitionByRange("family", "qualifier", "row_key"), scans, per_pass).select(
+    scanned = range_match(keys, scans, max_buckets).select(
         "request_id", "row_key"
     ).join(scan_meta, "request_id")
     reads = gets.unionByName(scanned.select("request_id", "op", "requested_at", *CELL))
