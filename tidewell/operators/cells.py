@@ -52,10 +52,11 @@ def trim_versions(cells: DataFrame, max_versions: int) -> DataFrame:
 def row_width(cells: DataFrame) -> DataFrame:
     """Per row key: distinct columns, distinct versions and their value bytes.
 
-    One shuffle by ``row_key`` serves all three aggregation levels.
+    One shuffle by cell serves the version and cell levels; a very wide row is thereby spread
+    over its columns, and only per-task partial sums travel to the row-key groups.
     """
     versions = (
-        cells.repartition("row_key")
+        cells.repartition(*CELL)
         .groupBy(*VERSION_KEY)
         .agg(F.octet_length(F.first("value")).alias("_b"))
     )
