@@ -287,45 +287,28 @@ def replay_requests(cells: DataFrame, requests: DataFrame, max_buckets: int = MA
     No request is applied one at a time.  Per cell, delete ``i`` (1-based, in time order) with
     ``max_versions = m_i`` trims the cell and removes its newest version, so after ``k``
     deletes the visible version is the ``(k + 1)``-th newest original version, provided
-    ``k + 1 <= min_{i <= k}(i + m_i - 1)``.  Each read is joined as-of to the deletes of its
-    cell that precede it (a handful per cell), and the version of the resulting rank is
-    looked up; all steps are joins, windows and aggregations.
+    ``k + 1 <= min_{i <= k}(i + m_i - 1)``.  One running window per cell over its reads and
+    deletes yields ``k`` and that minimum for every request (linear in the requests, however
+    many target one cell); the version of the resulting rank is then looked up by a join.
     """
-    order = F.struct("requested_at", "request_id")
-    deletes = requests.where(F.col("op") == "delete")
-    by_time = Window.partitionBy(*CELL).orderBy("requested_at", "request_id")
-    limit = F.coalesce(F.col("max_versions").cast("long"), F.lit(1 << 40))
-    epochs = (
-        deletes.withColumn("i", F.row_number().over(by_time))
-        .withColumn("b", F.min(F.col("i") + limit - 1).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .select(*CELL, order.alias("at"), "i", "b")
-    )
+    deletes = requests.where(F.col("op") == "delete").select("request_id", "op", "requested_at", *CELL, "max_versions")
     gets = requests.where(F.col("op") == "get").select("request_id", "op", "requested_at", *CELL)
     keys = cells.select(*CELL).distinct().select(*CELL, F.lit(0).cast("long").alias("version"), F.lit(b"").alias("value"))
     scans = scan_requests(requests.where(F.col("op") == "scan"))
     scan_meta = requests.where(F.col("op") == "scan").select("request_id", "op", "requested_at", "family", "qualifier")
-    scanned = range_match(keys, scans, max_buckets).select(
-        "request_id", "row_key"
-    ).join(scan_meta, "request_id")
+    scanned = range_match(keys, scans, max_buckets).select("request_id", "row_key").join(scan_meta, "request_id")
     reads = gets.unionByName(scanned.select("request_id", "op", "requested_at", *CELL))
-    earlier = epochs.select(*[F.col(c).alias(f"_e_{c}") for c in CELL], "at", "i", "b")
-    as_of = [F.col(c) == F.col(f"_e_{c}") for c in CELL] + [F.col("at") < F.col("_asked")]
-    seen = (
-        reads.withColumn("_asked", order)
-        .join(earlier, reduce(lambda a, b: a & b, as_of), "left")
-        .groupBy("request_id", "op", "requested_at", *CELL)
-        .agg(F.max(F.struct("i", "b")).alias("d"))
-        .select(
-            "request_id", "op", "requested_at", *CELL,
-            (F.coalesce(F.col("d.i"), F.lit(0)) + 1).alias("rank"),
-            F.col("d.b").alias("b"),
-        )
-    )
-    removed = epochs.select(
-        "at.request_id", F.lit("delete").alias("op"), F.col("at.requested_at").alias("requested_at"), *CELL,
-        F.col("i").alias("rank"), F.col("b"),
+    timeline = reads.withColumn("max_versions", F.lit(None).cast("int")).unionByName(deletes)
+    is_delete = F.col("op") == "delete"
+    upto = Window.partitionBy(*CELL).orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    limit = F.coalesce(F.col("max_versions").cast("long"), F.lit(1 << 40))
+    counted = timeline.withColumn("_d", F.sum(is_delete.cast("long")).over(upto))
+    bounded = counted.withColumn("b", F.min(F.when(is_delete, F.col("_d") + limit - 1)).over(upto))
+    wanted = bounded.select(
+        "request_id", "op", "requested_at", *CELL,
+        F.when(is_delete, F.col("_d")).otherwise(F.col("_d") + 1).alias("rank"),
+        "b",
     )
-    wanted = seen.unionByName(removed)
     ranked = (
         distinct_versions(cells.join(wanted.select(*CELL).distinct(), CELL, "left_semi"))
         .withColumn("rank", F.row_number().over(Window.partitionBy(*CELL).orderBy(F.col("version").desc())))
