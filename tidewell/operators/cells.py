@@ -9,7 +9,6 @@ changed in place.
 
 from __future__ import annotations
 
-from functools import reduce
 
 import numpy as np
 import pandas as pd
