@@ -272,3 +272,16 @@ def test_range_join_with_many_small_buckets(spark, monkeypatch):
         (8, b"0001", "before"), (8, b"00010", "start"), (8, b"00010730257914.5", "new"),
         (8, b"00010730363610.4", "stop"), (8, b"00011", "after"), (8, b"id001", "v2"), (8, b"\xffkey", "�"),
     ]
+
+
+def test_partition_formula_is_where_repartition_sends_rows(spark):
+    from tests.conftest import data_dir
+
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/keyed_ints.parquet")
+    placed = keyed.hash_partition(df, ["key"], 2).select(
+        F.spark_partition_id().alias("actual"), keyed.hash_partition_of(["key"], 2).alias("formula")
+    )
+    assert placed.where("actual <> formula").count() == 0
+    layout = keyed.hash_partition_layout(df, "key", 2)
+    assert layout.where("partitions <> 1").count() == 0
+    assert layout.agg(F.sum("rows")).first()[0] == df.count()

@@ -102,10 +102,26 @@ def counts_in_order(df: DataFrame, key: str, key_bucket_width: int = 4096) -> Da
     return ranked.select(F.col("pos").cast("bigint"), key, "cnt")
 
 
+def hash_partition(df: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Hash-partition into ``n`` partitions so that equal keys sit together."""
+    return df.repartition(n, *keys)
+
+
+def hash_partition_of(keys: list[str], n: int) -> Column:
+    """The partition :func:`hash_partition` sends a row to: ``pmod(murmur3(keys), n)``, the
+    function of Spark's hash partitioner."""
+    return F.pmod(F.hash(*keys), F.lit(n))
+
+
 def hash_partition_layout(df: DataFrame, key: str, n: int = 2) -> DataFrame:
-    """Hash-partition by ``key`` into ``n`` partitions and report, per key, its rows and
-    how many partitions hold them (1 when equal keys sit together)."""
-    placed = df.repartition(n, key).withColumn("_pid", F.spark_partition_id())
+    """Per key: its rows and how many of the ``n`` hash partitions hold them (1 when equal
+    keys sit together).
+
+    Each row's partition is computed with the partitioner's own function rather than by
+    moving every row into ``n`` tasks, so the report aggregates in parallel with partial
+    aggregation however small ``n`` is.
+    """
+    placed = df.withColumn("_pid", hash_partition_of([key], n))
     return placed.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("_pid").cast("int").alias("partitions"),
