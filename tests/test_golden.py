@@ -285,3 +285,14 @@ def test_partition_formula_is_where_repartition_sends_rows(spark):
     layout = keyed.hash_partition_layout(df, "key", 2)
     assert layout.where("partitions <> 1").count() == 0
     assert layout.agg(F.sum("rows")).first()[0] == df.count()
+
+
+def test_missing_person_field_fails_the_check(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, '{"name":"a"}'), (2, '{"name":"b","x":1}')], "line_no int, line string")
+    checked = pp.check_json_lines(df.withColumn("path", F.lit("p.json")))
+    with pytest.raises(ValueError, match="age"):
+        pp.require_person_fields(checked)
+    both = spark.createDataFrame([(1, '{"name":"a"}'), (2, '{"age":3}')], "line_no int, line string")
+    pp.require_person_fields(pp.check_json_lines(both.withColumn("path", F.lit("p.json"))))
