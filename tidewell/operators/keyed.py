@@ -126,7 +126,3 @@ def hash_partition_layout(df: DataFrame, key: str, n: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("_pid").cast("int").alias("partitions"),
     )
-
-
-def desc_then(col: str, tie: str) -> list[Column]:
-    return [F.col(col).desc(), F.col(tie).asc()]

@@ -19,11 +19,6 @@ MESSAGE_SCHEMA = (
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def message_log(spark: SparkSession, path: str) -> DataFrame:
-    """Landed messages as a batch DataFrame (Parquet files of message frames)."""
-    return spark.read.parquet(path)
-
-
 def message_stream(
     spark: SparkSession,
     folder: str,
@@ -57,7 +52,9 @@ def kafka_stream(
     )
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
+    return reader.load().select(
+        "topic", "partition", "offset", "key", "value", "timestamp", F.col("timestampType").alias("timestamp_type")
+    )
 
 
 def subscribe(messages: DataFrame, topics: str | list[str]) -> DataFrame:
