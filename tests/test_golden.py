@@ -296,3 +296,21 @@ def test_missing_person_field_fails_the_check(spark):
         pp.require_person_fields(checked)
     both = spark.createDataFrame([(1, '{"name":"a"}'), (2, '{"age":3}')], "line_no int, line string")
     pp.require_person_fields(pp.check_json_lines(both.withColumn("path", F.lit("p.json"))))
+
+
+def test_region_splits_match_a_sorted_cut(spark, monkeypatch):
+    from tidewell.operators import cells as cells_mod
+
+    monkeypatch.setattr(cells_mod, "ROWS_PER_BUCKET", 3)
+    keys = [bytes([b]) + s for b in (0x00, 0x30, 0x31, 0x7F, 0xFF) for s in (b"", b"a", b"ab", b"\xff")]
+    rows = [(k, "c1", "q", 1, b"v") for k in keys] + [(keys[0], "c1", "q", 2, b"w")]
+    cells = spark.createDataFrame(rows, "row_key binary, family string, qualifier string, version long, value binary")
+    got = [(r.region, bytes(r.start_key), r.stop_key and bytes(r.stop_key), r.row_keys)
+           for r in cl.region_splits(cells, 4).orderBy("region").collect()]
+    ordered = sorted(set(keys))
+    n = len(ordered)
+    cut = {}
+    for i, k in enumerate(ordered):
+        cut.setdefault(((i + 1) * 4 - 1) // n, []).append(k)
+    want = [(r, ks[0], cut[r + 1][0] if r + 1 in cut else None, len(ks)) for r, ks in sorted(cut.items())]
+    assert got == want

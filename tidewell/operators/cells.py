@@ -318,3 +318,28 @@ def replay_requests(cells: DataFrame, requests: DataFrame, max_buckets: int = MA
         "request_id", "op", "requested_at", *CELL, F.when(visible, decode_utf8("value")).alias("value")
     )
     return answered.where((F.col("op") != "scan") | F.col("value").isNotNull())
+
+
+def region_splits(cells: DataFrame, regions: int) -> DataFrame:
+    """Cut the distinct row keys into ``regions`` contiguous key ranges of near-equal size:
+    ``region, start_key, stop_key, row_keys`` (``stop_key`` is the next region's start, NULL
+    for the last).  Region ``r`` holds the keys of zero-based rank ``i`` with
+    ``((i + 1) * regions - 1) div N == r``, so sizes differ by at most one.
+
+    Ranks are exact and computed without a global sort in one task: keys get a coarse bucket
+    from a bounded key sample (monotone in byte order), bucket sizes give offsets, and keys
+    are numbered inside their bucket.
+    """
+    from tidewell.operators.ranking import global_positions
+
+    keys = cells.select("row_key").distinct()
+    probe = keys.select(F.lit("").alias("family"), F.lit("").alias("qualifier"), "row_key")
+    bucket = _bucket_of(_bucket_bounds(probe, MAX_BUCKETS))
+    ranked = global_positions(keys, [F.col("row_key")], bucket(F.lit(""), F.lit(""), F.col("row_key")), "pos")
+    region = F.floor((F.col("pos") * F.lit(regions) - 1) / F.col("_total")).cast("int")
+    per_region = ranked.groupBy(region.alias("region")).agg(
+        F.min("row_key").alias("start_key"), F.count(F.lit(1)).alias("row_keys")
+    )
+    return per_region.select(
+        "region", "start_key", F.lead("start_key").over(Window.orderBy("region")).alias("stop_key"), "row_keys"
+    )

@@ -182,3 +182,20 @@ GROUP BY row_key
 def cell_request_replay(spark: SparkSession, folder: str) -> DataFrame:
     """All gets, scans and deletes replayed in request-time order, reads seeing earlier deletes."""
     return cl.replay_requests(_cells(spark, folder), read_table(spark, folder, "cell_requests"))
+
+
+#: Regions a cell table is pre-split into.
+REGIONS = 16
+
+
+def cell_region_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Split points cutting the cell table's row keys into 16 near-equal contiguous regions."""
+    return cl.region_splits(_cells(spark, folder), REGIONS)
+
+
+CELL_REGION_SPLITS_SQL = """
+WITH k AS (SELECT DISTINCT row_key FROM wide_cells),
+     r AS (SELECT row_key, ((row_number() OVER (ORDER BY row_key)) * 16 - 1) // (count(*) OVER ()) AS region FROM k),
+     g AS (SELECT region::INT AS region, min(row_key) AS start_key, count(*)::BIGINT AS row_keys FROM r GROUP BY 1)
+SELECT region, start_key, lead(start_key) OVER (ORDER BY region) AS stop_key, row_keys FROM g
+"""
