@@ -3,8 +3,10 @@ folders for its outputs and checkpoint, processes what is available, and returns
 job's result read back from its sink.
 
 Windowed counts are kept as per-batch partial counts (see ``BatchFolders``) and summed when
-read: every delivered row is counted exactly once, however late it arrives, and the stream
-itself holds no state.
+read: every delivered row is counted exactly once, however late it arrives, and those streams
+hold no window state.  Jobs that drop repeated deliveries keep the message ids seen in
+Spark's checkpointed state store, and the watermarked count keeps pane counts until the
+watermark passes them.
 """
 
 from __future__ import annotations
