@@ -104,7 +104,15 @@ MAX_BUCKETS = 20_000
 SAMPLES_PER_BUCKET = 20
 
 
-def _bucket_bounds(cells: DataFrame, max_buckets: int) -> list[tuple]:
+def _composite(family, qualifier, row_key):
+    """One binary sort key for ``(family, qualifier, row_key)``: UTF-8 names each followed by a
+    NUL byte, then the row key.  NUL is the smallest byte, so byte order equals tuple order as
+    long as family and qualifier names hold no NUL character (column names never do)."""
+    sep = F.lit(b"\x00")
+    return F.concat(F.encode(family, "UTF-8"), sep, F.encode(qualifier, "UTF-8"), sep, row_key)
+
+
+def _bucket_bounds(cells: DataFrame, max_buckets: int) -> list[bytes]:
     """Boundary keys ``(family, qualifier, row_key)`` cutting the cells into ranges of about
     ``ROWS_PER_BUCKET`` cells (at most ``max_buckets`` ranges), from a sample of bounded size
     (``SAMPLES_PER_BUCKET`` keys per range), sorted in Spark's order (binary row keys compare
@@ -114,23 +122,23 @@ def _bucket_bounds(cells: DataFrame, max_buckets: int) -> list[tuple]:
     if buckets <= 1:
         return []
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
-    sample = sorted(
-        (r.family, r.qualifier, bytes(r.row_key))
-        for r in cells.select("family", "qualifier", "row_key").sample(False, fraction, seed=17).collect()
-    )
+    picked = cells.select(_composite(F.col("family"), F.col("qualifier"), F.col("row_key")).alias("k"))
+    sample = sorted(bytes(r.k) for r in picked.sample(False, fraction, seed=17).collect())
     step = max(1, len(sample) // buckets)
     return sorted(set(sample[step::step]))[: buckets - 1]
 
 
-def _bucket_of(bounds: list[tuple]):
-    """Vectorised bucket lookup: the number of boundaries not above each key."""
-    import bisect
+def _bucket_of(bounds: list[bytes]):
+    """Vectorised bucket lookup: the number of boundaries not above each composite key
+    (one binary search per Arrow batch, in numpy)."""
+    edges = np.array(bounds, dtype=object)
 
     @F.pandas_udf("int")
-    def bucket(family: pd.Series, qualifier: pd.Series, key: pd.Series) -> pd.Series:
-        return pd.Series(
-            [bisect.bisect_right(bounds, (f, q, bytes(k))) for f, q, k in zip(family, qualifier, key)], dtype="int32"
-        )
+    def lookup(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, keys.to_numpy(dtype=object), side="right"), dtype="int32")
+
+    def bucket(family, qualifier, row_key):
+        return lookup(_composite(family, qualifier, row_key))
 
     return bucket
 
@@ -207,7 +215,7 @@ def range_match(cells: DataFrame, requests: DataFrame, max_buckets: int = MAX_BU
     bounds = _bucket_bounds(keyed, max_buckets)
     bucket = _bucket_of(bounds)
     spread = (
-        keyed.withColumn("_bucket", bucket("family", "qualifier", "row_key"))
+        keyed.withColumn("_bucket", bucket(F.col("family"), F.col("qualifier"), F.col("row_key")))
         .select(
             "_bucket", F.lit(1).alias("_kind"), "family", "qualifier", "row_key", "version", "value",
             F.lit(None).cast("binary").alias("start"), F.lit(None).cast("binary").alias("stop"),
@@ -215,7 +223,9 @@ def range_match(cells: DataFrame, requests: DataFrame, max_buckets: int = MAX_BU
         )
     )
     routed = requests.select(
-        F.explode(F.sequence(bucket("family", "qualifier", "start"), bucket("family", "qualifier", "stop"))).alias("_bucket"),
+        F.explode(
+            F.sequence(bucket(F.col("family"), F.col("qualifier"), F.col("start")), bucket(F.col("family"), F.col("qualifier"), F.col("stop")))
+        ).alias("_bucket"),
         F.lit(0).alias("_kind"), "family", "qualifier",
         F.lit(None).cast("binary").alias("row_key"), F.lit(None).cast("long").alias("version"),
         F.lit(None).cast("binary").alias("value"), "start", "stop", F.col("request_id").cast("long"),
