@@ -145,54 +145,47 @@ def _bucket_of(bounds: list[bytes]):
 
 def _sweep():
     """``mapInPandas`` body of the range join.  Input rows arrive sorted by bucket, then
-    requests before cells, then (family, qualifier, row_key, version desc); output is one row
-    per request and newest cell version in its range."""
-
-    def index(pending):
-        out = {}
-        for col, rows in pending.items():
-            rows.sort(key=lambda r: r[0])
-            out[col] = (
-                np.array([r[0] for r in rows], dtype=object),
-                np.array([r[1] for r in rows], dtype=object),
-                np.array([r[2] for r in rows], dtype=np.int64),
-            )
-        return out
+    requests before cells, then composite key and version (newest first); output is one row
+    per request and newest cell version in its range.  Keys are compared as composite
+    byte strings, so one binary search per request covers family, qualifier and row key."""
 
     def run(batches):
-        bucket, pending, idx, last_key = None, {}, None, None
+        bucket, pending, index, last = None, [], None, None
         for pdf in batches:
             for b, part in pdf.groupby("_bucket", sort=False):
                 if b != bucket:
-                    bucket, pending, idx, last_key = b, {}, None, None
+                    bucket, pending, index, last = b, [], None, None
                 rq = part[part["_kind"] == 0]
-                for f, q, s0, s1, rid in zip(rq["family"], rq["qualifier"], rq["start"], rq["stop"], rq["request_id"]):
-                    pending.setdefault((f, q), []).append((bytes(s0), bytes(s1), int(rid)))
-                    idx = None
+                if len(rq):
+                    pending.extend(zip(rq["_cs"], rq["_ce"], rq["request_id"]))
+                    index = None
                 cells = part[part["_kind"] == 1]
                 if cells.empty:
                     continue
-                keys = [(f, q, bytes(k)) for f, q, k in zip(cells["family"], cells["qualifier"], cells["row_key"])]
-                newest = [k != p for k, p in zip(keys, [last_key] + keys[:-1])]
-                last_key = keys[-1]
+                ck = cells["_ck"].to_numpy(dtype=object)
+                newest = np.empty(len(ck), dtype=bool)
+                newest[0] = last is None or ck[0] != last
+                newest[1:] = ck[1:] != ck[:-1]
+                last = ck[-1]
                 if not pending:
                     continue
-                if idx is None:
-                    idx = index(pending)
-                cells = cells[newest]
+                if index is None:
+                    pending.sort(key=lambda r: r[0])
+                    index = (
+                        np.array([r[0] for r in pending], dtype=object),
+                        np.array([r[1] for r in pending], dtype=object),
+                        np.array([r[2] for r in pending], dtype=np.int64),
+                    )
+                starts, stops, ids = index
+                ck = ck[newest]
+                row_keys = cells["row_key"].to_numpy(dtype=object)[newest]
+                values = cells["value"].to_numpy(dtype=object)[newest]
+                hit = (starts <= ck[-1]) & (stops > ck[0])
                 out = []
-                for (f, q), sub in cells.groupby(["family", "qualifier"], sort=False):
-                    reqs = idx.get((f, q))
-                    if reqs is None:
-                        continue
-                    starts, stops, ids = reqs
-                    rk = np.array([bytes(k) for k in sub["row_key"]], dtype=object)
-                    hit = (starts <= rk[-1]) & (stops > rk[0])
-                    values = sub["value"].to_numpy()
-                    for s0, s1, rid in zip(starts[hit], stops[hit], ids[hit]):
-                        lo, hi = np.searchsorted(rk, [s0, s1], side="left")
-                        if hi > lo:
-                            out.append(pd.DataFrame({"request_id": rid, "row_key": rk[lo:hi], "value": values[lo:hi]}))
+                for s0, s1, rid in zip(starts[hit], stops[hit], ids[hit]):
+                    lo, hi = np.searchsorted(ck, [s0, s1], side="left")
+                    if hi > lo:
+                        out.append(pd.DataFrame({"request_id": rid, "row_key": row_keys[lo:hi], "value": values[lo:hi]}))
                 if out:
                     yield pd.concat(out, ignore_index=True)
 
@@ -214,26 +207,28 @@ def range_match(cells: DataFrame, requests: DataFrame, max_buckets: int = MAX_BU
     keyed = cells.select("family", "qualifier", "row_key", "version", "value")
     bounds = _bucket_bounds(keyed, max_buckets)
     bucket = _bucket_of(bounds)
-    spread = (
-        keyed.withColumn("_bucket", bucket(F.col("family"), F.col("qualifier"), F.col("row_key")))
-        .select(
-            "_bucket", F.lit(1).alias("_kind"), "family", "qualifier", "row_key", "version", "value",
-            F.lit(None).cast("binary").alias("start"), F.lit(None).cast("binary").alias("stop"),
-            F.lit(None).cast("long").alias("request_id"),
-        )
+    ck = _composite(F.col("family"), F.col("qualifier"), F.col("row_key"))
+    spread = keyed.select(
+        bucket(F.col("family"), F.col("qualifier"), F.col("row_key")).alias("_bucket"),
+        F.lit(1).alias("_kind"), ck.alias("_ck"), "row_key", "version", "value",
+        F.lit(None).cast("binary").alias("_cs"), F.lit(None).cast("binary").alias("_ce"),
+        F.lit(None).cast("long").alias("request_id"),
     )
     routed = requests.select(
         F.explode(
             F.sequence(bucket(F.col("family"), F.col("qualifier"), F.col("start")), bucket(F.col("family"), F.col("qualifier"), F.col("stop")))
         ).alias("_bucket"),
-        F.lit(0).alias("_kind"), "family", "qualifier",
+        F.lit(0).alias("_kind"), F.lit(None).cast("binary").alias("_ck"),
         F.lit(None).cast("binary").alias("row_key"), F.lit(None).cast("long").alias("version"),
-        F.lit(None).cast("binary").alias("value"), "start", "stop", F.col("request_id").cast("long"),
+        F.lit(None).cast("binary").alias("value"),
+        _composite(F.col("family"), F.col("qualifier"), F.col("start")).alias("_cs"),
+        _composite(F.col("family"), F.col("qualifier"), F.col("stop")).alias("_ce"),
+        F.col("request_id").cast("long"),
     )
     merged = (
         spread.unionByName(routed)
         .repartition(len(bounds) + 1, "_bucket")
-        .sortWithinPartitions("_bucket", "_kind", "family", "qualifier", "row_key", F.col("version").desc())
+        .sortWithinPartitions("_bucket", "_kind", "_ck", F.col("version").desc())
     )
     return merged.mapInPandas(_sweep(), "request_id long, row_key binary, value binary")
 
