@@ -91,11 +91,11 @@ def top_words(counts: DataFrame, group: list[str], k: int) -> DataFrame:
 def heavy_hitters(words: DataFrame, share: float = 0.01) -> DataFrame:
     """Words holding at least ``share`` of all words, with their counts.
 
-    Counts are exact (a partial-aggregated ``groupBy``); the total comes from a scalar
-    subquery, so nothing is collected by hand.
+    Counts are exact (a partial-aggregated ``groupBy``); the total is a scalar subquery over
+    those counts, which reuses their shuffle instead of reading the words again.
     """
-    total = words.agg(F.count(F.lit(1))).scalar()
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+    total = counts.agg(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= total * F.lit(share))
 
 
