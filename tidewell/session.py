@@ -39,8 +39,12 @@ def scratch_root(spark: SparkSession) -> str:
     folder, so that ``DataFrame.checkpoint()`` and streaming state land in the same place.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        # Set on the session after start-up: DataFrame.checkpoint() needs it on the context too.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tidewell_scratch"
