@@ -107,3 +107,25 @@ def test_streamed_tumbling_counts_equal_the_batch_counts(spark):
     batch = wd.tumbling_counts(wd.message_words(spark.read.parquet(src), ["timestamp"]), "timestamp", "2 seconds")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert batch.agg(F.sum("count")).first()[0] == 12 * 4 + 1
+
+
+def test_people_topic_counts_each_message_once_across_runs(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out, ckpt = f"{run}/src", f"{run}/out", f"{run}/ckpt"
+    os.makedirs(src)
+    first = [
+        _msg("people.json", 1, b'{"name":"Ada","age":36}', 10),
+        _msg("people.json", 2, b'{"name":"Ada"}', 20),
+        _msg("people.json", 2, b'{"name":"Ada"}', 20),
+        _msg("people.json", 3, b'{"name":"x","age":1.5}', 30),
+        _msg("people.json", 4, b"   ", 40),
+        _msg("lines.raw", 5, b"a,b", 50),
+    ]
+    _land(spark, src, "f1", first)
+    got = jobs.people_topic_name_stats(message_stream(spark, src), out, ckpt)
+    assert {(r.name, r.length, r["count"]) for r in got.collect()} == {("Ada", 3, 2)}
+    _land(spark, src, "f2", [_msg("people.json", 1, b'{"name":"Ada","age":36}', 10), _msg("people.json", 6, b"{}", 60)])
+    got = jobs.people_topic_name_stats(message_stream(spark, src), out, ckpt)
+    assert {(r.name, r.length, r["count"]) for r in got.collect()} == {("Ada", 3, 2), (None, None, 1)}
+    rejected = spark.read.parquet(f"{out}/rejected").collect()
+    assert [r.offset for r in rejected] == [3]

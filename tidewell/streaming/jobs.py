@@ -4,9 +4,9 @@ job's result read back from its sink.
 
 Windowed counts are kept as per-batch partial counts (see ``BatchFolders``) and summed when
 read: every delivered row is counted exactly once, however late it arrives, and those streams
-hold no window state.  Jobs that drop repeated deliveries keep the message ids seen in
-Spark's checkpointed state store, and the watermarked count keeps pane counts until the
-watermark passes them.
+hold no window state.  Jobs that drop repeated deliveries keep the ids already processed in
+a Parquet ledger partitioned by day (see ``DeliveryLedger``) instead of streaming state, and
+the watermarked count keeps pane counts until the watermark passes them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tidewell.functions.timeutil import utc_date
 from tidewell.operators import messages as msg, people as pp, words as wd
 from tidewell.operators.ranking import top_k_per_group
 from tidewell.sources.topics import MESSAGE_ID, subscribe
-from tidewell.streaming.runner import BatchFolders, MultiBatchFolders, run_available_now
+from tidewell.streaming.runner import BatchFolders, DeliveryLedger, MultiBatchFolders, run_available_now
 
 PANE_SCHEMA = "pane bigint, word string, count bigint"
 
@@ -170,16 +170,40 @@ def copy_exactly_once(stream: DataFrame, sink: str, checkpoint: str) -> DataFram
 
 
 def archive_messages(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Land messages once per log position, partitioned by UTC day.
-
-    Repeated deliveries are dropped across batches with streaming de-duplication on
-    ``(topic, partition, offset)``; the keys seen are kept in the checkpointed state store.
+    """Land messages once per log position in ``table``, partitioned by UTC day.
+
+    Each micro-batch drops its own repeated deliveries with a ``distinct`` (partial
+    aggregation collapses a large group of copies inside every task), then keeps only the
+    ids not archived yet: repeated deliveries are identical rows, so an earlier copy sits in
+    the same day partition, and only the batch's days are read.  Files go to
+    ``day=<d>/batch_id=<n>``; a replayed batch ignores and overwrites its own folder, so
+    restarts neither lose nor repeat rows, and the stream keeps no state.
     """
-    unique = stream.dropDuplicates(MESSAGE_ID).select(
-        *MESSAGE_ID, "key", "value", "timestamp", utc_date("timestamp").alias("day")
-    )
-    run_available_now(unique, checkpoint, sink=table, partition_by=["day"])
-    return stream.sparkSession.read.parquet(table)
+    spark = stream.sparkSession
+    columns = [*MESSAGE_ID, "key", "value", "timestamp"]
+    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*columns).distinct().withColumn("day", utc_date("timestamp")).persist()
+        try:
+            days = [r.day for r in fresh.select("day").distinct().collect()]
+            if not days:
+                return
+            landed = spark.read.schema(f"{schema}, day date, batch_id bigint").parquet(table)
+            seen = landed.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id)).select(*MESSAGE_ID)
+            new = fresh.join(seen, MESSAGE_ID, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            (
+                new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "batch_id").parquet(table)
+            )
+        finally:
+            fresh.unpersist()
+
+    spark.createDataFrame([], f"{schema}, day date, batch_id bigint").write.mode("append").partitionBy(
+        "day", "batch_id"
+    ).parquet(table)
+    run_available_now(stream, checkpoint, foreach_batch=land)
+    return spark.read.parquet(table).drop("batch_id")
 
 
 def console_replay(
@@ -195,30 +219,36 @@ def console_replay(
 
     Without a saved position (a new checkpoint) the replay starts at the earliest offset; a
     rerun on the same checkpoint continues after the last committed batch.  Repeated
-    deliveries are dropped with streaming de-duplication; every batch's lines are stored and
-    its first ``preview`` lines printed.
+    deliveries are dropped with a :class:`DeliveryLedger`; every batch's lines are stored
+    and its first ``preview`` lines printed.
     """
-    unique = stream.where(F.col("topic") == topic).dropDuplicates(MESSAGE_ID)
-    sink = BatchFolders(f"{out}/lines", lambda b: msg.render_console_lines(b, group_id, consumer_id), preview)
-    sink.prepare(stream.sparkSession, "topic string, partition int, offset bigint, line string")
-    run_available_now(unique, checkpoint, foreach_batch=sink)
-    return sink.read(stream.sparkSession).select(*MESSAGE_ID, "line")
+    spark = stream.sparkSession
+    ledger = DeliveryLedger(f"{out}/ledger", MESSAGE_ID, "topic string, partition int, offset bigint")
+    lines = BatchFolders(f"{out}/lines", lambda b: msg.render_console_lines(b, group_id, consumer_id), preview)
+    ledger.prepare(spark)
+    lines.prepare(spark, "topic string, partition int, offset bigint, line string")
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        picked = batch.where(F.col("topic") == topic).select(*MESSAGE_ID, "value", "timestamp")
+        new = ledger.first_deliveries(picked, batch_id, utc_date("timestamp"))
+        try:
+            lines(new, batch_id)
+        finally:
+            new.unpersist()
+
+    run_available_now(stream, checkpoint, foreach_batch=replay)
+    return lines.read(spark).select(*MESSAGE_ID, "line")
 
 
 def people_topic_name_stats(stream: DataFrame, out: str, checkpoint: str, topic: str = "people.json") -> DataFrame:
     """Bind person records of ``topic`` to Person and keep per-name counts.
 
-    Repeated deliveries are dropped with streaming de-duplication; each batch writes its
+    Repeated deliveries are dropped with a :class:`DeliveryLedger`; each batch writes its
     rejected messages (with topic, partition and offset) to ``<out>/rejected`` and its
     per-name partial counts to ``<out>/partials``.  Returns ``name, length, count``.
     """
-    records = (
-        stream.where(F.col("topic") == topic)
-        .dropDuplicates(MESSAGE_ID)
-        .select(*MESSAGE_ID, decode_utf8("value").alias("text"))
-        .where(F.col("text").isNotNull() & ~pp.is_blank(F.col("text")))
-        .select(*MESSAGE_ID, pp.check_person_json(F.col("text")).alias("c"))
-    )
+    spark = stream.sparkSession
+    ledger = DeliveryLedger(f"{out}/ledger", MESSAGE_ID, "topic string, partition int, offset bigint")
     accepted = BatchFolders(
         f"{out}/partials",
         lambda b: b.where(F.col("c.status") == "ok").groupBy(F.col("c.name").alias("name")).agg(
@@ -226,9 +256,23 @@ def people_topic_name_stats(stream: DataFrame, out: str, checkpoint: str, topic:
         ),
     )
     rejected = BatchFolders(f"{out}/rejected", lambda b: b.where(F.col("c.status") == "bad").select(*MESSAGE_ID))
-    spark = stream.sparkSession
+    ledger.prepare(spark)
     accepted.prepare(spark, "name string, count bigint")
     rejected.prepare(spark, "topic string, partition int, offset bigint")
-    run_available_now(records, checkpoint, foreach_batch=MultiBatchFolders([accepted, rejected]))
+
+    def bind(batch: DataFrame, batch_id: int) -> None:
+        picked = batch.where(F.col("topic") == topic).select(*MESSAGE_ID, "value", "timestamp")
+        new = ledger.first_deliveries(picked, batch_id, utc_date("timestamp"))
+        try:
+            records = (
+                new.select(*MESSAGE_ID, decode_utf8("value").alias("text"))
+                .where(F.col("text").isNotNull() & ~pp.is_blank(F.col("text")))
+                .select(*MESSAGE_ID, pp.check_person_json(F.col("text")).alias("c"))
+            )
+            MultiBatchFolders([accepted, rejected])(records, batch_id)
+        finally:
+            new.unpersist()
+
+    run_available_now(stream, checkpoint, foreach_batch=bind)
     totals = accepted.read(spark).groupBy("name").agg(F.sum("count").cast("bigint").alias("count"))
     return pp.name_stats_from_counts(totals)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
@@ -77,3 +77,50 @@ class MultiBatchFolders:
                 sink(batch, batch_id)
         finally:
             batch.unpersist()
+
+
+class DeliveryLedger:
+    """Message ids already processed by a stream, kept as Parquet partitioned by
+    ``(day, batch_id)`` to drop repeated deliveries across micro-batches without state.
+
+    A repeated delivery is an identical row, so its first copy has the same UTC day; each
+    batch reads only the ledger's partitions for its own days.  Within a batch, copies are
+    dropped with a ``distinct`` (partial aggregation absorbs large groups of copies).  A
+    replayed batch ignores and overwrites its own ``batch_id`` folders, so restarts are
+    exactly-once.
+    """
+
+    def __init__(self, path: str, id_columns: list[str], id_schema: str):
+        self.path = path.rstrip("/")
+        self.ids = id_columns
+        self.schema = f"{id_schema}, day date, batch_id bigint"
+
+    def prepare(self, spark: SparkSession) -> None:
+        empty = spark.createDataFrame([], self.schema)
+        empty.write.mode("append").partitionBy("day", "batch_id").parquet(self.path)
+
+    def first_deliveries(self, batch: DataFrame, batch_id: int, day: Column) -> DataFrame:
+        """The batch's rows whose ids were not processed before, once each, with ``day``;
+        their ids are recorded in the ledger.
+
+        The new rows are checkpointed (written to the checkpoint folder) before the ledger
+        changes, so later uses never re-read a ledger that already holds them.
+        """
+        spark = batch.sparkSession
+        fresh = batch.distinct().withColumn("day", day).persist()
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        if not days:
+            return fresh
+        seen = (
+            spark.read.schema(self.schema).parquet(self.path)
+            .where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+            .select(*self.ids)
+        )
+        new = fresh.join(seen, self.ids, "left_anti").checkpoint()
+        fresh.unpersist()
+        (
+            new.select(*self.ids, "day", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id").parquet(self.path)
+        )
+        return new
