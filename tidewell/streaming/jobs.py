@@ -172,38 +172,24 @@ def copy_exactly_once(stream: DataFrame, sink: str, checkpoint: str) -> DataFram
 def archive_messages(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Land messages once per log position in ``table``, partitioned by UTC day.
 
-    Each micro-batch drops its own repeated deliveries with a ``distinct`` (partial
-    aggregation collapses a large group of copies inside every task), then keeps only the
-    ids not archived yet: repeated deliveries are identical rows, so an earlier copy sits in
-    the same day partition, and only the batch's days are read.  Files go to
-    ``day=<d>/batch_id=<n>``; a replayed batch ignores and overwrites its own folder, so
-    restarts neither lose nor repeat rows, and the stream keeps no state.
+    The table is its own :class:`DeliveryLedger`: each batch keeps the rows whose ids it does
+    not hold yet (reading only the batch's days and offset ranges) and writes them to
+    ``day=<d>/batch_id=<n>``.  Restarts neither lose nor repeat rows, and the stream keeps no
+    state.
     """
     spark = stream.sparkSession
     columns = [*MESSAGE_ID, "key", "value", "timestamp"]
-    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    ledger = DeliveryLedger(table, MESSAGE_ID, "topic string, partition int, offset bigint")
+    ledger.prepare(spark)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*columns).distinct().withColumn("day", utc_date("timestamp")).persist()
-        try:
-            days = [r.day for r in fresh.select("day").distinct().collect()]
-            if not days:
-                return
-            landed = spark.read.schema(f"{schema}, day date, batch_id bigint").parquet(table)
-            seen = landed.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id)).select(*MESSAGE_ID)
-            new = fresh.join(seen, MESSAGE_ID, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            (
-                new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day", "batch_id").parquet(table)
-            )
-        finally:
-            fresh.unpersist()
+        ledger.first_deliveries(
+            batch.select(*columns), batch_id, utc_date("timestamp"), consume=lambda new: ledger.write(new, batch_id)
+        )
 
-    spark.createDataFrame([], f"{schema}, day date, batch_id bigint").write.mode("append").partitionBy(
-        "day", "batch_id"
-    ).parquet(table)
     run_available_now(stream, checkpoint, foreach_batch=land)
-    return spark.read.parquet(table).drop("batch_id")
+    archived = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    return spark.read.schema(f"{archived}, day date, batch_id bigint").parquet(table).drop("batch_id")
 
 
 def console_replay(

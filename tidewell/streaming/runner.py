@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -81,15 +83,20 @@ class MultiBatchFolders:
 
 class DeliveryLedger:
     """Message ids already processed by a stream, kept as Parquet partitioned by
-    ``(day, batch_id)`` to drop repeated deliveries across micro-batches without state.
-
-    A repeated delivery is an identical row, so its first copy has the same UTC day; each
-    batch reads only the ledger's partitions for its own days.  Within a batch, copies are
-    dropped with a ``distinct`` (partial aggregation absorbs large groups of copies).  A
-    replayed batch ignores and overwrites its own ``batch_id`` folders, so restarts are
-    exactly-once.
+    ``(day, batch_id)``, to drop repeated deliveries across micro-batches without state.
+
+    A repeated delivery is an identical row, so its first copy has the same UTC day and the
+    same offset.  Each batch reads the ledger only for its own days and, through a pushed-down
+    filter, only for the offset range it covers in each (topic, partition); ledger files are
+    written sorted by id, so Parquet statistics skip every other row group.  Within a batch,
+    copies are dropped with a ``distinct`` (partial aggregation absorbs large groups of
+    copies).  A replayed batch ignores and overwrites its own ``batch_id`` folders, so
+    restarts are exactly-once.
     """
 
+    #: Above this many (topic, partition) ranges in one batch only the day filter is used.
+    MAX_RANGES = 1000
+
     def __init__(self, path: str, id_columns: list[str], id_schema: str):
         self.path = path.rstrip("/")
         self.ids = id_columns
@@ -99,28 +106,55 @@ class DeliveryLedger:
         empty = spark.createDataFrame([], self.schema)
         empty.write.mode("append").partitionBy("day", "batch_id").parquet(self.path)
 
-    def first_deliveries(self, batch: DataFrame, batch_id: int, day: Column) -> DataFrame:
-        """The batch's rows whose ids were not processed before, once each, with ``day``;
-        their ids are recorded in the ledger.
-
-        The new rows are checkpointed (written to the checkpoint folder) before the ledger
-        changes, so later uses never re-read a ledger that already holds them.
+    def _seen(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> DataFrame | None:
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        if not days:
+            return None
+        where = F.col("day").isin(days) & (F.col("batch_id") != batch_id)
+        *groups, ordered = self.ids
+        ranges = fresh.groupBy(*groups).agg(F.min(ordered).alias("lo"), F.max(ordered).alias("hi")).collect()
+        if 0 < len(ranges) <= self.MAX_RANGES:
+            covered = [
+                reduce(lambda a, b: a & b, [F.col(g) == r[g] for g in groups], F.col(ordered).between(r["lo"], r["hi"]))
+                for r in ranges
+            ]
+            where = where & reduce(lambda a, b: a | b, covered)
+        return spark.read.schema(self.schema).parquet(self.path).where(where).select(*self.ids)
+
+    def first_deliveries(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        day: Column,
+        consume: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame | None:
+        """The batch's rows whose ids were not processed before, once each, with ``day``.
+
+        Without ``consume`` their ids are recorded in the ledger and the new rows are returned,
+        checkpointed first so later uses never re-read a ledger that already holds them.  With
+        ``consume`` the new rows are handed to it once and nothing else is recorded: the
+        consumer writes rows partitioned like the ledger to its path (see :meth:`write`), in a
+        job that reads the older ledger entries before it commits.
         """
         spark = batch.sparkSession
         fresh = batch.distinct().withColumn("day", day).persist()
-        days = [r.day for r in fresh.select("day").distinct().collect()]
-        if not days:
-            return fresh
-        seen = (
-            spark.read.schema(self.schema).parquet(self.path)
-            .where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
-            .select(*self.ids)
-        )
-        new = fresh.join(seen, self.ids, "left_anti").checkpoint()
-        fresh.unpersist()
+        try:
+            seen = self._seen(spark, fresh, batch_id)
+            new = fresh if seen is None else fresh.join(seen, self.ids, "left_anti")
+            if consume is not None:
+                consume(new)
+                return None
+            new = new.checkpoint()
+        finally:
+            fresh.unpersist()
+        self.write(new.select(*self.ids, "day"), batch_id)
+        return new
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write ``rows`` (ids, ``day`` and any other columns) as this batch's ledger entries."""
         (
-            new.select(*self.ids, "day", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .sortWithinPartitions("day", "batch_id", *self.ids)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch_id").parquet(self.path)
         )
-        return new
