@@ -129,3 +129,24 @@ def test_people_topic_counts_each_message_once_across_runs(spark):
     assert {(r.name, r.length, r["count"]) for r in got.collect()} == {("Ada", 3, 2), (None, None, 1)}
     rejected = spark.read.parquet(f"{out}/rejected").collect()
     assert [r.offset for r in rejected] == [3]
+
+
+def test_compacted_partials_give_the_same_counts(spark):
+    from tidewell.operators import words as wd
+    from tidewell.streaming.runner import BatchFolders
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{run}/src"
+    os.makedirs(src)
+    rows = [_msg("lines.raw", i, b"a,b,a", 1.3 * i) for i in range(9)]
+    _land(spark, src, "f1", rows[:3])
+    _land(spark, src, "f2", rows[3:6])
+    before = jobs.sliding_word_count_incremental(message_stream(spark, src, max_files_per_trigger=1), f"{run}/o", f"{run}/c")
+    expected = sorted(tuple(r) for r in before.collect())
+    panes = BatchFolders(f"{run}/o/panes", lambda b: b)
+    assert panes.compact(spark, ["pane", "word"], ["count"]) == 1
+    after = wd.windows_from_panes(panes.read(spark), "20 seconds", "2 seconds")
+    assert sorted(tuple(r) for r in after.collect()) == expected
+    _land(spark, src, "f3", rows[6:])
+    again = jobs.sliding_word_count_incremental(message_stream(spark, src, max_files_per_trigger=1), f"{run}/o", f"{run}/c")
+    assert again.agg(F.sum("count")).first()[0] == 9 * 3 * 10

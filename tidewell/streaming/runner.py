@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -61,8 +62,44 @@ class BatchFolders:
         """Create the folder with an empty batch so that reading it works before any data."""
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.path}.compacted"
+
+    def _latest_compaction(self, spark: SparkSession) -> int | None:
+        try:
+            marks = spark.read.parquet(self.compacted_path).select("upto").distinct().collect()
+        except AnalysisException:
+            return None
+        return max((r.upto for r in marks), default=None)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """Every batch's rows with ``batch_id``: the newest compaction (as ``batch_id`` = its
+        last batch) plus the batches written after it."""
+        batches = spark.read.parquet(self.path)
+        upto = self._latest_compaction(spark)
+        if upto is None:
+            return batches
+        folded = (
+            spark.read.parquet(self.compacted_path).where(F.col("upto") == upto)
+            .drop("upto").withColumn("batch_id", F.lit(upto).cast(batches.schema["batch_id"].dataType))
+        )
+        return folded.unionByName(batches.where(F.col("batch_id") > upto))
+
+    def compact(self, spark: SparkSession, keys: list[str], sums: list[str]) -> int:
+        """Fold every batch written so far into one set of rows per ``keys``, summing ``sums``,
+        stored as ``<path>.compacted/upto=<last batch>``; later reads skip those batches.
+
+        Nothing is deleted; a new compaction supersedes older ones, so this can run while the
+        stream keeps adding batches.  Returns the last batch folded in.
+        """
+        current = self.read(spark)
+        upto = current.agg(F.max("batch_id")).first()[0]
+        folded = current.where(F.col("batch_id") <= upto).groupBy(*keys).agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in sums]
+        )
+        folded.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
+        return upto
 
 
 class MultiBatchFolders:
