@@ -314,3 +314,19 @@ def test_region_splits_match_a_sorted_cut(spark, monkeypatch):
         cut.setdefault(((i + 1) * 4 - 1) // n, []).append(k)
     want = [(r, ks[0], cut[r + 1][0] if r + 1 in cut else None, len(ks)) for r, ks in sorted(cut.items())]
     assert got == want
+
+
+def test_whole_file_lines_keep_a_carriage_return_that_is_text(spark):
+    from tidewell.streaming.folders import file_lines
+
+    files = spark.createDataFrame(
+        [("crlf.csv", "h\r\na,1\r\n\r\n"), ("lf.json", 'x\r\n{"a":1}\r\n'), ("mixed.txt", "a\rb\nc\r\n"), ("end.txt", "last")],
+        "path string, content string",
+    )
+    got = sorted((r.path, r.line_no, r.line) for r in file_lines(files).collect())
+    assert got == [
+        ("crlf.csv", 1, "h"), ("crlf.csv", 2, "a,1"), ("crlf.csv", 3, ""),
+        ("end.txt", 1, "last"),
+        ("lf.json", 1, "x"), ("lf.json", 2, '{"a":1}'),
+        ("mixed.txt", 1, "a\rb"), ("mixed.txt", 2, "c\r"),
+    ]

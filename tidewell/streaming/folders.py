@@ -46,14 +46,20 @@ def publish_folder(
     return spark.read.parquet(sink)
 
 
-def _file_lines(files: DataFrame) -> DataFrame:
-    """``path, line_no, line, header`` from whole files; a final line ending adds no line."""
-    pieces = F.split(F.col("content"), "\n", -1)
-    pieces = F.when(F.col("content").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = files.select("path", F.posexplode(pieces).alias("i", "line"))
-    return exploded.select(
-        "path", (F.col("i") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r\\z", "").alias("line")
-    )
+def file_lines(files: DataFrame) -> DataFrame:
+    """``path, line_no, line`` from whole files ``path, content``.
+
+    Lines end at ``\n``; in a file whose every line ending is ``\r\n`` the ``\r`` is part of
+    the ending and removed, while in other files a ``\r`` is text and kept.  A final line
+    ending adds no empty line.
+    """
+    content = F.col("content")
+    crlf = F.size(F.split(content, "\r\n", -1)) == F.size(F.split(content, "\n", -1))
+    pieces = F.split(content, "\n", -1)
+    pieces = F.when(content.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    exploded = files.select("path", crlf.alias("_crlf"), F.posexplode(pieces).alias("i", "line"))
+    line = F.when(F.col("_crlf"), F.regexp_replace("line", "\r\\z", "")).otherwise(F.col("line"))
+    return exploded.select("path", (F.col("i") + 1).cast("int").alias("line_no"), line.alias("line"))
 
 
 def typed_people_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,10 +96,10 @@ def ingest_people(
     files = whole_file_stream(spark, root, files_glob, max_files_per_trigger)
 
     def typed(batch: DataFrame) -> DataFrame:
-        return typed_people_batch(_file_lines(batch))[0]
+        return typed_people_batch(file_lines(batch))[0]
 
     def rejected(batch: DataFrame) -> DataFrame:
-        return typed_people_batch(_file_lines(batch))[1]
+        return typed_people_batch(file_lines(batch))[1]
 
     good = BatchFolders(table, typed)
     bad = BatchFolders(quarantine, rejected)
