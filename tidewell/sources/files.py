@@ -78,7 +78,13 @@ def text_dir_stream(
     return _with_file_columns(df, root, folders_glob, recursive=False)
 
 
-def whole_file_stream(spark: SparkSession, root: str, files_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def whole_file_stream(
+    spark: SparkSession,
+    root: str,
+    files_glob: str,
+    max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Each new file as one row ``path, content`` (``path`` relative to ``root``).
 
     Reading a file whole keeps its line numbers and its header line together in one row,
@@ -87,5 +93,7 @@ def whole_file_stream(spark: SparkSession, root: str, files_glob: str, max_files
     reader = spark.readStream.format("text").option("wholetext", "true").option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     df = reader.load(f"{root.rstrip('/')}/{files_glob}")
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), F.col("value").alias("content"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewell.functions.text import encode_utf8
 from tidewell.operators import people as pp
-from tidewell.sources.files import text_dir_stream, whole_file_stream
+from tidewell.sources.files import whole_file_stream
 from tidewell.streaming.runner import BatchFolders, MultiBatchFolders, run_available_now
 
 PUBLISHER_KEY = b"11"
@@ -30,12 +30,16 @@ def publish_folder(
     """Publish every line of each new matching file as one message ``(topic, key, value)``.
 
     Watched folders are ``root/folders_glob``; files directly inside them whose name
-    contains ``name_contains`` are read once each (the checkpoint remembers them across
-    restarts), oldest first.  Messages go to Kafka when ``kafka_servers`` is given,
-    otherwise to Parquet message files in ``sink``, which is then read back.  A read or
-    send error fails the run.
+    contains ``name_contains`` (and does not start with ``_`` or ``.``) are read once each
+    (the checkpoint remembers them across restarts), oldest first.  Each file is read whole
+    and cut at ``\n`` (CRLF files lose the ``\r``), so a ``\r`` inside a line stays text.
+    Messages go to Kafka when ``kafka_servers`` is given, otherwise to Parquet message files
+    in ``sink``, which is then read back.  A read or send error fails the run.
     """
-    lines = text_dir_stream(spark, root, folders_glob, name_contains, max_files_per_trigger, archive_dir)
+    files = whole_file_stream(spark, root, f"{folders_glob}/*{name_contains}*", max_files_per_trigger, archive_dir)
+    depth = len(folders_glob.strip("/").split("/")) + 1
+    direct = files.where(F.size(F.split("path", "/")) == depth)
+    lines = file_lines(direct)
     messages = lines.select(F.lit(topic).alias("topic"), F.lit(key).alias("key"), encode_utf8("line").alias("value"))
     if kafka_servers:
         run_available_now(messages, checkpoint, fmt="kafka", options={"kafka.bootstrap.servers": kafka_servers})
