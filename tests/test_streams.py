@@ -150,3 +150,24 @@ def test_compacted_partials_give_the_same_counts(spark):
     _land(spark, src, "f3", rows[6:])
     again = jobs.sliding_word_count_incremental(message_stream(spark, src, max_files_per_trigger=1), f"{run}/o", f"{run}/c")
     assert again.agg(F.sum("count")).first()[0] == 9 * 3 * 10
+
+
+def test_text_dir_stream_reads_each_new_matching_file_once(spark):
+    from tidewell.sources.files import text_dir_stream
+    from tidewell.streaming.runner import run_available_now
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = f"{run}/watched/inbox/2026-03-02"
+    os.makedirs(f"{day}/sub")
+    for name, text in (("a_test.txt", "x\ny\n"), ("other.txt", "no\n"), ("_test.txt", "no\n"), ("sub/test2.txt", "no\n")):
+        with open(f"{day}/{name}", "w") as fh:
+            fh.write(text)
+    lines = text_dir_stream(spark, f"{run}/watched", "inbox/*", "test")
+    run_available_now(lines, f"{run}/ckpt", sink=f"{run}/out")
+    with open(f"{day}/b_test.txt", "w") as fh:
+        fh.write("z\n")
+    run_available_now(text_dir_stream(spark, f"{run}/watched", "inbox/*", "test"), f"{run}/ckpt", sink=f"{run}/out")
+    got = sorted((r.path, r.line) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [
+        ("inbox/2026-03-02/a_test.txt", "x"), ("inbox/2026-03-02/a_test.txt", "y"), ("inbox/2026-03-02/b_test.txt", "z"),
+    ]
