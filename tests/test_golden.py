@@ -330,3 +330,22 @@ def test_whole_file_lines_keep_a_carriage_return_that_is_text(spark):
         ("lf.json", 1, "x"), ("lf.json", 2, '{"a":1}'),
         ("mixed.txt", 1, "a\rb"), ("mixed.txt", 2, "c\r"),
     ]
+
+
+def test_utc_helpers_ignore_the_session_time_zone(spark):
+    from tidewell.functions.timeutil import utc_date, utc_trunc
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        ts = dt.datetime(2026, 3, 2, 23, 59, 30, tzinfo=UTC)
+        row = spark.createDataFrame([(ts,)], "ts timestamp").select(
+            utc_date("ts").alias("d"),
+            F.unix_micros(utc_trunc("ts", "hour")).alias("h"),
+            F.unix_micros(utc_trunc("ts", "minute")).alias("m"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.d == dt.date(2026, 3, 2)
+    assert row.h == int(dt.datetime(2026, 3, 2, 23, tzinfo=UTC).timestamp()) * 1_000_000
+    assert row.m == int(dt.datetime(2026, 3, 2, 23, 59, tzinfo=UTC).timestamp()) * 1_000_000
