@@ -1,7 +1,7 @@
 """Small hand-made cases with known answers, including odd rows (NULLs, empty strings,
 repeated keys, characters above U+FFFF).
 
-All rows here are made up for the tests, including the malformed UTF-8 bytes, the broken
+The people, messages and byte strings here are made up for the tests, including the malformed UTF-8 bytes, the broken
 JSON lines and the people's names.
 """
 
@@ -256,17 +256,14 @@ def test_visits_cross_midnight_and_split_at_thirty_minutes(spark):
     assert got == [(1, dt.date(2026, 3, 2), 1, 0, 5), (1, dt.date(2026, 3, 3), 2, 1, 3)]
 
 
-def test_range_join_with_many_small_buckets(spark, monkeypatch):
-    """Force tiny key ranges so requests span several buckets and versions straddle batches."""
-    from tidewell.operators import cells as cells_mod
-
-    monkeypatch.setattr(cells_mod, "ROWS_PER_BUCKET", 2)
+def test_range_join_with_many_small_buckets(spark):
+    """Tiny key ranges, so that requests span several of them."""
     cells = _cells(spark)
     scans = spark.createDataFrame(
         [(7, b"00010", b"00010730363610.4", "c1", "c11"), (8, b"", b"\xff\xff", "c1", "c11"), (9, b"00011", b"00011", "c1", "c11")],
         "request_id long, row_key binary, stop_key binary, family string, qualifier string",
     )
-    rows = sorted((r.request_id, bytes(r.row_key), r.value) for r in cl.scan_cells(cells, scans).collect())
+    rows = sorted((r.request_id, bytes(r.row_key), r.value) for r in cl.scan_cells(cells, scans, ranges=6).collect())
     assert rows == [
         (7, b"00010", "start"), (7, b"00010730257914.5", "new"),
         (8, b"0001", "before"), (8, b"00010", "start"), (8, b"00010730257914.5", "new"),
@@ -274,14 +271,13 @@ def test_range_join_with_many_small_buckets(spark, monkeypatch):
     ]
 
 
-def test_partition_formula_is_where_repartition_sends_rows(spark):
+def test_hash_partitions_keep_keys_together(spark):
     from tests.conftest import data_dir
 
     df = spark.read.parquet(f"{data_dir('sf0.01')}/keyed_ints.parquet")
-    placed = keyed.hash_partition(df, ["key"], 2).select(
-        F.spark_partition_id().alias("actual"), keyed.hash_partition_of(["key"], 2).alias("formula")
-    )
-    assert placed.where("actual <> formula").count() == 0
+    placed = keyed.hash_partition(df, ["key"], 2).select("key", F.spark_partition_id().alias("partition")).distinct()
+    assert placed.count() == df.select("key").distinct().count()
+    assert placed.select("partition").distinct().count() == 2
     layout = keyed.hash_partition_layout(df, "key", 2)
     assert layout.where("partitions <> 1").count() == 0
     assert layout.agg(F.sum("rows")).first()[0] == df.count()
@@ -298,10 +294,7 @@ def test_missing_person_field_fails_the_check(spark):
     pp.require_person_fields(pp.check_json_lines(both.withColumn("path", F.lit("p.json"))))
 
 
-def test_region_splits_match_a_sorted_cut(spark, monkeypatch):
-    from tidewell.operators import cells as cells_mod
-
-    monkeypatch.setattr(cells_mod, "ROWS_PER_BUCKET", 3)
+def test_region_splits_match_a_sorted_cut(spark):
     keys = [bytes([b]) + s for b in (0x00, 0x30, 0x31, 0x7F, 0xFF) for s in (b"", b"a", b"ab", b"\xff")]
     rows = [(k, "c1", "q", 1, b"v") for k in keys] + [(keys[0], "c1", "q", 2, b"w")]
     cells = spark.createDataFrame(rows, "row_key binary, family string, qualifier string, version long, value binary")

@@ -9,18 +9,21 @@ changed in place.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidewell.functions.text import decode_utf8
+from tidewell.functions.timeutil import utc_trunc
+from tidewell.operators.ranking import global_positions, running
 
 CELL = ["row_key", "family", "qualifier"]
 VERSION_KEY = [*CELL, "version"]
 
 
-
 def distinct_versions(cells: DataFrame) -> DataFrame:
     """Each stored cell version once.  An export may repeat a version, always as an
     identical row, so a whole-row ``distinct`` (a hash aggregation) suffices."""
@@ -55,9 +58,10 @@ def row_width(cells: DataFrame) -> DataFrame:
     over its columns, and only per-task partial sums travel to the row-key groups.
     """
     versions = (
-        cells.repartition(*CELL)
+        cells.select(*VERSION_KEY, F.octet_length("value").alias("_b"))
+        .repartition(*CELL)
         .groupBy(*VERSION_KEY)
-        .agg(F.octet_length(F.first("value")).alias("_b"))
+        .agg(F.max("_b").alias("_b"))
     )
     per_cell = versions.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_v"), F.sum("_b").alias("_b"))
     return per_cell.groupBy("row_key").agg(
@@ -74,9 +78,10 @@ def column_census(cells: DataFrame) -> DataFrame:
     cell (one shuffle by cell), and only per-task partial sums travel to the column groups.
     """
     versions = (
-        cells.repartition(*CELL)
+        cells.select(*VERSION_KEY, F.octet_length("value").alias("_b"))
+        .repartition(*CELL)
         .groupBy(*VERSION_KEY)
-        .agg(F.octet_length(F.first("value")).alias("_b"))
+        .agg(F.max("_b").alias("_b"))
     )
     per_cell = versions.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_v"), F.sum("_b").alias("_b"))
     return per_cell.groupBy("family", "qualifier").agg(
@@ -86,6 +91,19 @@ def column_census(cells: DataFrame) -> DataFrame:
     )
 
 
+def relational(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per row key, with the newest value of each mapped cell column as text.
+
+    ``columns`` maps a name to a ``(family, qualifier)``.  Row keys without any of them have no
+    row.  The newest versions are picked while grouping, so cells are shuffled once.
+    """
+    wanted = {name: (F.col("family") == f) & (F.col("qualifier") == q) for name, (f, q) in columns.items()}
+    version = F.struct("version", "value")
+    newest = [F.max(F.when(own, version)).alias(name) for name, own in wanted.items()]
+    rows = cells.where(reduce(or_, wanted.values())).groupBy("row_key").agg(*newest)
+    return rows.select("row_key", *(decode_utf8(F.col(name)["value"]).alias(name) for name in columns))
+
+
 def get_cells(cells: DataFrame, gets: DataFrame) -> DataFrame:
     """Answer ``gets(request_id, row_key, family, qualifier)`` with the newest value as text.
 
@@ -97,9 +115,6 @@ def get_cells(cells: DataFrame, gets: DataFrame) -> DataFrame:
     return gets.join(newest, CELL, "left").select("request_id", decode_utf8("value").alias("value"))
 
 
-#: Cells per key-range bucket of a range join (one sort-merge pass each), and the most buckets.
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 20_000
 #: Sampled keys per bucket boundary when choosing the buckets.
 SAMPLES_PER_BUCKET = 20
 
@@ -112,20 +127,17 @@ def _composite(family, qualifier, row_key):
     return F.concat(F.encode(family, "UTF-8"), sep, F.encode(qualifier, "UTF-8"), sep, row_key)
 
 
-def _bucket_bounds(cells: DataFrame, max_buckets: int) -> list[bytes]:
-    """Boundary keys ``(family, qualifier, row_key)`` cutting the cells into ranges of about
-    ``ROWS_PER_BUCKET`` cells (at most ``max_buckets`` ranges), from a sample of bounded size
-    (``SAMPLES_PER_BUCKET`` keys per range), sorted in Spark's order (binary row keys compare
-    as unsigned bytes)."""
+def _bucket_bounds(cells: DataFrame, ranges: int) -> list[bytes]:
+    """Boundary keys ``(family, qualifier, row_key)`` cutting the cells into ``ranges`` of near-equal
+    size, from a sample of ``SAMPLES_PER_BUCKET`` keys per range."""
     total = cells.count()
-    buckets = min(max_buckets, -(-total // ROWS_PER_BUCKET))
-    if buckets <= 1:
+    if ranges <= 1 or not total:
         return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
+    fraction = min(1.0, SAMPLES_PER_BUCKET * ranges / total)
     picked = cells.select(_composite(F.col("family"), F.col("qualifier"), F.col("row_key")).alias("k"))
     sample = sorted(bytes(r.k) for r in picked.sample(False, fraction, seed=17).collect())
-    step = max(1, len(sample) // buckets)
-    return sorted(set(sample[step::step]))[: buckets - 1]
+    step = max(1, len(sample) // ranges)
+    return sorted(set(sample[step::step]))[: ranges - 1]
 
 
 def _bucket_of(bounds: list[bytes]):
@@ -177,35 +189,37 @@ def _sweep():
                         np.array([r[2] for r in pending], dtype=np.int64),
                     )
                 starts, stops, ids = index
+                if not newest.any():
+                    continue  # older versions of the key before
                 ck = ck[newest]
-                row_keys = cells["row_key"].to_numpy(dtype=object)[newest]
-                values = cells["value"].to_numpy(dtype=object)[newest]
-                hit = (starts <= ck[-1]) & (stops > ck[0])
-                out = []
-                for s0, s1, rid in zip(starts[hit], stops[hit], ids[hit]):
-                    lo, hi = np.searchsorted(ck, [s0, s1], side="left")
-                    if hi > lo:
-                        out.append(pd.DataFrame({"request_id": rid, "row_key": row_keys[lo:hi], "value": values[lo:hi]}))
-                if out:
-                    yield pd.concat(out, ignore_index=True)
+                lo = np.searchsorted(ck, starts, side="left")
+                found = np.maximum(np.searchsorted(ck, stops, side="left") - lo, 0)
+                at = np.arange(found.sum()) - np.repeat(found.cumsum() - found - lo, found)
+                yield pd.DataFrame(
+                    {
+                        "request_id": np.repeat(ids, found),
+                        "row_key": cells["row_key"].to_numpy(dtype=object)[newest][at],
+                        "value": cells["value"].to_numpy(dtype=object)[newest][at],
+                    }
+                )
 
     return run
 
 
-def range_match(cells: DataFrame, requests: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def range_match(cells: DataFrame, requests: DataFrame, ranges: int | None = None) -> DataFrame:
     """Range join: for each request ``(request_id, start, stop, family, qualifier)`` and each
     row key ``start <= K < stop`` holding that column, the newest version's value:
     ``request_id, row_key, value``.
 
-    A sort-merge range join in one shuffle.  Key ranges of about ``ROWS_PER_BUCKET`` cells
-    (at most ``max_buckets``) are chosen from a bounded sample of the keys; a vectorised lookup gives every cell its range, and every
-    request is sent to each range its interval touches.  Cells and requests then meet in one
+    A sort-merge range join in one shuffle.  The cells are cut into ``ranges`` of keys (by default
+    as many as the session has shuffle partitions) by a sample of 20 keys for each; a vectorised
+    lookup gives every cell its range, and every request is sent to each range its interval touches.  Cells and requests then meet in one
     shuffle by range, sorted so that each range's requests precede its cells, and a streaming
     pass keeps each key's newest version and binary-searches the sorted keys for every
     request.  No side passes through the driver, and no range is loaded whole.
     """
     keyed = cells.select("family", "qualifier", "row_key", "version", "value")
-    bounds = _bucket_bounds(keyed, max_buckets)
+    bounds = _bucket_bounds(keyed, ranges or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bucket = _bucket_of(bounds)
     ck = _composite(F.col("family"), F.col("qualifier"), F.col("row_key"))
     spread = keyed.select(
@@ -240,7 +254,7 @@ def scan_requests(scans: DataFrame) -> DataFrame:
     )
 
 
-def scan_cells(cells: DataFrame, scans: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def scan_cells(cells: DataFrame, scans: DataFrame, ranges: int | None = None) -> DataFrame:
     """Answer ``scans(request_id, row_key, stop_key, family, qualifier)``: for every row key
     ``row_key <= K < stop_key`` holding the column, the newest value as text.
 
@@ -250,7 +264,7 @@ def scan_cells(cells: DataFrame, scans: DataFrame, max_buckets: int = MAX_BUCKET
     valid = scan_requests(scans)
     columns = valid.select("family", "qualifier").distinct()
     candidates = cells.join(columns, ["family", "qualifier"], "left_semi")
-    matched = range_match(candidates, valid, max_buckets)
+    matched = range_match(candidates, valid, ranges)
     return matched.select("request_id", "row_key", decode_utf8("value").alias("value"))
 
 
@@ -280,7 +294,7 @@ def deletion_report(targets: DataFrame, touched: DataFrame) -> DataFrame:
     return targets.join(newest, CELL, "left").select(*CELL, decode_utf8("value").alias("value_after"))
 
 
-def replay_requests(cells: DataFrame, requests: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def replay_requests(cells: DataFrame, requests: DataFrame, ranges: int | None = None) -> DataFrame:
     """Replay gets, scans and deletes in ``(requested_at, request_id)`` order; each read sees
     the deletes made before it.
 
@@ -292,22 +306,23 @@ def replay_requests(cells: DataFrame, requests: DataFrame, max_buckets: int = MA
     ``max_versions = m_i`` trims the cell and removes its newest version, so after ``k``
     deletes the visible version is the ``(k + 1)``-th newest original version, provided
     ``k + 1 <= min_{i <= k}(i + m_i - 1)``.  One running window per cell over its reads and
-    deletes yields ``k`` and that minimum for every request (linear in the requests, however
-    many target one cell); the version of the resulting rank is then looked up by a join.
+    deletes, cut into hours that run in parallel, yields ``k`` and that minimum for every request;
+    the version of the resulting rank is then looked up by a join.
     """
     deletes = requests.where(F.col("op") == "delete").select("request_id", "op", "requested_at", *CELL, "max_versions")
     gets = requests.where(F.col("op") == "get").select("request_id", "op", "requested_at", *CELL)
     keys = cells.select(*CELL).distinct().select(*CELL, F.lit(0).cast("long").alias("version"), F.lit(b"").alias("value"))
     scans = scan_requests(requests.where(F.col("op") == "scan"))
     scan_meta = requests.where(F.col("op") == "scan").select("request_id", "op", "requested_at", "family", "qualifier")
-    scanned = range_match(keys, scans, max_buckets).select("request_id", "row_key").join(scan_meta, "request_id")
+    scanned = range_match(keys, scans, ranges).select("request_id", "row_key").join(scan_meta, "request_id")
     reads = gets.unionByName(scanned.select("request_id", "op", "requested_at", *CELL))
     timeline = reads.withColumn("max_versions", F.lit(None).cast("int")).unionByName(deletes)
     is_delete = F.col("op") == "delete"
-    upto = Window.partitionBy(*CELL).orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, 0)
-    limit = F.coalesce(F.col("max_versions").cast("long"), F.lit(1 << 40))
-    counted = timeline.withColumn("_d", F.sum(is_delete.cast("long")).over(upto))
-    bounded = counted.withColumn("b", F.min(F.when(is_delete, F.col("_d") + limit - 1)).over(upto))
+    in_order = {"group": CELL, "block": utc_trunc("requested_at", "hour"), "order": ["requested_at", "request_id"]}
+    counted = running(timeline, value=is_delete.cast("long"), name="_d", **in_order)
+    # A delete without a limit has a NULL bound, which leaves the minimum as it is.
+    bound = F.when(is_delete, F.col("_d") + F.col("max_versions") - 1)
+    bounded = running(counted, value=bound, name="b", least=True, **in_order)
     wanted = bounded.select(
         "request_id", "op", "requested_at", *CELL,
         F.when(is_delete, F.col("_d")).otherwise(F.col("_d") + 1).alias("rank"),
@@ -331,16 +346,9 @@ def region_splits(cells: DataFrame, regions: int) -> DataFrame:
     for the last).  Region ``r`` holds the keys of zero-based rank ``i`` with
     ``((i + 1) * regions - 1) div N == r``, so sizes differ by at most one.
 
-    Ranks are exact and computed without a global sort in one task: keys get a coarse bucket
-    from a bounded key sample (monotone in byte order), bucket sizes give offsets, and keys
-    are numbered inside their bucket.
+    Ranks are exact and computed without a global sort in one task.
     """
-    from tidewell.operators.ranking import global_positions
-
-    keys = cells.select("row_key").distinct()
-    probe = keys.select(F.lit("").alias("family"), F.lit("").alias("qualifier"), "row_key")
-    bucket = _bucket_of(_bucket_bounds(probe, MAX_BUCKETS))
-    ranked = global_positions(keys, [F.col("row_key")], bucket(F.lit(""), F.lit(""), F.col("row_key")), "pos")
+    ranked = global_positions(cells.select("row_key").distinct(), [F.col("row_key")], "pos")
     region = F.floor((F.col("pos") * F.lit(regions) - 1) / F.col("_total")).cast("int")
     per_region = ranked.groupBy(region.alias("region")).agg(
         F.min("row_key").alias("start_key"), F.count(F.lit(1)).alias("row_keys")

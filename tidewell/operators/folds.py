@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewell.operators.ranking import positions_by_column
+from tidewell.operators.ranking import global_positions
 
 #: Width (in order-column units) of the chunks a hot key's string fold is split into.
 DEFAULT_CHUNK = 1 << 18
@@ -27,7 +27,7 @@ def slice_evenly(df: DataFrame, order_col: str, n: int, name: str = "slice") ->
     ``parallelize(seq, n)`` produces.  Sizes differ by at most one; 5 rows in 4 slices give
     0, 1, 2, 3, 3.
     """
-    ranked = positions_by_column(df, order_col, "_pos")
+    ranked = global_positions(df, [F.col(order_col)], "_pos")
     return ranked.withColumn(
         name, F.floor((F.col("_pos") * F.lit(n) - F.lit(1)) / F.col("_total")).cast("int")
     ).drop("_pos", "_total")

@@ -6,7 +6,7 @@ of the rows is reduced inside every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tidewell.functions.sampling import hash_fraction_keep
 from tidewell.operators.ranking import global_positions, top_k_rows
@@ -90,15 +90,9 @@ def hot_keys(
     return top.select("rank", key, count_name)
 
 
-def counts_in_order(df: DataFrame, key: str, key_bucket_width: int = 4096) -> DataFrame:
-    """Key counts with ``pos``, the 1-based position in (count desc, key asc) order.
-
-    Positions come from :func:`global_positions`, bucketed by (count, key range) so the
-    numbering runs in parallel even when most keys share the same count.
-    """
-    counts = key_counts(df, [key])
-    bucket = F.struct((-F.col("cnt")).alias("c"), F.floor(F.col(key) / key_bucket_width).alias("k"))
-    ranked = global_positions(counts, [F.col("cnt").desc(), F.col(key).asc()], bucket, "pos")
+def counts_in_order(df: DataFrame, key: str) -> DataFrame:
+    """Key counts with ``pos``, the 1-based position in (count desc, key asc) order."""
+    ranked = global_positions(key_counts(df, [key]), [F.col("cnt").desc(), F.col(key).asc()], "pos")
     return ranked.select(F.col("pos").cast("bigint"), key, "cnt")
 
 
@@ -107,22 +101,16 @@ def hash_partition(df: DataFrame, keys: list[str], n: int) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def hash_partition_of(keys: list[str], n: int) -> Column:
-    """The partition :func:`hash_partition` sends a row to: ``pmod(murmur3(keys), n)``, the
-    function of Spark's hash partitioner."""
-    return F.pmod(F.hash(*keys), F.lit(n))
-
-
 def hash_partition_layout(df: DataFrame, key: str, n: int = 2) -> DataFrame:
     """Per key: its rows and how many of the ``n`` hash partitions hold them (1 when equal
     keys sit together).
 
-    Each row's partition is computed with the partitioner's own function rather than by
-    moving every row into ``n`` tasks, so the report aggregates in parallel with partial
-    aggregation however small ``n`` is.
+    Rows are counted per task and key first; those counts are what is partitioned, so a small
+    ``n`` moves no more than one row for each task and key.
     """
-    placed = df.withColumn("_pid", hash_partition_of([key], n))
+    per_task = df.groupBy(key, F.spark_partition_id().alias("_task")).agg(F.count(F.lit(1)).alias("rows"))
+    placed = hash_partition(per_task, [key], n).withColumn("_partition", F.spark_partition_id())
     return placed.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("_pid").cast("int").alias("partitions"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count_distinct("_partition").cast("int").alias("partitions"),
     )

@@ -1,64 +1,43 @@
 """Global order statistics without a single-partition window.
 
-An unpartitioned ``row_number()`` pulls every row into one task.  Here rows are first cut
-into coarse *buckets* that follow the sort order, the (small) table of bucket sizes gives
-each bucket its starting offset, and rows are numbered inside their bucket in parallel.
+An unpartitioned ``row_number()`` pulls every row into one task.  Here rows are first cut into
+ranges of near-equal size that follow the sort order, the (small) table of range sizes gives each
+range its starting offset, and rows are numbered inside their range in parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidewell.session import new_scratch
 
-def global_positions(
-    df: DataFrame,
-    order: list[Column],
-    bucket: Column,
-    name: str = "pos",
-) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the total order ``order``.
 
-    ``bucket`` must be monotone with ``order`` (every row of a smaller bucket sorts first)
-    and should have many distinct values so that no bucket holds a large share of rows.
-    The bucket-size table has one row per bucket; adaptive execution broadcasts it when its
-    measured size is small and falls back to a shuffle join otherwise.
+def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Add ``name``, the 1-based position of each row in the total order ``order``, and ``_total``,
+    the number of rows.
+
+    Spark samples the sort keys for the bounds of the ranges, so they stay even however the keys
+    are spread.  The ranges are written to the scratch folder once: their sizes and the numbering
+    must see the same cut.
     """
-    b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    path = new_scratch(df.sparkSession, "positions")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_bucket",
+        "_range",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     )
-    inside = Window.partitionBy("_bucket").orderBy(*order)
+    inside = Window.partitionBy("_range").orderBy(*order)
     return (
-        b.join(offsets, "_bucket")
+        ranged.join(offsets, "_range")
         .withColumn(name, F.col("_offset") + F.row_number().over(inside))
-        .drop("_bucket", "_offset")
+        .drop("_range", "_offset")
     )
 
 
-def range_bucket(col: str, lo: int, hi: int, buckets: int) -> Column:
-    """Equal-width integer bucket of ``col`` over ``[lo, hi]``; monotone in ``col``."""
-    width = max(1, -(-(hi - lo + 1) // max(1, buckets)))
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
-
-
-def positions_by_column(df: DataFrame, col: str, name: str = "pos", rows_per_bucket: int = 1 << 20) -> DataFrame:
-    """1-based rank of each row by one integer column (ascending, unique values).
-
-    Bucket widths come from one cheap min/max/count pass over that column, sized so a
-    bucket holds about ``rows_per_bucket`` rows when the values are spread evenly.
-    Also adds ``_total`` (the row count), which slicing formulas need.
-    """
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(name, F.lit(None).cast("long")).withColumn("_total", F.lit(0).cast("long"))
-    buckets = max(1, -(-stats["n"] // rows_per_bucket))
-    return global_positions(df, [F.col(col)], range_bucket(col, stats["lo"], stats["hi"], buckets), name)
-
-
 def prefix_max_before(
     df: DataFrame,
     group: list[str],
@@ -93,6 +72,24 @@ def prefix_max_before(
     )
 
 
+def running(df: DataFrame, group: list[str], block: Column, order: list[str], value: Column, name: str, least: bool = False) -> DataFrame:
+    """Add ``name``, the running sum (or, with ``least``, minimum) of ``value`` over a group's rows in
+    ``order``, each row included.
+
+    ``block`` cuts a group into parts that follow the order.  Parts are run through in parallel and
+    start from the result of the parts before them, so a busy group is not one task's work.
+    """
+    total = F.min if least else F.sum
+    rows = df.withColumn("_block", block).withColumn("_value", value)
+    parts = rows.groupBy(*group, "_block").agg(total("_value").alias("_part"))
+    before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*group, "_block", total("_part").over(before).alias("_before"))
+    within = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_within", total("_value").over(within)).join(parts, [*group, "_block"])
+    both = F.least("_before", "_within") if least else F.coalesce("_before", F.lit(0)) + F.coalesce("_within", F.lit(0))
+    return rows.withColumn(name, both).drop("_block", "_value", "_within", "_before")
+
+
 def top_k_rows(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank``.
 
