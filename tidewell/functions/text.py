@@ -39,9 +39,11 @@ def split_tokens(s: ColumnOrName, sep: str = ",") -> Column:
     ``""`` gives ``[""]``, a text made only of separators gives ``[]``, a NULL text gives
     NULL.  Leading and inner empty pieces, spaces, carriage returns and case are kept.
     """
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
     s = _col(s)
     pat = re.escape(sep)
-    trimmed = F.regexp_replace(s, f"(?:{pat})+\\z", "")
+    trimmed = F.rtrim(s, F.lit(sep))
     return (
         F.when(s.isNull(), F.lit(None).cast("array<string>"))
         .when(s == "", F.array(F.lit("")))

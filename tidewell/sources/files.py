@@ -22,9 +22,11 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def relative_path(file_uri: Column, root: str) -> Column:
-    """The part of a file URI after ``root`` (a folder path without scheme)."""
+    """The part of a file URI after ``root`` (a folder path without scheme), as the file is named:
+    percent-encoding is undone, and a plus sign is one."""
     marker = root.rstrip("/") + "/"
-    return F.substring(file_uri, F.instr(file_uri, marker) + len(marker), 1 << 20)
+    name = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    return F.substr(name, F.instr(name, marker) + len(marker))
 
 
 def text_dir_scan(
