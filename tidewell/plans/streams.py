@@ -9,19 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.plans.messages import LINES_TOPIC, REPLAY_CONSUMER_ID, REPLAY_GROUP_ID, TOPIC_REPLAY_CONSOLE_SQL
+from tidewell.plans.messages import LINES_TOPIC, REPLAY_CONSUMER_ID, REPLAY_GROUP_ID
 from tidewell.plans.words import SLIDING_WORD_COUNTS_SQL
 from tidewell.session import new_scratch
+from tidewell.sources.tables import read_table
 from tidewell.sources.topics import message_stream
 from tidewell.streaming import jobs
 
 #: Topics the subscription query listens to.
 SUBSCRIBED_TOPICS = "lines.raw,people.json"
-LOG_FILE = "topic_messages.parquet"
+#: As a pattern this matches the table whether it is one file or a folder of part files; a
+#: stream would refuse the plain name of a single file.
+LOG_PATTERN = "topic_messages.parque[t]"
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return message_stream(spark, folder, LOG_FILE)
+    return message_stream(spark, f"{folder.rstrip('/')}/{LOG_PATTERN}")
 
 
 def _run(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -91,6 +94,21 @@ def people_topic_name_stats(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.people_topic_name_stats(_stream(spark, folder), out, ckpt)
 
 
+def page_view_topic_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Page-view messages loaded into a typed table with site names, others set aside."""
+    out, ckpt = _run(spark, "page_view_load")
+    sites = read_table(spark, folder, "site_catalog")
+    jobs.start_page_view_load(_stream(spark, folder), sites, out, ckpt).awaitTermination()
+    return jobs.read_page_views(spark, out)
+
+
+def topic_to_cell_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest message of each key and topic, kept as a cell table."""
+    out, ckpt = _run(spark, "topic_cells")
+    jobs.start_cell_writes(_stream(spark, folder), out, ckpt).awaitTermination()
+    return jobs.read_written_cells(spark, out)
+
+
 SLIDING_WORD_COUNT_JOB_SQL = SLIDING_WORD_COUNTS_SQL
 SLIDING_WORD_COUNT_INCREMENTAL_SQL = SLIDING_WORD_COUNTS_SQL
 
@@ -140,4 +158,21 @@ SELECT js->>'$.name' AS name,
 FROM o WHERE ok GROUP BY 1
 """
 
-TOPIC_REPLAY_CONSOLE_SQL = TOPIC_REPLAY_CONSOLE_SQL
+PAGE_VIEW_TOPIC_LOAD_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", string_split(utf8_replace(value), ',') AS f FROM topic_messages
+           WHERE topic = 'pv.csv' AND value IS NOT NULL),
+     v AS (SELECT partition, "offset", f[1]::BIGINT AS site_id, f[2] AS visitor_id, f[3] AS url,
+                  make_timestamptz(f[4]::BIGINT * 1000) AS server_time FROM m
+           WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]{1,18}') AND regexp_full_match(f[4], '[0-9]{1,13}'))
+SELECT partition, "offset", v.site_id, name AS site_name, visitor_id, url, server_time,
+       strftime((server_time AT TIME ZONE 'UTC')::DATE, '%Y-%m-%d') AS dt
+FROM v LEFT JOIN site_catalog s ON s.site_id = v.site_id
+"""
+
+TOPIC_TO_CELL_TABLE_SQL = """
+SELECT row_key, 'c1' AS family, qualifier, version, value FROM (
+  SELECT key AS row_key, topic AS qualifier, epoch_us("timestamp") // 1000 AS version, value,
+         row_number() OVER (PARTITION BY key, topic ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS r
+  FROM topic_messages WHERE octet_length(key) > 0) m
+WHERE r = 1 AND value IS NOT NULL
+"""

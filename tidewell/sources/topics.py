@@ -19,21 +19,16 @@ MESSAGE_SCHEMA = (
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def message_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed message files as a stream; every existing file counts as the earliest offset.
 
-    ``file_glob`` selects file names inside ``folder`` (Spark's ``pathGlobFilter``); a
-    checkpoint remembers which files were read, so a restart only reads new files.
+    ``path`` is a folder of Parquet files or a pattern; a checkpoint remembers which files were
+    read, so a restart only reads new files.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_stream(

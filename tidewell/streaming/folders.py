@@ -3,17 +3,20 @@ people files into a typed table."""
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.text import encode_utf8
-from tidewell.operators import people as pp
+from tidewell.operators import people as pp, words as wd
 from tidewell.sources.files import whole_file_stream
-from tidewell.streaming.runner import BatchFolders, MultiBatchFolders, run_available_now
+from tidewell.streaming.runner import BatchFolders, MultiBatchFolders, run_available_now, start_stream
 
 PUBLISHER_KEY = b"11"
 
 
-def publish_folder(
+def start_publisher(
     spark: SparkSession,
     root: str,
     checkpoint: str,
@@ -26,7 +29,8 @@ def publish_folder(
     key: bytes = PUBLISHER_KEY,
     max_files_per_trigger: int | None = None,
     archive_dir: str | None = None,
-) -> DataFrame | None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Publish every line of each new matching file as one message ``(topic, key, value)``.
 
     Watched folders are ``root/folders_glob``; files directly inside them whose name
@@ -34,7 +38,8 @@ def publish_folder(
     (the checkpoint remembers them across restarts), oldest first.  Each file is read whole
     and cut at ``\n`` (CRLF files lose the ``\r``), so a ``\r`` inside a line stays text.
     Messages go to Kafka when ``kafka_servers`` is given, otherwise to Parquet message files
-    in ``sink``, which is then read back.  A read or send error fails the run.
+    in ``sink``.  With ``every`` the folders are looked through at that interval until the query is
+    stopped, without it once.  A read or send error fails the run.
     """
     files = whole_file_stream(spark, root, f"{folders_glob}/*{name_contains}*", max_files_per_trigger, archive_dir)
     depth = len(folders_glob.strip("/").split("/")) + 1
@@ -42,14 +47,74 @@ def publish_folder(
     lines = file_lines(direct)
     messages = lines.select(F.lit(topic).alias("topic"), F.lit(key).alias("key"), encode_utf8("line").alias("value"))
     if kafka_servers:
-        run_available_now(messages, checkpoint, fmt="kafka", options={"kafka.bootstrap.servers": kafka_servers})
-        return None
+        options = {"kafka.bootstrap.servers": kafka_servers}
+        return start_stream(messages, checkpoint, fmt="kafka", options=options, every=every)
     if sink is None:
         raise ValueError("give a Kafka bootstrap address or a sink folder")
-    run_available_now(messages, checkpoint, sink=sink)
+    return start_stream(messages, checkpoint, sink=sink, every=every)
+
+
+def publish_folder(spark: SparkSession, root: str, checkpoint: str, *, sink: str, **settings) -> DataFrame:
+    """Run :func:`start_publisher` over the files that are there; returns all messages of ``sink``."""
+    start_publisher(spark, root, checkpoint, sink=sink, **settings).awaitTermination()
     return spark.read.parquet(sink)
 
 
+MESSAGE_LINES = "topic string, key binary, value binary"
+
+
+@dataclasses.dataclass(frozen=True)
+class FolderWordTotals:
+    """A publisher of folder lines and a word count of what it publishes, both running until
+    stopped.  Every batch writes the counts of its own lines with the time it began."""
+
+    spark: SparkSession
+    publisher: StreamingQuery
+    counter: StreamingQuery
+    counts: BatchFolders
+
+    @classmethod
+    def start(cls, spark: SparkSession, root: str, out: str, **settings) -> FolderWordTotals:
+        """Look for new files below ``root`` every second and count words every 2 seconds.
+
+        ``out`` holds the messages, the counts and the checkpoints; starting again with the same
+        folders goes on where the last run was stopped.
+        """
+        messages = f"{out}/messages"
+        publisher = start_publisher(spark, root, f"{out}/publisher", sink=messages, every="1 second", **settings)
+
+        def count(batch: DataFrame) -> DataFrame:
+            words = wd.message_words(batch.withColumn("at", F.current_timestamp()), ["at"])
+            return words.groupBy("at", "word").agg(F.count(F.lit(1)).alias("count"))
+
+        counts = BatchFolders(f"{out}/counts", count)
+        counts.prepare(spark, "at timestamp, word string, count bigint")
+        stream = spark.readStream.schema(MESSAGE_LINES).parquet(f"{messages}/*.parquet")
+        counter = start_stream(stream, f"{out}/counter", foreach_batch=counts, every="2 seconds")
+        return cls(spark, publisher, counter, counts)
+
+    def totals(self) -> DataFrame:
+        """``word, count`` over everything published so far."""
+        counts = self.counts.read(self.spark)
+        return counts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+
+    def recent(self, seconds: int = 20) -> DataFrame:
+        """``word, count`` over the lines counted in the last ``seconds``."""
+        counts = self.counts.read(self.spark)
+        recent = counts.where(F.col("at") > F.current_timestamp() - F.make_dt_interval(secs=F.lit(seconds)))
+        return recent.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+
+    def finish(self) -> None:
+        """Publish and count the files that are there now, then stop."""
+        self.publisher.processAllAvailable()
+        self.counter.processAllAvailable()
+        self.stop()
+
+    def stop(self) -> None:
+        self.publisher.stop()
+        self.counter.stop()
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """``path, line_no, line`` from whole files ``path, content``.
 
@@ -59,31 +124,27 @@ def file_lines(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     crlf = F.size(F.split(content, "\r\n", -1)) == F.size(F.split(content, "\n", -1))
-    pieces = F.split(content, "\n", -1)
+    pieces = F.when(crlf, F.split(content, "\r\n", -1)).otherwise(F.split(content, "\n", -1))
     pieces = F.when(content.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = files.select("path", crlf.alias("_crlf"), F.posexplode(pieces).alias("i", "line"))
-    line = F.when(F.col("_crlf"), F.regexp_replace("line", "\r\\z", "")).otherwise(F.col("line"))
-    return exploded.select("path", (F.col("i") + 1).cast("int").alias("line_no"), line.alias("line"))
-
-
-def typed_people_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows ``path, line_no, name, age`` and rejected lines ``path, line_no, line, reason``
-    from people file lines (JSON by ``.json`` suffix, CSV with a header by ``.csv``)."""
-    json_lines = lines.where(F.col("path").endswith(".json"))
-    checked = pp.check_json_lines(json_lines, keep=["path", "line_no", "line"])
-    json_ok = checked.where(F.col("status") == "ok").select("path", "line_no", "name", "age")
-    json_bad = checked.where(F.col("status") == "bad").select(
-        "path", "line_no", "line", F.lit("not a Person JSON record").alias("reason")
+    return files.select("path", F.posexplode(pieces).alias("i", "line")).select(
+        "path", (F.col("i") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def typed_people_lines(lines: DataFrame) -> DataFrame:
+    """People file lines (JSON by ``.json`` suffix, CSV with a header by ``.csv``) bound to Person:
+    ``path, line_no, name, age`` and, for a rejected line, ``line`` and ``reason``."""
+    checked = pp.check_json_lines(lines.where(F.col("path").endswith(".json")), keep=["path", "line_no", "line"])
+    reason = F.lit("not a Person JSON record").alias("reason")
+    json_people = checked.select("path", "line_no", "name", "age", "line", "status", reason)
     csv_lines = lines.where(F.col("path").endswith(".csv"))
-    records = pp.typed_csv(pp.parse_csv_files(csv_lines, pp.csv_header_width(csv_lines)))
-    csv_ok = records.where(F.col("status") == "ok").select("path", "line_no", "name", "age")
-    csv_bad = (
-        records.where(F.col("status") == "bad")
-        .join(csv_lines.select("path", "line_no", "line"), ["path", "line_no"])
-        .select("path", "line_no", "line", F.lit("age is not a 64-bit integer").alias("reason"))
+    records = pp.typed_csv(pp.parse_csv_files(csv_lines, pp.csv_header_width(csv_lines), keep=["line"]), keep=["line"])
+    reason = F.lit("age is not a 64-bit integer").alias("reason")
+    csv_people = records.select("path", "line_no", "name", "age", "line", "status", reason)
+    bad = F.col("status") == "bad"
+    return json_people.unionByName(csv_people).select(
+        "path", "line_no", "name", "age", F.when(bad, F.col("line")).alias("line"), F.when(bad, F.col("reason")).alias("reason")
     )
-    return json_ok.unionByName(csv_ok), json_bad.unionByName(csv_bad)
 
 
 def ingest_people(
@@ -99,15 +160,18 @@ def ingest_people(
     quarantine table; each file is processed once, also across restarts."""
     files = whole_file_stream(spark, root, files_glob, max_files_per_trigger)
 
-    def typed(batch: DataFrame) -> DataFrame:
-        return typed_people_batch(file_lines(batch))[0]
+    good = BatchFolders(table, lambda b: b.where("reason IS NULL").select("path", "line_no", "name", "age"))
+    bad = BatchFolders(quarantine, lambda b: b.where("reason IS NOT NULL").select("path", "line_no", "line", "reason"))
+    both = MultiBatchFolders([good, bad])
 
-    def rejected(batch: DataFrame) -> DataFrame:
-        return typed_people_batch(file_lines(batch))[1]
+    def land(batch: DataFrame, batch_id: int) -> None:
+        lines = file_lines(batch).persist()
+        try:
+            both(typed_people_lines(lines), batch_id)
+        finally:
+            lines.unpersist()
 
-    good = BatchFolders(table, typed)
-    bad = BatchFolders(quarantine, rejected)
     good.prepare(spark, "path string, line_no int, name string, age bigint")
     bad.prepare(spark, "path string, line_no int, line string, reason string")
-    run_available_now(files, checkpoint, foreach_batch=MultiBatchFolders([good, bad]))
+    run_available_now(files, checkpoint, foreach_batch=land)
     return good.read(spark).select("path", "line_no", "name", "age")

@@ -11,14 +11,21 @@ the watermarked count keeps pane counts until the watermark passes them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.text import decode_utf8
 from tidewell.functions.timeutil import utc_date
 from tidewell.operators import messages as msg, people as pp, words as wd
 from tidewell.operators.ranking import top_k_per_group
 from tidewell.sources.topics import MESSAGE_ID, subscribe
-from tidewell.streaming.runner import BatchFolders, DeliveryLedger, MultiBatchFolders, run_available_now
+from tidewell.streaming.runner import (
+    BatchFolders,
+    DeliveryLedger,
+    MultiBatchFolders,
+    run_available_now,
+    start_stream,
+)
 
 PANE_SCHEMA = "pane bigint, word string, count bigint"
 
@@ -27,7 +34,10 @@ def _words(batch: DataFrame, topic: str) -> DataFrame:
     return wd.message_words(batch.where(F.col("topic") == topic), ["timestamp"])
 
 
-def sliding_word_count(
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
+
+
+def start_sliding_word_count(
     stream: DataFrame,
     out: str,
     checkpoint: str,
@@ -35,30 +45,40 @@ def sliding_word_count(
     width: str = "20 seconds",
     slide: str = "2 seconds",
     preview: int = 10,
-) -> DataFrame:
+    every: str | None = None,
+) -> StreamingQuery:
     """Count each word of ``topic`` over ``width`` windows sliding by ``slide`` (event time).
 
-    Each batch's counts are stored as ``slide``-wide pane counts and the first ``preview``
-    window counts of the batch are shown; the result adds every pane into the
-    ``width / slide`` windows that cover it.  Counting panes once and spreading the counts
-    is cheaper than spreading every row into all of its windows before counting.
+    Each batch writes the window counts of its own rows to ``<out>/windows`` and shows the first
+    ``preview``; :func:`read_sliding_word_count` adds them up.  Rows are counted once for each
+    ``slide`` and those counts are spread over the ``width / slide`` windows that cover them, which
+    is cheaper than spreading every row.  With ``every`` the job runs until it is stopped.
     """
-    sink = BatchFolders(f"{out}/panes", lambda b: wd.pane_counts(_words(b, topic), "timestamp", slide))
-    sink.prepare(stream.sparkSession, PANE_SCHEMA)
-    spark = stream.sparkSession
+    def windows(batch: DataFrame) -> DataFrame:
+        return wd.windows_from_panes(wd.pane_counts(_words(batch, topic), "timestamp", slide), width, slide)
+
+    sink = BatchFolders(f"{out}/windows", windows)
+    sink.prepare(stream.sparkSession, WINDOW_SCHEMA)
 
     def write_and_show(batch: DataFrame, batch_id: int) -> None:
         sink(batch, batch_id)
         if preview:
-            panes = spark.read.parquet(f"{sink.path}/batch_id={batch_id}")
-            # Complete window counts of a few words only: the preview never expands the batch.
-            few = panes.select("word").limit(preview)
-            sample = wd.windows_from_panes(panes.join(few.distinct(), "word", "left_semi"), width, slide)
             print(f"batch {batch_id}: first {preview} window counts")
-            sample.show(preview, truncate=False)
+            batch.sparkSession.read.parquet(f"{sink.path}/batch_id={batch_id}").show(preview, truncate=False)
+
+    return start_stream(stream, checkpoint, foreach_batch=write_and_show, every=every)
 
-    run_available_now(stream, checkpoint, foreach_batch=write_and_show)
-    return wd.windows_from_panes(sink.read(spark), width, slide)
+
+def read_sliding_word_count(spark: SparkSession, out: str) -> DataFrame:
+    """The window counts so far: ``window_start, window_end, word, count``."""
+    counts = BatchFolders(f"{out}/windows", lambda b: b).read(spark)
+    return counts.groupBy("window_start", "window_end", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def sliding_word_count(stream: DataFrame, out: str, checkpoint: str, topic: str = "lines.raw", **settings) -> DataFrame:
+    """Run :func:`start_sliding_word_count` over what is there and return its window counts."""
+    start_sliding_word_count(stream, out, checkpoint, topic, **settings).awaitTermination()
+    return read_sliding_word_count(stream.sparkSession, out)
 
 
 def sliding_word_count_incremental(
@@ -86,7 +106,7 @@ def tumbling_word_count(
 ) -> DataFrame:
     """Word counts per consecutive ``width`` window of event time, kept as per-batch partials."""
     sink = BatchFolders(f"{out}/partials", lambda b: wd.tumbling_counts(_words(b, topic), "timestamp", width))
-    sink.prepare(stream.sparkSession, "window_start timestamp, window_end timestamp, word string, count bigint")
+    sink.prepare(stream.sparkSession, WINDOW_SCHEMA)
     run_available_now(stream, checkpoint, foreach_batch=sink)
     return sink.read(stream.sparkSession).groupBy("window_start", "window_end", "word").agg(
         F.sum("count").cast("bigint").alias("count")
@@ -107,8 +127,8 @@ def late_tolerant_word_count(
     The stream keeps ``slide``-wide pane counts in append mode: a pane is emitted once the
     watermark passes its end, and rows arriving for a closed pane are dropped.  State is a
     tenth of per-window state (each row sits in one pane, but in ``width / slide``
-    windows) and is evicted as the watermark moves.  A window is reported once all of its
-    panes are closed, i.e. when it ends at or before the newest closed pane.
+    windows) and is evicted as the watermark moves.  A window is reported once it ends at or
+    before the stream's watermark, which each run leaves in ``<out>/watermarks``.
     """
     words = wd.message_words(stream.where(F.col("topic") == topic), ["timestamp"]).withWatermark("timestamp", delay)
     panes = words.groupBy(F.window("timestamp", slide).alias("p"), "word").agg(F.count(F.lit(1)).alias("count"))
@@ -116,12 +136,14 @@ def late_tolerant_word_count(
     closed = panes.select(
         F.floor(F.unix_micros(F.col("p.start")) / F.lit(step_us)).cast("long").alias("pane"), "word", "count"
     )
-    run_available_now(closed, checkpoint, sink=f"{out}/panes")
+    query = run_available_now(closed, checkpoint, sink=f"{out}/panes")
     spark = stream.sparkSession
+    reached = [(p["eventTime"]["watermark"],) for p in query.recentProgress if "watermark" in p["eventTime"]]
+    marks = spark.createDataFrame(reached, "watermark string").select(F.to_timestamp("watermark").alias("watermark"))
+    marks.coalesce(1).write.mode("append").parquet(f"{out}/watermarks")
+    watermark = spark.read.parquet(f"{out}/watermarks").agg(F.max("watermark")).scalar()
     emitted = spark.read.schema(PANE_SCHEMA).parquet(f"{out}/panes")
-    horizon = emitted.agg(F.max("pane")).scalar()
-    windows = wd.windows_from_panes(emitted, width, slide)
-    return windows.where(F.unix_micros("window_end") <= (horizon + 1) * F.lit(step_us))
+    return wd.windows_from_panes(emitted, width, slide).where(F.col("window_end") <= watermark)
 
 
 def hot_keys_per_window(stream: DataFrame, out: str, checkpoint: str, width: str = "1 minute", k: int = 3) -> DataFrame:
@@ -262,3 +284,86 @@ def people_topic_name_stats(stream: DataFrame, out: str, checkpoint: str, topic:
     run_available_now(stream, checkpoint, foreach_batch=bind)
     totals = accepted.read(spark).groupBy("name").agg(F.sum("count").cast("bigint").alias("count"))
     return pp.name_stats_from_counts(totals)
+
+
+def start_page_view_load(
+    stream: DataFrame, sites: DataFrame, out: str, checkpoint: str, topic: str = "pv.csv", every: str | None = None
+) -> StreamingQuery:
+    """Load page-view messages into ``<out>/views`` and set those that don't parse aside in
+    ``<out>/rejected``.
+
+    A message holds ``site id,visitor id,url,epoch milliseconds``.  Each position of the log counts
+    once, also across restarts.  With ``every`` the job runs until it is stopped.
+    """
+    spark = stream.sparkSession
+    names = sites.select("site_id", F.col("name").alias("site_name"))
+    ledger = DeliveryLedger(f"{out}/ledger", MESSAGE_ID, "topic string, partition int, offset bigint")
+    views = BatchFolders(f"{out}/views", lambda b: b.where("url IS NOT NULL").drop("value").join(names, "site_id", "left"))
+    rejected = BatchFolders(f"{out}/rejected", lambda b: b.where("url IS NULL").select("partition", "offset", "value"))
+    ledger.prepare(spark)
+    views.prepare(
+        spark,
+        "site_id bigint, partition int, offset bigint, visitor_id string, url string, server_time timestamp, site_name string",
+    )
+    rejected.prepare(spark, "partition int, offset bigint, value binary")
+    fields = F.split(decode_utf8("value"), ",", -1)
+    valid = (F.size(fields) == 4) & F.get(fields, 0).rlike(r"\A[0-9]{1,18}\z") & F.get(fields, 3).rlike(r"\A[0-9]{1,13}\z")
+
+    def field(i: int) -> Column:
+        return F.when(valid, F.get(fields, i))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        picked = batch.where(F.col("topic") == topic).select(*MESSAGE_ID, "value", "timestamp")
+        new = ledger.first_deliveries(picked, batch_id, utc_date("timestamp"))
+        rows = new.select(
+            field(0).cast("long").alias("site_id"),
+            "partition",
+            "offset",
+            field(1).alias("visitor_id"),
+            field(2).alias("url"),
+            F.timestamp_millis(field(3).cast("long")).alias("server_time"),
+            "value",
+        )
+        MultiBatchFolders([views, rejected])(rows, batch_id)
+
+    return start_stream(stream, checkpoint, foreach_batch=load, every=every)
+
+
+def read_page_views(spark: SparkSession, out: str) -> DataFrame:
+    """The page views loaded so far."""
+    day = F.date_format(utc_date("server_time"), "yyyy-MM-dd").alias("dt")
+    views = BatchFolders(f"{out}/views", lambda b: b).read(spark)
+    return views.select("partition", "offset", "site_id", "site_name", "visitor_id", "url", "server_time", day)
+
+
+def start_cell_writes(
+    stream: DataFrame, out: str, checkpoint: str, family: str = "c1", every: str | None = None
+) -> StreamingQuery:
+    """Write each keyed message to the cell named by its key and topic, in ``<out>/cells``.
+
+    Every batch adds its newest message per cell; :func:`read_written_cells` picks the newest of
+    all.  So neither the order of arrival nor repeated deliveries matter, and a deletion (a NULL
+    value) is remembered against messages that come late.
+    """
+    newest = F.max_by(F.struct("value"), F.struct("timestamp", "partition", "offset"))
+
+    def cells(batch: DataFrame) -> DataFrame:
+        keyed = batch.where(F.octet_length("key") > 0)
+        places = F.max(F.struct("timestamp", "partition", "offset")).alias("written")
+        found = keyed.groupBy(F.col("key").alias("row_key"), F.col("topic").alias("qualifier")).agg(places, newest.alias("cell"))
+        return found.select("row_key", F.lit(family).alias("family"), "qualifier", "written", F.col("cell.value").alias("value"))
+
+    sink = BatchFolders(f"{out}/cells", cells)
+    written = "struct<timestamp:timestamp,partition:int,offset:bigint>"
+    sink.prepare(stream.sparkSession, f"row_key binary, family string, qualifier string, written {written}, value binary")
+    return start_stream(stream, checkpoint, foreach_batch=sink, every=every)
+
+
+def read_written_cells(spark: SparkSession, out: str) -> DataFrame:
+    """The cells as they are now: ``row_key, family, qualifier, version, value``."""
+    writes = BatchFolders(f"{out}/cells", lambda b: b).read(spark)
+    newest = F.max_by(F.struct("value"), "written").alias("cell")
+    cells = writes.groupBy("row_key", "family", "qualifier").agg(F.max("written.timestamp").alias("at"), newest)
+    version = F.floor(F.unix_micros("at") / 1000).cast("long").alias("version")
+    value = F.col("cell.value").alias("value")
+    return cells.where("cell.value IS NOT NULL").select("row_key", "family", "qualifier", version, value)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def run_available_now(
+def start_stream(
     stream: DataFrame,
     checkpoint: str,
     *,
@@ -20,9 +20,13 @@ def run_available_now(
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
-) -> None:
-    """Process everything the source holds now, then stop; a later call with the same
-    checkpoint continues where this one ended.  Raises when the query fails."""
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a streaming query; one with the same checkpoint continues where an earlier one ended.
+
+    With ``every``, such as ``2 seconds``, the query looks for new input at that interval until it
+    is stopped; without, it processes everything the source holds now and ends.
+    """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
@@ -34,8 +38,16 @@ def run_available_now(
             writer = writer.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    query = writer.trigger(availableNow=True).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
+def run_available_now(stream: DataFrame, checkpoint: str, **settings) -> StreamingQuery:
+    """Process everything the source holds now (see :func:`start_stream`), and return the query
+    when it has ended.  Raises when it fails."""
+    query = start_stream(stream, checkpoint, **settings)
     query.awaitTermination()
+    return query
 
 
 class BatchFolders:
@@ -122,17 +134,14 @@ class DeliveryLedger:
     ``(day, batch_id)``, to drop repeated deliveries across micro-batches without state.
 
     A repeated delivery is an identical row, so its first copy has the same UTC day and the
-    same offset.  Each batch reads the ledger only for its own days and, through a pushed-down
-    filter, only for the offset range it covers in each (topic, partition); ledger files are
-    written sorted by id, so Parquet statistics skip every other row group.  Within a batch,
+    same offset.  Each batch lists and reads the folders of its own days only and, through a
+    pushed-down filter, only the offsets it covers; ledger files are written sorted by id, so
+    Parquet statistics skip every other row group.  Within a batch,
     copies are dropped with a ``distinct`` (partial aggregation absorbs large groups of
     copies).  A replayed batch ignores and overwrites its own ``batch_id`` folders, so
     restarts are exactly-once.
     """
 
-    #: Above this many (topic, partition) ranges in one batch only the day filter is used.
-    MAX_RANGES = 1000
-
     def __init__(self, path: str, id_columns: list[str], id_schema: str):
         self.path = path.rstrip("/")
         self.ids = id_columns
@@ -143,19 +152,20 @@ class DeliveryLedger:
         empty.write.mode("append").partitionBy("day", "batch_id").parquet(self.path)
 
     def _seen(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> DataFrame | None:
-        days = [r.day for r in fresh.select("day").distinct().collect()]
+        ordered = self.ids[-1]
+        days = fresh.groupBy("day").agg(F.min(ordered).alias("lo"), F.max(ordered).alias("hi")).collect()
+        folders = ",".join("__HIVE_DEFAULT_PARTITION__" if r.day is None else str(r.day) for r in days)
         if not days:
             return None
-        where = F.col("day").isin(days) & (F.col("batch_id") != batch_id)
-        *groups, ordered = self.ids
-        ranges = fresh.groupBy(*groups).agg(F.min(ordered).alias("lo"), F.max(ordered).alias("hi")).collect()
-        if 0 < len(ranges) <= self.MAX_RANGES:
-            covered = [
-                reduce(lambda a, b: a & b, [F.col(g) == r[g] for g in groups], F.col(ordered).between(r["lo"], r["hi"]))
-                for r in ranges
-            ]
-            where = where & reduce(lambda a, b: a | b, covered)
-        return spark.read.schema(self.schema).parquet(self.path).where(where).select(*self.ids)
+        covered = F.col(ordered).between(min(r.lo for r in days), max(r.hi for r in days))
+        reader = spark.read.schema(self.schema).option("basePath", self.path)
+        try:
+            seen = reader.parquet(f"{self.path}/day={{{folders}}}")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # the first messages of these days
+                return None
+            raise
+        return seen.where(covered & (F.col("batch_id") != batch_id)).select(*self.ids)
 
     def first_deliveries(
         self,
