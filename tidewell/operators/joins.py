@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-#: Largest dimension table (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def join_dimension(
-    facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def join_dimension(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join a dimension table to a fact table.
 
-    The dimension is counted first and broadcast only when it holds at most ``max_rows``
-    rows, which avoids shuffling the fact side; a larger dimension takes a shuffle join.
+    Adaptive execution measures the dimension and broadcasts it only where it is small.
     """
-    side = F.broadcast(dim) if dim.count() <= max_rows else dim
-    return facts.join(side, on, how)
+    return facts.join(dim, on, how)

@@ -101,8 +101,8 @@ def value_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFra
     ``percentile_approx`` merges mergeable quantile summaries, so it aggregates partially in
     every task; rank error is at most ``n / accuracy``.
     """
-    sizes = dedup_messages(messages.select(*MESSAGE_ID, "value")).where(F.col("value").isNotNull())
-    q = F.percentile_approx(F.octet_length("value"), [0.5, 0.9, 0.99], accuracy)
+    sizes = dedup_messages(messages.select(*MESSAGE_ID, F.octet_length("value").alias("size"))).where("size IS NOT NULL")
+    q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return sizes.groupBy("topic").agg(q.alias("q")).select(
         "topic",
         F.col("q")[0].cast("int").alias("p50"),

@@ -55,7 +55,8 @@ FROM topic_messages WHERE value IS NOT NULL AND NOT utf8_valid(value)
 
 def message_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word of each lines-topic message, with its 0-based position."""
-    lines = msg.dedup_messages(_log(spark, folder).where(F.col("topic") == LINES_TOPIC))
+    lines = _log(spark, folder).where(F.col("topic") == LINES_TOPIC)
+    lines = msg.dedup_messages(lines.select("topic", "partition", "offset", "value"))
     return message_words(lines, ["topic", "partition", "offset"], with_pos=True).select(
         "topic", "partition", "offset", "pos", "word"
     )
