@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewell.functions.text import decode_utf8
 from tidewell.operators import cells as cl
 from tidewell.session import unique_name
-from tidewell.sources.catalog import ensure_table
+from tidewell.sources.catalog import ensure_table, save_table
 from tidewell.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -145,9 +145,13 @@ def _timed(label: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def cell_store_session(spark: SparkSession, folder: str) -> DataFrame:
-    """Ensure the cell table, get one row's c1:c11 and scan c1:c11 over a key range, timing both."""
-    name = unique_name("cell_store")
+def cell_store_session(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
+    """Ensure the cell table, get one row's c1:c11 and scan c1:c11 over a key range, timing both.
+
+    ``table_name`` names the table to keep between sessions: it is loaded from the export only
+    where it is missing.  Without a name the session loads a table of its own.
+    """
+    name = table_name or unique_name("cell_store")
     ensure_table(spark, name, cl.distinct_versions(_cells(spark, folder)), sort_by=["row_key"],
                  properties={"cell.families": SESSION_FAMILY})
     column = (F.col("family") == SESSION_FAMILY) & (F.col("qualifier") == SESSION_QUALIFIER)
@@ -199,3 +203,31 @@ WITH k AS (SELECT DISTINCT row_key FROM wide_cells),
      g AS (SELECT region::INT AS region, min(row_key) AS start_key, count(*)::BIGINT AS row_keys FROM r GROUP BY 1)
 SELECT region, start_key, lead(start_key) OVER (ORDER BY region) AS stop_key, row_keys FROM g
 """
+
+
+#: Cell columns that the relational table has, as family and qualifier.
+RELATIONAL_COLUMNS = {
+    "c11": ("c1", "c11"),
+    "c12": ("c1", "c12"),
+    "c13": ("c1", "c13"),
+    "status": ("c1", "status"),
+    "price": ("c1", "price"),
+    "note": ("c2", "note"),
+}
+
+
+def cell_relational_table(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
+    """The cell table as a catalog table for SQL: a row per row key, a column per mapped cell column."""
+    name = table_name or unique_name("cells_relational")
+    save_table(cl.relational(_cells(spark, folder), RELATIONAL_COLUMNS), name)
+    return spark.table(name)
+
+
+CELL_RELATIONAL_TABLE_SQL = """
+WITH newest AS (SELECT row_key, family || ':' || qualifier AS c, utf8_replace(arg_max(value, version)) AS v
+                FROM wide_cells GROUP BY row_key, family, qualifier)
+SELECT row_key, max(v) FILTER (WHERE c = 'c1:c11') AS c11, max(v) FILTER (WHERE c = 'c1:c12') AS c12,
+       max(v) FILTER (WHERE c = 'c1:c13') AS c13, max(v) FILTER (WHERE c = 'c1:status') AS status,
+       max(v) FILTER (WHERE c = 'c1:price') AS price, max(v) FILTER (WHERE c = 'c2:note') AS note
+FROM newest WHERE c IN ('c1:c11', 'c1:c12', 'c1:c13', 'c1:status', 'c1:price', 'c2:note') GROUP BY row_key
+"""

@@ -6,7 +6,7 @@ over columns that include ``view_id`` removes repeated loads (as a hash aggregat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec, functions as F
 
 from tidewell.functions.timeutil import utc_date
 from tidewell.operators.joins import join_dimension
@@ -96,8 +96,8 @@ def page_view_preview(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("page_views").limit(10)
 
 
-#: Inactivity gap that ends a visit.
-VISIT_GAP = "30 minutes"
+#: Seconds without a view that end a visit.
+VISIT_GAP = 30 * 60
 
 
 def site_daily_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,21 +106,29 @@ def site_daily_visits(spark: SparkSession, folder: str) -> DataFrame:
     A visit is a run of one visitor's views of one site with no gap of 30 minutes or more.
     Returns ``visits``, ``bounces`` (visits of a single view) and ``views`` per site and day.
 
-    Sessionising by (site, visitor) alone would sort a very active visitor's views in one
-    task.  Views are first cut into sessions inside (site, visitor, UTC day) blocks in
-    parallel; sessions are then stitched across block boundaries with a window over the much
-    smaller session table: a session continues the previous one when it starts before the
-    previous one's last view plus the gap.
+    Ordering by (site, visitor) alone would sort a very active visitor's views in one task.
+    Views are first cut into pieces of visits inside each (site, visitor, hour) in parallel; the
+    pieces, two an hour at most, are then joined by the same rule.
     """
     views = _views(spark, folder).select("view_id", "site_id", "visitor_id", "server_time").distinct()
     keys = ["site_id", "visitor_id"]
-    pieces = views.groupBy(*keys, utc_date("server_time").alias("_blk"), F.session_window("server_time", VISIT_GAP).alias("s")).agg(
-        F.count(F.lit(1)).alias("n")
-    ).select(*keys, F.col("s.start").alias("start"), F.col("s.end").alias("end"), "n")
+
+    def starts(time: str, last: str, window: WindowSpec) -> Column:
+        """1 where a view comes the whole gap or more after the last one."""
+        gap = F.unix_micros(time) - F.unix_micros(F.lag(last).over(window))
+        return F.when(gap < VISIT_GAP * 1_000_000, 0).otherwise(1)
+
+    def so_far(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, 0)
+
+    views = views.withColumn("hour", F.floor(F.unix_seconds("server_time") / 3600))
+    within = Window.partitionBy(*keys, "hour").orderBy("server_time", "view_id")
+    views = views.withColumn("first", starts("server_time", "server_time", within))
+    pieces = views.withColumn("piece", F.sum("first").over(so_far(within))).groupBy(*keys, "hour", "piece").agg(
+        F.min("server_time").alias("start"), F.max("server_time").alias("last"), F.count(F.lit(1)).alias("n")
+    )
     w = Window.partitionBy(*keys).orderBy("start")
-    previous_end = F.lag("end").over(w)
-    stitched = pieces.withColumn("_new", F.when(previous_end.isNull() | (F.col("start") >= previous_end), 1).otherwise(0))
-    stitched = stitched.withColumn("visit", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    stitched = pieces.withColumn("first", starts("start", "last", w)).withColumn("visit", F.sum("first").over(so_far(w)))
     visits = stitched.groupBy(*keys, "visit").agg(F.min("start").alias("start"), F.sum("n").alias("n"))
     return visits.groupBy("site_id", utc_date("start").alias("day")).agg(
         F.count(F.lit(1)).alias("visits"),
@@ -141,3 +149,52 @@ SELECT site_id, (start AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS vis
        count(*) FILTER (WHERE n = 1)::BIGINT AS bounces, sum(n)::BIGINT AS views
 FROM t GROUP BY 1, 2
 """
+
+
+def site_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visitors every two sites share, and their share of both audiences together.
+
+    Pairs are made per visitor and counted inside each task before they are shuffled, so a visitor
+    of many sites adds counts, not rows to one group.
+    """
+    seen = _views(spark, folder).where("site_id IS NOT NULL").select("site_id", "visitor_id").distinct()
+    sizes = seen.groupBy("site_id").agg(F.count(F.lit(1)).alias("visitors"))
+    a, b = seen.withColumnRenamed("site_id", "site_a"), seen.withColumnRenamed("site_id", "site_b")
+    pairs = a.join(b, "visitor_id").where("site_a < site_b").groupBy("site_a", "site_b").agg(F.count(F.lit(1)).alias("shared"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.toDF(f"site_{side}", f"visitors_{side}"), f"site_{side}")
+    together = F.col("visitors_a") + F.col("visitors_b") - F.col("shared")
+    return pairs.select(
+        "site_a", "site_b", "visitors_a", "visitors_b", "shared", (F.col("shared") / together).alias("similarity")
+    )
+
+
+SITE_AUDIENCE_OVERLAP_SQL = """
+WITH s AS (SELECT DISTINCT site_id, visitor_id FROM page_views WHERE site_id IS NOT NULL),
+     n AS (SELECT site_id, count(*)::BIGINT AS n FROM s GROUP BY 1),
+     p AS (SELECT a.site_id AS site_a, b.site_id AS site_b, count(*)::BIGINT AS shared
+           FROM s a JOIN s b ON a.visitor_id = b.visitor_id AND a.site_id < b.site_id GROUP BY 1, 2)
+SELECT site_a, site_b, x.n AS visitors_a, y.n AS visitors_b, shared, shared / (x.n + y.n - shared) AS similarity
+FROM p JOIN n x ON x.site_id = site_a JOIN n y ON y.site_id = site_b
+"""
+
+
+def visitor_return_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the visitors first seen at a site on a day, how many come back each number of days later."""
+    day = utc_date("server_time").alias("day")
+    days = _views(spark, folder).select("site_id", "visitor_id", day).distinct()
+    first = F.min("day").over(Window.partitionBy("site_id", "visitor_id")).alias("first_day")
+    later = days.select("site_id", first, "day").withColumn("days_after", F.datediff("day", "first_day"))
+    counts = later.groupBy("site_id", "first_day", "days_after").agg(F.count(F.lit(1)).alias("visitors"))
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("visitors"))).over(Window.partitionBy("site_id", "first_day"))
+    return counts.withColumn("cohort_size", cohort)
+
+
+VISITOR_RETURN_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT site_id, visitor_id, (server_time AT TIME ZONE 'UTC')::DATE AS day FROM page_views),
+     f AS (SELECT *, min(day) OVER (PARTITION BY site_id, visitor_id) AS first_day FROM d)
+SELECT x.site_id, x.first_day, (x.day - x.first_day)::INT AS days_after, count(*)::BIGINT AS visitors,
+       (SELECT count(DISTINCT visitor_id) FROM f WHERE f.site_id IS NOT DISTINCT FROM x.site_id
+                                                   AND f.first_day = x.first_day)::BIGINT AS cohort_size
+FROM f x GROUP BY 1, 2, 3
+"""
