@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +24,9 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def relative_path(file_uri: Column, root: str) -> Column:
-    """The part of a file URI after ``root`` (a folder path without scheme), as the file is named:
-    percent-encoding is undone, and a plus sign is one."""
-    marker = root.rstrip("/") + "/"
+    """The part of a file URI after the folder ``root``, as the file is named: percent-encoding is
+    undone, and a plus sign is one.  ``root`` may have a scheme and host."""
+    marker = re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
     name = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
     return F.substr(name, F.instr(name, marker) + len(marker))
 
