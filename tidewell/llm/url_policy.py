@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.components import connected_components
+from tidewell.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -51,12 +52,12 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The longest rule that fits each of ``urls(url)``: url, host, path, rule, verdict.
+    """``urls(url, ...)`` with the longest rule that fits each: host, path, rule and verdict are added.
 
     Hosts are matched by equality of their suffixes, one row for each level of the name; of two
     equally long rules an allow wins.
     """
-    parts = urls.select("url", host("url").alias("host"), path("url").alias("path"))
+    parts = urls.withColumns({"host": host("url"), "path": path("url")})
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = parts.select("host").distinct().select("host", F.explode(suffixes).alias("suffix"))
@@ -73,7 +74,7 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     by_host = hosts.join(own, "suffix").groupBy("host").agg(F.collect_list("fit").alias("fits"))
     fit = F.array_max(F.filter("fits", lambda rule: F.startswith("path", rule["start"])))
     judged = parts.join(by_host, "host", "left").withColumn("fit", fit)
-    return judged.select("url", "host", "path", "fit.rule", "fit.verdict")
+    return judged.select(*urls.columns, "host", "path", "fit.rule", "fit.verdict")
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
@@ -82,14 +83,16 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame
     ``links(a, b)`` say that two addresses lead to the same page.  An address that no rule fits
     is blocked if an alias is, and else allowed.  A NULL url has an empty host and path and is
     allowed.
+
+    Spellings of an address are one node of the graph, so only redirects and canonical links
+    between different addresses are edges.
     """
-    urls = urls.select("url").distinct()
-    known = urls.select("url").union(links.select("a")).union(links.select("b")).where("url is not null").distinct()
-    spelled = known.select(F.col("url").alias("a"), same_address("url").alias("b"))
-    groups = connected_components(links.select("a", "b").union(spelled))
-    blocked = apply_rules(groups.select(F.col("node").alias("url")), rules).where("verdict = 'block'")
-    blocked = groups.join(blocked.select(F.col("url").alias("node")), "node", "left_semi").select("component").distinct()
-    aliases = groups.join(blocked, "component", "left_semi").select(F.col("node").alias("url"), F.lit(True).alias("alias"))
-    judged = apply_rules(urls, rules).join(aliases, "url", "left")
-    own = F.coalesce("verdict", F.when(F.col("alias"), "block").otherwise("allow"))
-    return judged.select("url", "host", "path", "rule", own.alias("verdict"))
+    urls = urls.select("url", F.lit(True).alias("asked"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("url"), F.lit(False).alias("asked"))
+    known = urls.unionByName(ends).groupBy("url").agg(F.max("asked").alias("asked"))
+    judged = stored(apply_rules(known.withColumn("node", same_address("url")), rules), "judged-urls")
+    groups = connected_components(links.select(same_address("a").alias("a"), same_address("b").alias("b")))
+    judged = judged.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    blocked = judged.where("verdict = 'block'").select("group", F.lit("block").alias("by_alias")).distinct()
+    verdict = F.coalesce("verdict", "by_alias", F.lit("allow")).alias("verdict")
+    return judged.where("asked").join(blocked, "group", "left").select("url", "host", "path", "rule", verdict)
