@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewell.llm.tokens import encoder
 
 #: Text bytes packed together in one task.  A group wastes less than one sequence.
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 16_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
