@@ -136,6 +136,14 @@ def test_ledger_scans_only_what_is_new(spark):
     assert update(first + second, newer) == (6, [("assign", 14, 22)])
 
 
+def test_many_secrets_in_one_text(spark):
+    path, n = folder() + "/ledger", 20_000
+    text = "é token=abc123 " * n + "🙂secret: x"
+    secret_ledger.update_ledger(spark.createDataFrame([(text,)], "content string"), path)
+    found = secret_ledger.findings(spark.read.parquet(path)).orderBy("start").collect()
+    assert [(r.kind, r.start, r.end) for r in found] == [("assign", 15 * i + 2, 15 * i + 14) for i in range(n)]
+
+
 @pytest.mark.parametrize("fit", ["norm", "dot"])
 def test_sequences_hold_every_limit(fit):
     rng = np.random.default_rng(1)

@@ -53,19 +53,20 @@ def blob_id(content: str) -> Column:
     return F.sha2(F.coalesce(content, F.lit("")), 256)
 
 
-def _scan(rule: Rule) -> Column:
-    """A rule's matches in ``content``: the text between matches gives their places."""
-    matches = F.regexp_extract_all("content", F.lit(rule.pattern), F.lit(0))
-    between = F.transform(F.split("content", rule.pattern, -1), F.char_length)
-    spans = F.transform(
+def _spans(rule: Rule, matches: str) -> Column:
+    """Places of a rule's ``matches`` in ``content``, from the lengths of the text between them.
+    Only contents with a match are cut."""
+    between = F.when(F.size(matches) > 0, F.transform(F.split("content", rule.pattern, -1), F.char_length))
+    spans = F.zip_with(
         matches,
-        lambda match, i: F.struct(
-            F.get(between, i).alias("gap"),
+        F.coalesce(between, F.array().cast("array<int>")),
+        lambda match, gap: F.struct(
+            gap.alias("gap"),
             F.char_length(match).alias("length"),
             (F.char_length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least).alias("kept"),
         ),
     )
-    return F.struct(F.lit(rule.key).alias("rule"), spans.alias("spans"))
+    return F.filter(spans, lambda span: span["length"].isNotNull())  # but for what follows the last match
 
 
 def update_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> None:
@@ -83,7 +84,16 @@ def update_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULE
     keys = F.array(*(F.lit(rule.key) for rule in rules))
     blobs = blobs.withColumn("done", F.coalesce("done", F.array().cast("array<string>")))
     blobs = blobs.where(F.size(F.array_except(keys, "done")) > 0)
-    scans = F.array(*(F.when(~F.array_contains("done", rule.key), _scan(rule)) for rule in rules))
+    new = {f"matches_{i}": (rule, ~F.array_contains("done", rule.key)) for i, rule in enumerate(rules)}
+    blobs = blobs.withColumns(
+        {m: F.when(due, F.regexp_extract_all("content", F.lit(rule.pattern), F.lit(0))) for m, (rule, due) in new.items()}
+    )
+    scans = F.array(
+        *(
+            F.when(F.col(m).isNotNull(), F.struct(F.lit(rule.key).alias("rule"), _spans(rule, m).alias("spans")))
+            for m, (rule, _) in new.items()
+        )
+    )
     blobs.select("blob", F.filter(scans, F.isnotnull).alias("scans")).write.mode("append").parquet(path)
 
 
