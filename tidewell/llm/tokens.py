@@ -53,6 +53,7 @@ class TextEncoder(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.typecode = "H" if self.dtype.itemsize == 2 else "I"
         byte_of = _byte_letters()
+        self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
         #: Stands for the end of a word in the ranks; no plain word holds this character.
         self.end = "\0" if "a</w>" in vocabulary else ""
         ranks = {}
@@ -60,29 +61,39 @@ class TextEncoder(dict):
             stem = token.removesuffix("</w>") if self.end else token
             if all(letter in byte_of for letter in stem):
                 ranks[bytes(map(byte_of.get, stem)) + b"\0" * (stem != token)] = rank
-        merges = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+                self.edge[rank] = stem != token if self.end else stem[0] == "Ġ"  # stands for a space
+        words = r"[^\x00]*\x00" if self.end else " ?[^ ]+"
+        merges = tiktoken.Encoding("words", pat_str=words, mergeable_ranks=ranks, special_tokens={})
         self.merged = merges.encode_ordinary
-        self.marks = functools.lru_cache(10_000)(lambda marks: self.merged(marks + self.end))
+        self.marks = functools.lru_cache(10_000)(lambda marks: array(self.typecode, self.merged(marks + self.end)).tobytes())
 
     def whole(self, text: str) -> bytes:
         """Ids by the tokenizer itself."""
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array(self.typecode, ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        """Ids of a word after one space or, where it starts with white space, as it is."""
-        letters = word.rstrip(_MARKS)
-        if _LATIN_1.fullmatch(letters):
-            ids = self.merged(letters.lower() + self.end if self.end else " " + letters)
-            if len(letters) < len(word):
-                ids = ids + self.marks(word[len(letters) :])
-            found = array(self.typecode, ids).tobytes()
-        else:
-            found = self.whole(word if word[:1].isspace() else " " + word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found
-        return found
+    def learn(self, words: set[str]) -> None:
+        """Add the ids of words after one space or, where they start with white space, as they are."""
+        plain, stems = [], []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            if _LATIN_1.fullmatch(letters):
+                plain.append(word)
+                stems.append(letters)
+            else:
+                self[word] = self.whole(word if word[:1].isspace() else " " + word)
+        if not plain:
+            return
+        # All at once; each word's tokens end (or start) with one that has the mark (or the space).
+        text = "\0".join(stems).lower() + "\0" if self.end else " " + " ".join(stems)
+        ids = np.array(self.merged(text), self.dtype)
+        edges = np.flatnonzero(self.edge[ids])
+        ends = edges + 1 if self.end else np.append(edges[1:], len(ids))
+        data, start = ids.tobytes(), 0
+        for word, letters, end in zip(plain, stems, (ends * ids.itemsize).tolist(), strict=True):
+            found = data[start:end]
+            self[word] = found + self.marks(word[len(letters) :]) if len(letters) < len(word) else found
+            start = end
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, little-endian, ``dtype`` wide; none for NULL."""
@@ -95,7 +106,13 @@ class TextEncoder(dict):
             rest = [word[1:] if word[0] == " " and not word[1:2].isspace() else word for word in rest]
         else:
             first, *rest = text.replace("\n", " \n").split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = list(map(self.get, rest))
+        if None in found:
+            self.learn({word for word, ids in zip(rest, found, strict=True) if ids is None})
+            found = map(self.__getitem__, rest)
+        return self.whole(first) + b"".join(found)
 
 
 @functools.lru_cache(maxsize=1)

@@ -29,22 +29,27 @@ HEADER = struct.Struct("<6sQQQQQ")
 #: Bits of a plane that are compressed together.
 BLOCK = 1 << 16
 #: Tokens after which a shard is closed (a document is never divided).
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
+
+
+def _narrow(size: int) -> str:
+    """The smallest type for numbers below ``size``: half the bytes are moved twice as fast."""
+    return "<u2" if size <= 1 << 16 else "<u4"
 
 
 def build_shard(order: int, doc_ids: list[int | None], texts: list[np.ndarray]) -> bytes:
     """The file of one shard, from its documents' ids and tokens."""
     tokens = np.concatenate(texts).astype("<u4")
-    found, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    by_count = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(found), "<u4")
-    rank[by_count] = np.arange(len(found))
-    codes = rank[codes.reshape(-1)]
-    planes = max(len(found) - 1, 0).bit_length()
+    counts = np.bincount(tokens)
+    alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.empty(len(counts), _narrow(len(alphabet)))
+    rank[alphabet] = np.arange(len(alphabet))
+    codes = rank[tokens]
+    planes = (len(alphabet) - 1).bit_length()
     zeros, ones_before, ends, blocks, end = [], [], [], [], 0
     pack = zstandard.ZstdCompressor(level=1)
     for level in reversed(range(planes)):
-        bits = (codes >> level & 1).astype(bool)
+        bits = codes & codes.dtype.type(1 << level) != 0
         packed = np.packbits(bits, bitorder="little")
         before = 0
         for start in range(0, len(packed), BLOCK // 8):
@@ -54,9 +59,9 @@ def build_shard(order: int, doc_ids: list[int | None], texts: list[np.ndarray])
             ones_before.append(before)
             before += int(np.count_nonzero(bits[start * 8 : start * 8 + BLOCK]))
         zeros.append(len(codes) - before)
-        codes = np.concatenate([codes[~bits], codes[bits]])
+        codes = np.concatenate([np.compress(~bits, codes), np.compress(bits, codes)])
     sections = [
-        found[by_count].astype("<u4"),
+        alphabet.astype("<u4"),
         np.array([i is not None for i in doc_ids], "u1"),
         np.array([i or 0 for i in doc_ids], "<i8"),
         np.array([len(t) for t in texts], "<i8"),
@@ -64,7 +69,7 @@ def build_shard(order: int, doc_ids: list[int | None], texts: list[np.ndarray])
         np.array(ones_before, "<i8"),
         np.array(ends, "<i8"),
     ]
-    header = HEADER.pack(MAGIC, len(tokens), len(texts), len(found), planes, order)
+    header = HEADER.pack(MAGIC, len(tokens), len(texts), len(alphabet), planes, order)
     return b"".join([header, *(s.tobytes() for s in sections), *blocks, b"\n"])
 
 
@@ -76,7 +81,7 @@ class Shard:
         if magic != MAGIC:
             raise ValueError("not a token shard")
         self.data, at = data, HEADER.size
-        blocks = self.planes * -(-self.size // BLOCK)
+        blocks = -(-self.size // BLOCK)
 
         def section(dtype: str, n: int) -> np.ndarray:
             nonlocal at
@@ -89,8 +94,8 @@ class Shard:
         self.doc_ids = [int(i) if known else None for i, known in zip(ids, has_id, strict=True)]
         self.doc_ends = np.cumsum(section("<i8", docs))
         self.zeros = section("<i8", self.planes)
-        self.ones_before = section("<i8", blocks).reshape(self.planes, -1)
-        self.ends = section("<i8", blocks)
+        self.ones_before = section("<i8", self.planes * blocks).reshape(self.planes, blocks)
+        self.ends = section("<i8", self.planes * blocks)
         self.blocks_at = at
         self.unpacked: dict[int, np.ndarray] = {}
 
@@ -163,13 +168,13 @@ class Shard:
 
     def tokens(self) -> np.ndarray:
         """All tokens, by undoing the sort of each plane from the last one up."""
-        codes = np.zeros(self.size, "<u4")
+        codes = np.zeros(self.size, _narrow(len(self.alphabet)))
         for plane in reversed(range(self.planes)):
             blocks = [self._block(plane, block) for block in range(self.ones_before.shape[1])]
             bits, zeros = np.concatenate(blocks), int(self.zeros[plane])
             above = np.empty_like(codes)
-            above[~bits] = codes[:zeros]
-            above[bits] = codes[zeros:] | np.uint32(1 << (self.planes - 1 - plane))
+            above[np.flatnonzero(~bits)] = codes[:zeros]  # several times faster than by the mask itself
+            above[np.flatnonzero(bits)] = codes[zeros:] | codes.dtype.type(1 << (self.planes - 1 - plane))
             codes = above
             self.unpacked.clear()
         return self.alphabet[codes]
@@ -190,9 +195,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int)
             return pa.RecordBatch.from_pydict({"blob": pa.array([build_shard(order, ids, texts)], pa.binary())})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                tokens = np.frombuffer(encode.encode(text), encode.dtype)
-                ids.append(doc_id)
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                tokens = np.frombuffer(encode.encode(text.as_py()), encode.dtype)
+                ids.append(doc_id.as_py())
                 texts.append(np.append(tokens, encode.dtype.type(end_id)))
                 size += len(texts[-1])
                 if size >= SHARD_TOKENS:
