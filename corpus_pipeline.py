@@ -20,8 +20,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that many sites share."""
-    cleaned = boilerplate.remove_shared_lines(docs, queries.MIN_SITES)
+    """All documents, without the lines, however short, that many sites share."""
+    cleaned = boilerplate.remove_shared_lines(docs, queries.MIN_SITES, min_words=1)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -69,6 +69,20 @@ def test_packed_sequences(spark, folder):
     assert len(ends) <= 1.01 * total / size + 1
 
 
+def test_short_lines_of_many_sites_go(spark, tmp_path):
+    import corpus_pipeline
+
+    menu = "Log in\nHome\n\n版权所有，未经许可不得转载。"
+    rows = [(i, f"s{i}", f"{menu}\nown{i}", 0) for i in range(queries.MIN_SITES)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {i: f"\nown{i}" if i else f"{menu}\nown0" for i in range(queries.MIN_SITES)}
+    found = queries.shared_line_removal(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+    assert {r.doc_id: r.removed_lines for r in found} == {i: 3 if i else 0 for i in expected}
+    assert {r.doc_id: r.text for r in corpus_pipeline.remove_boilerplate(spark, docs, "").collect()} == expected
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_page_verdicts(spark, folder):
     found = queries.page_verdicts(spark, data_dir(folder)).collect()

@@ -93,9 +93,9 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that ten sites or more share."""
+    """All documents without the lines, however short, that ten sites or more share."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return boilerplate.remove_shared_lines(docs, MIN_SITES, count="removed_lines").drop("source")
+    return boilerplate.remove_shared_lines(docs, MIN_SITES, min_words=1, count="removed_lines").drop("source")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
