@@ -223,6 +223,27 @@ def test_notices():
     assert found("version 2 0 license apache the under licensed") == []
 
 
+@pytest.mark.parametrize(
+    "text,names",
+    [
+        ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+        ("Licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Licensed under CC BY-NC-SA 2.5", ["CC-BY-NC-SA-2.5"]),
+        ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License (GPL), version 3", ["GPL-3.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ["CC-BY-SA-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License", ["CC-BY-SA-3.0"]),
+        ("Licensed under the Apache License, Version 1.1. See part 2.0", ["Apache-1.1"]),
+        ("Released under the XYZ License", []),
+        ("Released under the MIT License or the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+    ],
+)
+def test_notices_of_similar_licences(text, names):
+    found = license_scan.Wordings(license_scan.WORDINGS).find(text, 0.8)
+    assert sorted(name for name, *_ in found) == names
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 9), max_size=30), st.lists(st.integers(0, 9), max_size=30))
 def test_alignment_keeps_the_order(a, b):

@@ -3,12 +3,14 @@
 Words that occur once in both the passage and the wording are anchors.  The longest run of anchors
 that keeps its order in both is taken, and the gaps between them are aligned in the same way.  The
 share of the wording's words that find a partner tells how much of it is there, whatever was
-inserted, left out or changed.
+inserted, left out or changed.  The words that tell licences apart must all be there, and of the
+wordings that fit a passage the best aligned one is reported.
 """
 
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,13 +21,50 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.words import Vocabulary
 
+#: The parts of Creative Commons licences, as they are written out.
+_PARTS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"],
+}
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    found = {}
+    for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        titles = ["-".join(parts) for parts in itertools.product(*(_PARTS[part] for part in code.split("-")))]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            full = [f"This work is licensed under a Creative Commons {title} {version} International License" for title in titles]
+            found[f"CC-{code}-{version}"] = [f"Licensed under CC {code} {version}", *full]
+    return found
+
+
+def _gnu() -> dict[str, list[str]]:
+    found = {}
+    for short, title, version in (
+        ("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
+        ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"),
+    ):
+        found[f"{short}-{version}" if "." in version else f"{short}-{version}.0"] = [
+            f"This work is licensed under the GNU {title} Public License, version {version}",
+            f"This work is licensed under the GNU {title} Public License v{version}",
+            f"Licensed under the {short} version {version}",
+            f"Licensed under the {short} v{version}",
+            f"Licensed under the {short}v{version}",
+        ]
+    return found
+
+
 #: Common wordings of licence notices, by SPDX identifier.
 WORDINGS = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    **{
+        f"Apache-{version}": [f"Licensed under the Apache License, {v}{version}" for v in ("Version ", "v")]
+        for version in ("1.0", "1.1", "2.0")
+    },
     "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    **_gnu(),
+    **_creative_commons(),
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -33,6 +72,15 @@ WORDINGS = {
     "Proprietary": "All rights reserved",
 }
 
+#: Names of licences.  Those in a wording must be in the passage.
+NAMES = "apache mit gnu gpl lgpl agpl gplv1 gplv2 gplv3 lgplv2 lgplv3 agplv3 cc creative"
+#: Words that tell the variants of a licence apart.  Those in a wording must be in the passage, and
+#: no others among them.
+VARIANTS = (
+    "1 2 3 4 5 v1 v2 v3 v4 v5 lesser affero nc sa nd noncommercial non sharealike alike "
+    "noderivatives noderivs derivative derivatives"
+)
+
 FOUND = "doc_id long, license string, coverage double, first_word int, last_word int"
 
 
@@ -77,36 +125,72 @@ def _ascending(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class Wordings:
     """The wordings as numbers, with how often each word occurs in each."""
 
-    def __init__(self, wordings: dict[str, str]):
-        self.names = list(wordings)
-        self.vocabulary = Vocabulary(list(wordings.values()))
-        self.words = [self.vocabulary.read(text) for text in wordings.values()]
-        size = len(self.vocabulary.numbers)
+    def __init__(self, wordings: dict[str, str | list[str]]):
+        every = [(name, text) for name, texts in wordings.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        self.names = [name for name, _ in every]
+        self.vocabulary = Vocabulary([*(text for _, text in every), NAMES, VARIANTS])
+        self.words = [self.vocabulary.read(text) for _, text in every]
+        size, self.zero = len(self.vocabulary.numbers), self.vocabulary.numbers.get(b"0")
         self.counts = np.array([np.bincount(w, minlength=size) for w in self.words])
         self.sizes = np.array([len(w) for w in self.words])
+        self.variants = np.zeros(size + 1, bool)  # the last stands for all unknown words
+        self.variants[self.vocabulary.read(VARIANTS)] = True
+        telling = self.variants.copy()
+        telling[self.vocabulary.read(NAMES)] = True
+        self.telling = [np.flatnonzero(telling[w]).tolist() for w in self.words]
 
     def find(self, text: str | None, share: float) -> Iterator[tuple[str, float, int, int]]:
-        """Passages that hold ``share`` of a wording: name, coverage, first and last word."""
+        """Passages that hold ``share`` of a wording: name, coverage, first and last word.
+
+        Of wordings that claim the same words, the one with the most words there and the fewest
+        missing is reported.
+        """
         words = self.vocabulary.read(text)
         there = np.bincount(words[words >= 0], minlength=self.counts.shape[1])
         most = np.minimum(self.counts, there).sum(axis=1)
-        for k in np.flatnonzero(most >= share * self.sizes):
-            wording, need = self.words[k], share * self.sizes[k]
-            own = np.append(self.counts[k] > 0, False)[words]
-            sums, width, at = np.concatenate([[0], np.cumsum(own)]), 2 * len(wording), 0
-            ends = np.minimum(np.arange(len(words)) + width, len(words))
-            starts = np.flatnonzero(own & (sums[ends] - sums[:-1] >= need))
-            while (i := np.searchsorted(starts, at)) < len(starts):
-                start = int(starts[i])
-                pairs = align(words[start : start + width], wording)
-                if len(pairs) >= need:
-                    yield self.names[k], len(pairs) / len(wording), start + pairs[0][0], start + pairs[-1][0]
-                    at = start + pairs[-1][0] + 1
-                else:
-                    at = start + 1
-
-
-def license_notices(docs: DataFrame, wordings: dict[str, str] = WORDINGS, share: float = 0.8) -> DataFrame:
+        fits = [(k, pairs) for k in np.flatnonzero(most >= share * self.sizes) for pairs in self._passages(words, k, share)]
+        fits.sort(key=lambda fit: len(self.words[fit[0]]) - 2 * len(fit[1]))
+        taken = set()
+        for k, pairs in fits:
+            places = {j: i for i, j in pairs}
+            if taken.isdisjoint([places[j] for j in self.telling[k]] or places.values()):
+                taken.update(places.values())
+                yield self.names[k], len(pairs) / len(self.words[k]), pairs[0][0], pairs[-1][0]
+
+    def _passages(self, words: np.ndarray, k: int, share: float) -> Iterator[list[tuple[int, int]]]:
+        """Alignments of wording ``k`` with one passage after the other."""
+        wording, need = self.words[k], share * self.sizes[k]
+        own = np.append(self.counts[k] > 0, False)[words]
+        sums, width, at = np.concatenate([[0], np.cumsum(own)]), 2 * len(wording), 0
+        ends = np.minimum(np.arange(len(words)) + width, len(words))
+        starts = np.flatnonzero(own & (sums[ends] - sums[:-1] >= need))
+        while (i := np.searchsorted(starts, at)) < len(starts):
+            start = int(starts[i])
+            pairs = self._whole_numbers(k, [(start + i, j) for i, j in align(words[start : start + width], wording)])
+            if len(pairs) >= need and self._same_licence(words, k, pairs):
+                yield pairs
+                at = pairs[-1][0] + 1
+            else:
+                at = start + 1
+
+    def _whole_numbers(self, k: int, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """``pairs`` without zeros that are not the end of the version before them."""
+        own = set(pairs)
+        return [(i, j) for i, j in pairs if self.words[k][j] != self.zero or (i - 1, j - 1) in own]
+
+    def _same_licence(self, words: np.ndarray, k: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the words that tell licences apart are all there, without others among them."""
+        places, telling = {j: i for i, j in pairs}, self.telling[k]
+        if not telling:
+            return True
+        if not all(j in places for j in telling):
+            return False
+        passage = words[places[telling[0]] : places[telling[-1]] + 1]
+        wording = self.words[k]
+        return np.array_equal(passage[self.variants[passage]], wording[self.variants[wording]])
+
+
+def license_notices(docs: DataFrame, wordings: dict[str, str | list[str]] = WORDINGS, share: float = 0.8) -> DataFrame:
     """Every notice in ``docs(doc_id, text)`` that holds ``share`` of a wording: :data:`FOUND`.
 
     Words are counted from 0, without regard to case and punctuation.  A text may hold several
