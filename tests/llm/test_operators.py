@@ -244,6 +244,35 @@ def test_notices_of_similar_licences(text, names):
     assert sorted(name for name, *_ in found) == names
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+@pytest.mark.parametrize(
+    "text,name",
+    [
+        (GNU_HEADER, "GPL-3.0"),
+        (GNU_HEADER.replace("General", "Lesser General"), "LGPL-3.0"),
+        (GNU_HEADER.replace("General", "Affero General"), "AGPL-3.0"),
+        (GNU_HEADER.replace("and/or", " ".join(WORDS) + " and/or"), "GPL-3.0"),
+        (MOZILLA_HEADER, "MPL-2.0"),
+        (license_scan.WORDINGS["ISC"][1], "ISC"),
+        (license_scan.WORDINGS["BSD-3-Clause"][1], "BSD-3-Clause"),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, "
+         "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+         "purpose, commercial or non-commercial, and by any means.", "Unlicense"),
+        ("To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to this "
+         "work.", "CC0-1.0"),
+    ],
+)
+def test_standard_headers(text, name):
+    found = list(license_scan.Wordings(license_scan.WORDINGS).find(f"x {text} y", 0.8))
+    assert [name for name, *_ in found] == [name]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 9), max_size=30), st.lists(st.integers(0, 9), max_size=30))
 def test_alignment_keeps_the_order(a, b):

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm.tiling import rolling_hashes
 from tidewell.llm.words import Vocabulary
 
 #: The parts of Creative Commons licences, as they are written out.
@@ -36,7 +37,11 @@ def _creative_commons() -> dict[str, list[str]]:
         titles = ["-".join(parts) for parts in itertools.product(*(_PARTS[part] for part in code.split("-")))]
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             full = [f"This work is licensed under a Creative Commons {title} {version} International License" for title in titles]
-            found[f"CC-{code}-{version}"] = [f"Licensed under CC {code} {version}", *full]
+            terms = (
+                "By exercising the Licensed Rights, You accept and agree to be bound by the terms and conditions of this "
+                f"Creative Commons {titles[0]} {version} International Public License"
+            )
+            found[f"CC-{code}-{version}"] = [f"Licensed under CC {code} {version}", *full, terms]
     return found
 
 
@@ -52,35 +57,120 @@ def _gnu() -> dict[str, list[str]]:
             f"Licensed under the {short} version {version}",
             f"Licensed under the {short} v{version}",
             f"Licensed under the {short}v{version}",
+            "This program is free software; you can redistribute it and/or modify it under the terms of the "
+            f"GNU {title} Public License as published by the Free Software Foundation; either version {version} "
+            "of the License, or (at your option) any later version",
+            f"GNU {title} Public License Version {version}, Copyright (C) Free Software Foundation, Inc. Everyone is "
+            "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed",
         ]
     return found
 
 
-#: Common wordings of licence notices, by SPDX identifier.
+def _mozilla(version: str) -> list[str]:
+    return [
+        f"Licensed under the Mozilla Public License, version {version}",
+        f"Licensed under the MPL {version}",
+        f"The contents of this file are subject to the Mozilla Public License Version {version} (the License); you may "
+        "not use this file except in compliance with the License",
+    ]
+
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met"
+)
+_BSD_2 = (
+    f"{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+)
+
+#: Common wordings of licence notices, by SPDX identifier: short notices, the headers of source
+#: files, and short licences or the opening of long ones.
 WORDINGS = {
     **{
         f"Apache-{version}": [f"Licensed under the Apache License, {v}{version}" for v in ("Version ", "v")]
-        for version in ("1.0", "1.1", "2.0")
+        for version in ("1.0", "1.1")
     },
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, v2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004 Terms and conditions for use, reproduction, and distribution",
+    ],
+    "MPL-1.0": _mozilla("1.0"),
+    "MPL-1.1": _mozilla("1.1"),
+    "MPL-2.0": [
+        *_mozilla("2.0"),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at",
+        "Mozilla Public License Version 2.0 Definitions Contributor means each individual or legal entity that creates, "
+        "contributes to the creation of, or owns Covered Software",
+    ],
+    "EPL-1.0": "Made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0": [f"Made available under the terms of the Eclipse Public License {v}2.0" for v in ("v", "v. ")],
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "ISC": ["Released under the ISC License", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies"],
+    "0BSD": _ISC,
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+    "and to alter it and redistribute it freely, subject to the following restrictions",
+    "Unlicense": [
+        "Released under the Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "Creative Commons Legal Code CC0 1.0 Universal Creative Commons Corporation is not a law firm and does not provide "
+        "legal services",
+    ],
     "MIT": "Released under the MIT License",
     **_gnu(),
+    **{
+        f"GFDL-{version}": "Permission is granted to copy, distribute and/or modify this document under the terms of the "
+        f"GNU Free Documentation License, Version {version} or any later version published by the Free Software Foundation"
+        for version in ("1.1", "1.2", "1.3")
+    },
     **_creative_commons(),
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met",
+    "BSD": ["Released under the BSD License", _BSD],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License", _BSD_2],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License", f"{_BSD_2} {_BSD_NAMES}"],
+    "BSD-4-Clause": f"{_BSD_2} {_BSD_ADVERTISING} {_BSD_NAMES}",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     "software and associated documentation files, to deal in the Software without restriction",
     "Proprietary": "All rights reserved",
 }
 
 #: Names of licences.  Those in a wording must be in the passage.
-NAMES = "apache mit gnu gpl lgpl agpl gplv1 gplv2 gplv3 lgplv2 lgplv3 agplv3 cc creative"
+NAMES = (
+    "apache mit gnu gpl lgpl agpl gplv1 gplv2 gplv3 lgplv2 lgplv3 agplv3 cc cc0 creative mozilla mpl bsd isc "
+    "unlicense eclipse boost library"
+)
 #: Words that tell the variants of a licence apart.  Those in a wording must be in the passage, and
 #: no others among them.
 VARIANTS = (
     "1 2 3 4 5 v1 v2 v3 v4 v5 lesser affero nc sa nd noncommercial non sharealike alike "
-    "noderivatives noderivs derivative derivatives"
+    "noderivatives noderivs derivative derivatives documentation"
 )
 
+#: So many words in a row are known as part of a wording however far the rest of it is.  Fewer, such
+#: as "this work is licensed under the", open many notices.
+RUN_WORDS = 7
+
 FOUND = "doc_id long, license string, coverage double, first_word int, last_word int"
 
 
@@ -158,18 +248,47 @@ class Wordings:
                 yield self.names[k], len(pairs) / len(self.words[k]), pairs[0][0], pairs[-1][0]
 
     def _passages(self, words: np.ndarray, k: int, share: float) -> Iterator[list[tuple[int, int]]]:
-        """Alignments of wording ``k`` with one passage after the other."""
-        wording, need = self.words[k], share * self.sizes[k]
-        own = np.append(self.counts[k] > 0, False)[words]
-        sums, width, at = np.concatenate([[0], np.cumsum(own)]), 2 * len(wording), 0
-        ends = np.minimum(np.arange(len(words)) + width, len(words))
+        """Alignments of wording ``k`` with one passage after the other.
+
+        Single words count where no more is inserted than the wording is long.  Longer insertions
+        are skipped: what is left are the runs of words that the text shares with the wording.
+        """
+        width, need = 2 * len(self.words[k]), share * self.sizes[k]
+        found = list(self._search(words, np.arange(len(words)), k, need, width))
+        yield from found
+        if width < 4 * RUN_WORDS:
+            return
+        shared = np.isin(rolling_hashes(words, RUN_WORDS), rolling_hashes(self.words[k], RUN_WORDS))
+        left = np.convolve(shared, np.ones(RUN_WORDS, int)) > 0 if shared.any() else np.zeros(len(words), bool)
+        while True:
+            for pairs in found:
+                left[pairs[0][0] : pairs[-1][0] + 1] = False
+            spots = np.flatnonzero(left)
+            there = np.bincount(words[spots], minlength=self.counts.shape[1])
+            if np.minimum(self.counts[k], there).sum() < need:
+                return
+            found = list(self._search(words, spots, k, need, width))
+            yield from found
+            if width >= len(spots):
+                return
+            width *= 2
+
+    def _search(
+        self, words: np.ndarray, spots: np.ndarray, k: int, need: float, width: int
+    ) -> Iterator[list[tuple[int, int]]]:
+        """Passages of at most ``width`` of the words at ``spots``."""
+        wording, text, at = self.words[k], words[spots], 0
+        own = np.append(self.counts[k] > 0, False)[text]
+        sums = np.concatenate([[0], np.cumsum(own)])
+        ends = np.minimum(np.arange(len(text)) + width, len(text))
         starts = np.flatnonzero(own & (sums[ends] - sums[:-1] >= need))
         while (i := np.searchsorted(starts, at)) < len(starts):
             start = int(starts[i])
-            pairs = self._whole_numbers(k, [(start + i, j) for i, j in align(words[start : start + width], wording)])
+            aligned = align(text[start : start + width], wording)
+            pairs = self._whole_numbers(k, [(int(spots[start + i]), j) for i, j in aligned])
             if len(pairs) >= need and self._same_licence(words, k, pairs):
                 yield pairs
-                at = pairs[-1][0] + 1
+                at = int(np.searchsorted(spots, pairs[-1][0])) + 1
             else:
                 at = start + 1
 
