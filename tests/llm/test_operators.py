@@ -209,6 +209,27 @@ def test_address_groups(spark):
     assert len(found) == 9
 
 
+def test_relative_targets(spark):
+    def canonical(target):
+        return f"<link rel='canonical' href='{target}'>"
+
+    page = "http://a.net/en/x?id=1"
+    targets = {
+        "/es/x": "http://a.net/es/x", "y": "http://a.net/en/y", "../es/./x": "http://a.net/es/x", "../../..": "http://a.net/",
+        "//b.net/x": "http://b.net/x", "?id=2": "http://a.net/en/x?id=2", "#top": page, "/go?to=http://c.net/": "http://a.net/go?to=http://c.net/",
+        "HTTPS://b.net": "HTTPS://b.net",
+    }
+    pages = [(page, canonical(target)) for target in targets]
+    pages += [(page, "<base href='/fr/'>" + canonical("z")), ("http://d.net", '<meta http-equiv="refresh" content="0; url=z">')]
+    pages += [(page, canonical("mailto:x")), ("no address", canonical("/z")), (page, None)]
+    links = url_policy.page_links(spark.createDataFrame(pages, "url string, html string"))
+    expected = [*((page, b) for b in targets.values()), (page, "http://a.net/fr/z"), ("http://d.net", "http://d.net/z")]
+    assert sorted(map(tuple, links.collect())) == sorted(expected)
+    rules = spark.createDataFrame([("net", "/es/", "block")], url_policy.RULES)
+    pages = spark.createDataFrame([("http://a.net/x", canonical("/es/x"))], "url string, html string")
+    assert [r.verdict for r in url_policy.judge_urls(pages, url_policy.page_links(pages), rules).collect()] == ["block"]
+
+
 def test_notices():
     known = license_scan.Wordings(license_scan.WORDINGS)
 

@@ -21,15 +21,16 @@ RULES = "host string, path string, verdict string"
 _CANONICAL = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 _HREF = r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _TARGET = r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
-def host(url: str) -> Column:
+def host(url: Column | str) -> Column:
     """What follows the first ``://``, in lower case; empty without one."""
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1), UPPER, LOWER)
 
 
-def path(url: str) -> Column:
+def path(url: Column | str) -> Column:
     """What follows the host, up to a query or fragment."""
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
@@ -42,13 +43,44 @@ def same_address(url: str) -> Column:
     return F.when(F.contains(url, F.lit("://")), plain)
 
 
+def _without_dots(place: Column) -> Column:
+    """An absolute path whose ``.`` and ``..`` segments are followed."""
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(F.regexp_replace(place, r"/(\.\.?)$", "/$1/"), "/")
+    followed = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+    return F.when(F.rlike(place, F.lit(r"/\.\.?(/|$)")), followed).otherwise(place)
+
+
+def resolved(base: str, target: str) -> Column:
+    """The full address that a link to ``target`` has on a page at ``base``; NULL if there is none."""
+    base, target = F.col(base), F.col(target)
+    origin, scheme = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(base, r"(?s)^(.*?:)//", 1)
+    place, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_extract(path(base), r"(?s)^.*/", 0)
+    inside = F.concat(F.when(folder == "", "/").otherwise(folder), place)
+    whole = F.when(F.startswith(place, F.lit("/")), place).when(place == "", path(base)).otherwise(inside)
+    return (
+        F.when(F.rlike(target, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), target)
+        .when((target == "") | (origin == ""), None)
+        .when(F.startswith(target, F.lit("#")), base)
+        .when(F.startswith(target, F.lit("//")), F.concat(scheme, target))
+        .otherwise(F.concat(origin, _without_dots(whole), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Redirects and canonical links that ``pages(url, html)`` declare: a, b.  Only absolute
-    targets count."""
+    """Redirects and canonical links that ``pages(url, html)`` declare: a, b.  Relative targets
+    start from the page's address, or from the base that the page names."""
     tag = F.regexp_extract("html", _CANONICAL, 0), F.regexp_extract("html", _REFRESH, 0)
     targets = F.array(F.regexp_extract(tag[0], _HREF, 1), F.regexp_extract(tag[1], _TARGET, 1))
-    links = pages.where("url is not null").select(F.col("url").alias("a"), F.explode(targets).alias("b"))
-    return links.where(F.contains("b", F.lit("://")))
+    base = F.regexp_extract("html", _BASE, 1).alias("base")
+    links = pages.where("url is not null").select(F.col("url").alias("a"), base, F.explode(targets).alias("target"))
+    links = links.where("target <> ''").withColumn("base", F.coalesce(resolved("a", "base"), "a"))
+    return links.select("a", resolved("base", "target").alias("b")).where(F.contains("b", F.lit("://")))
 
 
 def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
