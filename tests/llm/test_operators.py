@@ -372,6 +372,16 @@ def test_bundles_are_seekable(spark):
         assert whole.count(b"WARC/1.1\r\n") == struct.unpack_from("<I", bundle, len(bundle) - 9)[0] or len(index) > 1
 
 
+def test_pages_that_repeat_an_id_keep_their_payloads(spark):
+    path = folder() + "/archive"
+    first, second, own = "<p>a</p>" * 50, "<p>b</p>" * 50, "<p>c</p>" * 50
+    pages = [(1, first), (2, second), (3, first), (3, second), (4, first), (4, own), (4, "short")]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("u")), path)
+    found = [(r.page_id, r.payload_bytes, r.refers_to) for r in web_archive.read_archive(spark, path).collect()]
+    expected = [(1, 400, None), (2, 400, None), (3, 400, 1), (3, 400, 2), (4, 400, 1), (4, 400, None), (4, 5, None)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_one_of_each_group_stays(spark):
     rng = random.Random(2)
     text = text_of(rng, 200)

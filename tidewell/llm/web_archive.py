@@ -82,11 +82,11 @@ def frame_offsets(bundle: bytes) -> list[tuple[int, int]]:
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """Pages whose payload a page with a smaller id has: page_id, refers_to."""
+    """Payloads of pages that a page with a smaller id has: revisit, digest, refers_to."""
     digests = pages.select("page_id", F.sha2("html", 256).alias("digest")).where(F.octet_length("html") >= SHARED_BYTES)
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     later = digests.join(first.where("n > 1"), "digest").where("page_id > refers_to")
-    return stored(later.select(F.col("page_id").alias("revisit"), "refers_to").distinct(), "revisits")
+    return stored(later.select(F.col("page_id").alias("revisit"), "digest", "refers_to").distinct(), "revisits")
 
 
 def write_archive(pages: DataFrame, path: str) -> None:
@@ -133,7 +133,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"))
     revisits = _revisits(pages)
-    rows = pages.join(revisits, pages.page_id == revisits.revisit, "left")
+    same = (pages.page_id == revisits.revisit) & (F.sha2(pages.html, 256) == revisits.digest)
+    rows = pages.join(revisits, same, "left")
     rows = rows.select("page_id", "url", "html", F.sha2("html", 256).alias("digest"), "refers_to")
     write_blobs(rows.mapInArrow(bundles, "blob binary"), path, last=SEEKABLE >> 24)
 
