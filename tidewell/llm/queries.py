@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tidewell.llm import (
     boilerplate,
+    conversations,
     license_scan,
     packing,
     quality,
+    repetition,
     secret_ledger,
     simhash,
     tiling,
@@ -135,3 +137,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict for every document, by trees fitted to the labelled ones."""
     docs = read_table(spark, folder, "documents")
     return quality.judge_quality(docs, quality.train(docs, read_table(spark, folder, "labels")))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the longest one, and checksums of all runs
+    and of the text without the repetitions."""
+    found = repetition.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    longest = F.struct((-longest["col2"]).alias("start"), longest["length"], (-longest["col3"]).alias("period"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("run"), lines.alias("lines"), "collapsed")
+    return rows.select(
+        "doc_id",
+        "n_runs",
+        "run.start",
+        "run.length",
+        "run.period",
+        F.floor(1000 * F.col("run.length") / F.col("run.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_digests(messages: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, what its repair costs, and a checksum of the result."""
+    repaired = conversations.repair_conversations(messages)
+    lines = F.transform("repaired", lambda m: F.concat_ws(":", m["role"], m["text"]))
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
