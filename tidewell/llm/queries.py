@@ -10,6 +10,7 @@ from tidewell.llm import (
     conversations,
     license_scan,
     packing,
+    passages,
     quality,
     repetition,
     secret_ledger,
@@ -164,3 +165,16 @@ def repair_digests(messages: DataFrame) -> DataFrame:
     repaired = conversations.repair_conversations(messages)
     lines = F.transform("repaired", lambda m: F.concat_ws(":", m["role"], m["text"]))
     return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without the passages of 400 bytes that occur more than once."""
+    found = passages.remove_repeated_passages(read_table(spark, folder, "documents"), length=400)
+    kept = F.octet_length("kept").cast("long")
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - kept).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
