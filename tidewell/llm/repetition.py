@@ -66,7 +66,8 @@ def grammar(words: np.ndarray, text: np.ndarray) -> Symbols:
         pairs = pd.factorize((text[at] * most + symbols[at]) * most + symbols[at + 1])[0]
         often = np.bincount(pairs)[pairs]
         weight = np.zeros(len(symbols), "i8")
-        weight[at] = np.where(often > 1, often * len(pairs) + pairs, 0)
+        mixed = pairs * 0x9E3779B1 & 0xFFFFFFFF  # in order of place, few of equals would win
+        weight[at] = np.where(often > 1, (often << 32) + mixed, 0)
         numbers = np.zeros(len(symbols), "i8")
         numbers[at] = pairs
         left = np.flatnonzero(_chosen(weight))
