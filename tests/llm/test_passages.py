@@ -30,8 +30,13 @@ def without_repeats(texts, length):
     return found
 
 
+#: Texts of two letters, and parts of one text.
+NOISE = "".join(random.Random(1).choices("abcdefgh", k=120))
+texts_alike = st.text("ab", min_size=1, max_size=40) | st.tuples(st.integers(0, 80), st.integers(1, 40)).map(lambda p: NOISE[p[0] :][: p[1]])
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab", min_size=1, max_size=40), min_size=1, max_size=6), st.integers(8, 15))
+@given(st.lists(texts_alike, min_size=1, max_size=6), st.integers(8, 15))
 def test_sorted_suffixes(texts, length):
     text, ends = np.frombuffer("".join(texts).encode(), "u1"), np.cumsum(list(map(len, texts)))
     starts = [0, *ends.tolist()]

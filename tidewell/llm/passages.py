@@ -69,12 +69,13 @@ class Suffixes:
     def __init__(self, text: np.ndarray, ends: np.ndarray):
         n = len(text)
         owner = np.repeat(np.arange(len(ends)), np.diff(np.append(0, ends)))
-        left = np.minimum(ends[owner] - np.arange(n), WORD)
+        self.room = ends[owner] - np.arange(n)
+        left = np.minimum(self.room, WORD)
         padded = np.append(text, np.zeros(WORD, "u1")).astype("u8")
         words = left.astype("u8")
         for i in range(WORD):
             words |= np.where(left > i, padded[i : i + n], 0).astype("u8") << np.uint64(8 * (WORD - i))
-        self.words = np.append(words, np.zeros(WORD, "u8"))
+        self.words = words
         order = np.argsort(words, kind="stable")
         rank = np.empty(n, "i8")
         new = np.append(True, words[order][1:] != words[order][:-1])
@@ -112,8 +113,10 @@ class Suffixes:
             open_ = np.flatnonzero(before[at] >= 0)
             while len(open_):
                 step = np.minimum(known[open_], length - WORD)
-                a, b = self.words[at[open_] + step], self.words[np.minimum(before[at[open_]] + step, len(self.words) - 1)]
-                open_ = open_[(a == b) & (a & np.uint64(255) == WORD)]
+                other = before[at[open_]]
+                inside = self.room[other] >= step + WORD
+                open_, step, other = open_[inside], step[inside], other[inside]
+                open_ = open_[self.words[at[open_] + step] == self.words[other + step]]
                 known[open_] = np.minimum(known[open_], length - WORD) + WORD
                 open_ = open_[known[open_] < length]
             alike[at[known >= length]] = True
@@ -215,21 +218,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, shard_bytes: in
 
     pieces = texts.select("text_id", "text").mapInArrow(functools.partial(_find_stretches, length=length), STRETCHES)
     pieces = stored(pieces.distinct(), "stretches")
-    place = F.struct("text_id", "first")
-    anchors = pieces.groupBy("anchor").agg(
-        (F.min(place) != F.max(place)).alias("repeats"),
-        (F.min("digest") == F.max("digest")).alias("same"),
-        F.sum(F.col("passages") + length).alias("size"),
-    )
-    found = stored(pieces.join(anchors.where("repeats").drop("repeats"), "anchor"), "repeated-anchors")
+    size = F.col("passages") + (length - 1)
 
-    # Where an anchor's stretches are all the same, each of their passages is repeated.
-    end = F.col("first") + F.col("passages") + (length - 1)
+    # Equal stretches repeat each other; of several different ones with an anchor, one of each is sorted.
+    one = F.min(F.struct("text_id", "first", "passages")).alias("one")
+    forms = stored(pieces.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), one), "stretch-forms")
     none = F.lit(None).cast("long").alias("digest")
-    whole = found.where("same").select("text_id", F.col("first").alias("start"), end.alias("end"), none)
+    again = forms.where("n > 1").select("anchor", "digest")
+    whole = pieces.join(again, ["anchor", "digest"]).select(
+        "text_id", F.col("first").alias("start"), (F.col("first") + size).alias("end"), none
+    )
+    forms = forms.select("anchor", "one.*")
+    anchors = forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("size")).where("n > 1").drop("n")
+    rest = stored(forms.join(stored(anchors, "open-anchors"), "anchor"), "open-stretches")
 
-    rest = found.where("not same")
-    shards = 1 + (rest.agg(F.sum(F.col("passages") + length)).first()[0] or 0) // shard_bytes
+    shards = 1 + (rest.agg(F.sum(size)).first()[0] or 0) // shard_bytes
     parts = F.ceil(F.col("size") / (shard_bytes // 2))
     part = F.pmod(F.xxhash64("text_id", "first"), parts)
     shard = F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard")
