@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec, functions as F
 
 from tidewell.functions.timeutil import utc_date
+from tidewell.operators.aggregates import BUSY_TIME, register_aggregate
 from tidewell.operators.joins import join_dimension
 from tidewell.operators.ranking import top_k_rows
+from tidewell.sources.catalog import sql_view
 from tidewell.sources.tables import read_table
 
 PAGE_VIEW_COLUMNS = [
@@ -198,3 +200,116 @@ SELECT x.site_id, x.first_day, (x.day - x.first_day)::INT AS days_after, count(*
                                                    AND f.first_day = x.first_day)::BIGINT AS cohort_size
 FROM f x GROUP BY 1, 2, 3
 """
+
+
+#: Parts into which a site's views are cut, so that a very busy site is not one task's work.
+BUSY_PARTS = 16
+
+BUSY_REPORT_SQL = """
+SELECT site_id, busy[0] AS busy_us, busy[1] AS periods, busy[2] AS longest_idle_us
+FROM (SELECT site_id, busy_time(state) AS busy
+      FROM (SELECT site_id, busy_time_part(start_us, end_us) AS state FROM stays GROUP BY site_id, part) p
+      GROUP BY site_id) b
+"""
+
+
+def site_busy_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each site had visitors on it, in how many periods, and its longest time without any.
+
+    The report is SQL over an aggregate registered by its start, update, merge and finish steps.
+    """
+    register_aggregate(spark, "busy_time", BUSY_TIME)
+    views = _views(spark, folder).where("time_spent_ms > 0").select("view_id", "site_id", "server_time", "time_spent_ms").distinct()
+    start = F.unix_micros("server_time")
+    stays = views.select(
+        "site_id",
+        start.alias("start_us"),
+        (start + F.col("time_spent_ms") * 1000).alias("end_us"),
+        F.pmod(F.xxhash64("view_id"), F.lit(BUSY_PARTS)).alias("part"),
+    )
+    return sql_view(spark, BUSY_REPORT_SQL, stays=stays)
+
+
+SITE_BUSY_PERIODS_SQL = """
+WITH v AS (SELECT DISTINCT view_id, site_id, epoch_us(server_time) AS s, epoch_us(server_time) + time_spent_ms * 1000 AS e
+           FROM page_views WHERE time_spent_ms > 0),
+     r AS (SELECT *, max(e) OVER (PARTITION BY site_id ORDER BY s, e, view_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     AS reach FROM v),
+     n AS (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY site_id ORDER BY s, e, view_id ROWS UNBOUNDED PRECEDING) AS period FROM r),
+     p AS (SELECT site_id, period, min(s) AS s, max(e) AS e FROM n GROUP BY ALL),
+     g AS (SELECT *, s - lag(e) OVER (PARTITION BY site_id ORDER BY s) AS idle FROM p)
+SELECT site_id, sum(e - s)::BIGINT AS busy_us, count(*)::BIGINT AS periods, max(idle)::BIGINT AS longest_idle_us
+FROM g GROUP BY site_id
+"""
+
+
+def site_page_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each page of a site leads to which other page, or ends the visit.
+
+    The next view counts if it comes within 30 minutes, so it lies in the same half hour or the one
+    after.  Views are ordered by visitor and half hour, each together with what follows it; a very
+    active visitor is so spread over many tasks.
+    """
+    views = _views(spark, folder).where(F.lower("action_type") == "view")
+    page = F.substring_index(F.substring_index("url", "?", 1), "#", 1).alias("page")
+    views = views.select("view_id", "site_id", "visitor_id", "server_time", page).distinct()
+    slot = F.floor(F.unix_seconds("server_time") / VISIT_GAP)
+    both = F.explode(F.array(slot, slot - 1)).alias("slot")
+    placed = views.select("*", slot.alias("own"), both)
+    w = Window.partitionBy("site_id", "visitor_id", "slot").orderBy("server_time", "view_id")
+    later = F.lead(F.struct("server_time", "page")).over(w).alias("later")
+    moves = placed.select("site_id", "page", "server_time", "slot", "own", later).where("slot = own")
+    near = F.unix_micros("later.server_time") - F.unix_micros("server_time") < VISIT_GAP * 1_000_000
+    moves = moves.groupBy("site_id", "page", F.when(near, F.col("later.page")).alias("next_page")).agg(F.count(F.lit(1)).alias("moves"))
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("site_id", "page"))
+    return moves.withColumn("share", share)
+
+
+SITE_PAGE_FLOW_SQL = """
+WITH v AS (SELECT DISTINCT view_id, site_id, visitor_id, server_time, regexp_replace(url, '[?#].*', '', 's') AS page
+           FROM page_views WHERE lower(action_type) = 'view'),
+     n AS (SELECT *, lead(page) OVER w AS later, lead(server_time) OVER w - server_time < INTERVAL 30 MINUTE AS near
+           FROM v WINDOW w AS (PARTITION BY site_id, visitor_id ORDER BY server_time, view_id)),
+     m AS (SELECT site_id, page, CASE WHEN near THEN later END AS next_page, count(*)::BIGINT AS moves FROM n GROUP BY ALL)
+SELECT *, moves / sum(moves) OVER (PARTITION BY site_id, page) AS share FROM m
+"""
+
+
+def campaign_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads credited to the campaign that last brought the visitor to the site.
+
+    The last campaign is sought within each hour of a visitor's views, and carried over from the hours
+    before; so a very active visitor is spread over many tasks.
+    """
+    query = F.regexp_extract(F.substring_index("url", "#", 1), r"(?s)^[^?]*\?(.*)$", 1)
+    source = F.filter(F.split(query, "&"), lambda part: part.startswith("utm_source="))
+    campaign = F.nullif(F.substring(F.get(source, 0), F.lit(len("utm_source=") + 1), F.length("url")), F.lit(""))
+    download = (F.lower("action_type") == "download").alias("download")
+    views = _views(spark, folder).select("view_id", "site_id", "visitor_id", "server_time", download, campaign.alias("campaign")).distinct()
+    keys = ["site_id", "visitor_id"]
+    views = views.withColumn("hour", F.floor(F.unix_seconds("server_time") / 3600)).where("download or campaign is not null")
+    within = Window.partitionBy(*keys, "hour").orderBy("server_time", "view_id").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.max_by("campaign", F.when(F.col("campaign").isNotNull(), F.struct("server_time", "view_id"))).alias("latest")
+    earlier = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = views.groupBy(*keys, "hour").agg(latest).select(*keys, "hour", F.last("latest", True).over(earlier).alias("before"))
+    credited = views.withColumn("last", F.last("campaign", True).over(within)).where("download").alias("v").join(
+        hours.alias("h"), [F.col(f"v.{k}").eqNullSafe(F.col(f"h.{k}")) for k in (*keys, "hour")]
+    )
+    downloads = credited.groupBy("v.site_id", F.coalesce("last", "before").alias("campaign")).agg(F.count(F.lit(1)).alias("downloads"))
+    seen = views.where("campaign is not null").groupBy("site_id", "campaign").agg(F.count_distinct("visitor_id").alias("visitors"))
+    counts = downloads.withColumn("visitors", F.lit(None).cast("bigint")).unionByName(seen.withColumn("downloads", F.lit(0).cast("bigint")))
+    return counts.groupBy("site_id", "campaign").agg(F.max("visitors").alias("visitors"), F.sum("downloads").alias("downloads"))
+
+
+CAMPAIGN_DOWNLOADS_SQL = r"""
+WITH u AS (SELECT DISTINCT view_id, site_id, visitor_id, server_time, lower(action_type) = 'download' AS download,
+                  string_split(regexp_extract(string_split(url, '#')[1], '^[^?]*\?(.*)$', 1, 's'), '&') AS parts FROM page_views),
+     v AS (SELECT *, nullif(substr(list_filter(parts, lambda p: starts_with(p, 'utm_source='))[1], 12), '') AS campaign FROM u),
+     c AS (SELECT *, last_value(campaign IGNORE NULLS) OVER (PARTITION BY site_id, visitor_id ORDER BY server_time, view_id
+                                                             ROWS UNBOUNDED PRECEDING) AS credit FROM v),
+     d AS (SELECT site_id, credit AS campaign, NULL::BIGINT AS visitors, count(*) AS downloads FROM c WHERE download GROUP BY ALL
+           UNION ALL
+           SELECT site_id, campaign, count(DISTINCT visitor_id), 0 FROM v WHERE campaign IS NOT NULL GROUP BY ALL)
+SELECT site_id, campaign, max(visitors)::BIGINT AS visitors, sum(downloads)::BIGINT AS downloads FROM d GROUP BY ALL
+"""
