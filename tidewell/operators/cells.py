@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidewell.functions.text import decode_utf8
-from tidewell.functions.timeutil import utc_trunc
+from tidewell.functions.timeutil import utc_date, utc_trunc
 from tidewell.operators.ranking import global_positions, running
 
 CELL = ["row_key", "family", "qualifier"]
@@ -51,6 +51,19 @@ def trim_versions(cells: DataFrame, max_versions: int) -> DataFrame:
     return ranked.drop("_r").distinct()
 
 
+def daily_changes(cells: DataFrame) -> DataFrame:
+    """What each UTC day changed: ``day, row_key, family, qualifier, old_value, new_value, version``.
+
+    Only the last version of a cell's day counts, and a day that ends with the bytes it began with has
+    no row.  The changes of all days, applied in order to an empty table, give the newest values.
+    """
+    day = utc_date(F.timestamp_millis("version")).alias("day")
+    ends = cells.groupBy(*CELL, day).agg(F.max(F.struct("version", "value")).alias("new"))
+    ends = ends.withColumn("old", F.lag("new").over(Window.partitionBy(*CELL).orderBy("day")))
+    changed = ends.where("old is null or not (old.value <=> new.value)")
+    return changed.select("day", *CELL, F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"), "new.version")
+
+
 def row_width(cells: DataFrame) -> DataFrame:
     """Per row key: distinct columns, distinct versions and their value bytes.
 

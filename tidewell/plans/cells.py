@@ -231,3 +231,18 @@ SELECT row_key, max(v) FILTER (WHERE c = 'c1:c11') AS c11, max(v) FILTER (WHERE
        max(v) FILTER (WHERE c = 'c1:price') AS price, max(v) FILTER (WHERE c = 'c2:note') AS note
 FROM newest WHERE c IN ('c1:c11', 'c1:c12', 'c1:c13', 'c1:status', 'c1:price', 'c2:note') GROUP BY row_key
 """
+
+
+def cell_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells that each UTC day changed, with their values before and after."""
+    return cl.daily_changes(_cells(spark, folder))
+
+
+CELL_DAILY_CHANGES_SQL = """
+WITH d AS (SELECT (make_timestamptz(version * 1000) AT TIME ZONE 'UTC')::DATE AS day, row_key, family, qualifier,
+                  max(version) AS version, arg_max(value, version) AS value FROM wide_cells GROUP BY ALL),
+     o AS (SELECT *, lag(value) OVER w AS old_value, lag(version) OVER w AS old_version FROM d
+           WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY day))
+SELECT day, row_key, family, qualifier, old_value, value AS new_value, version FROM o
+WHERE old_version IS NULL OR old_value IS DISTINCT FROM value
+"""

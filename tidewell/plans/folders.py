@@ -93,3 +93,27 @@ SELECT to_timestamp((p + i) * 2 - 20) AS window_start, to_timestamp((p + i) * 2)
        count(*)::BIGINT AS count
 FROM w, range(1, 11) r(i) GROUP BY 1, 2, 3
 """
+
+
+def drop_file_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Files with the same lines in the same order as another, and the earliest of those.
+
+    A file is known by its number of lines and two order-dependent 64-bit checksums, which are put
+    together from its lines in parallel, so that files of any length can be compared.
+    """
+    lines = _drops(spark, folder)
+    sums = F.bit_xor(F.xxhash64("line_no", "line")), F.bit_xor(F.xxhash64("line", "line_no", F.lit(1)))
+    content = [F.count(F.lit(1)).alias("lines"), sums[0].alias("sum1"), sums[1].alias("sum2")]
+    files = lines.groupBy("path").agg(F.min("file_mtime").alias("mtime"), *content)
+    same = ["lines", "sum1", "sum2"]
+    originals = files.groupBy(*same).agg(F.min(F.struct("mtime", "path")).alias("first"), F.count(F.lit(1)).alias("files"))
+    return files.join(originals.where("files > 1"), same).select("path", F.col("first.path").alias("original"), "lines")
+
+
+DROP_FILE_COPIES_SQL = """
+WITH f AS (SELECT path, min(file_mtime) AS t, count(*)::BIGINT AS lines, list(line ORDER BY line_no) AS content
+           FROM drop_lines GROUP BY path),
+     o AS (SELECT *, first_value(path) OVER (PARTITION BY content ORDER BY t, path) AS original,
+                  count(*) OVER (PARTITION BY content) AS files FROM f)
+SELECT path, original, lines FROM o WHERE files > 1
+"""
