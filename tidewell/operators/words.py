@@ -7,7 +7,7 @@ aggregated before it is multiplied, unlike expanding every row into all its wind
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidewell.functions.text import decode_utf8, split_tokens
 from tidewell.operators.ranking import top_k_per_group
@@ -67,6 +67,28 @@ def windows_from_panes(
     )
 
 
+def windows_from_changes(panes: DataFrame, width: str, slide: str, count_col: str = "count") -> DataFrame:
+    """The same windows as :func:`windows_from_panes`, kept up by what enters and what leaves.
+
+    A pane's count is added to the window that it enters and subtracted from the first one that it has
+    left.  So each word has one running total, which changes only there; windows in between repeat
+    it, and those with a total of zero do not appear.
+    """
+    step, covers = interval_seconds(slide), interval_seconds(width) // interval_seconds(slide)
+    enters = F.struct((F.col("pane") + 1).alias("end"), F.col(count_col).alias("change"))
+    leaves = F.struct((F.col("pane") + 1 + covers).alias("end"), (-F.col(count_col)).alias("change"))
+    changes = panes.select("word", F.explode(F.array(enters, leaves)).alias("c"))
+    changes = changes.groupBy("word", "c.end").agg(F.sum("c.change").alias("change")).where("change <> 0")
+    by_end = Window.partitionBy("word").orderBy("end")
+    totals = changes.select(
+        "word", "end", F.lead("end").over(by_end).alias("until"), F.sum("change").over(by_end).cast("bigint").alias("count")
+    )
+    ends = totals.where("count > 0").select("word", "count", F.explode(F.sequence("end", F.col("until") - 1)).alias("end"))
+    end_ts = F.timestamp_seconds(F.col("end") * step)
+    start_ts = (end_ts - F.expr(f"INTERVAL {interval_seconds(width)} SECONDS")).alias("window_start")
+    return ends.select(start_ts, end_ts.alias("window_end"), "word", "count")
+
+
 def sliding_counts(words: DataFrame, time_col: str, width: str = "20 seconds", slide: str = "2 seconds") -> DataFrame:
     """Count each word over windows ``[end - width, end)`` with ``end`` on multiples of ``slide``."""
     return windows_from_panes(pane_counts(words, time_col, slide), width, slide)

@@ -109,6 +109,27 @@ def topic_to_cell_table(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_written_cells(spark, out)
 
 
+def topic_read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each batch of a copy job had read each topic partition."""
+    out, ckpt = _run(spark, "read_progress")
+    jobs.start_logged_copy(_stream(spark, folder), out, ckpt).awaitTermination()
+    return jobs.read_progress(spark, out)
+
+
+def trailing_day_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest message keys of the last 24 hours, at the end of every hour, from hourly summaries."""
+    out, ckpt = _run(spark, "key_summaries")
+    jobs.start_key_summaries(_stream(spark, folder), out, ckpt).awaitTermination()
+    return jobs.read_hot_keys(spark, out)
+
+
+def people_age_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which age the people topic had on record for each name, from when to when."""
+    out, ckpt = _run(spark, "age_history")
+    jobs.start_age_history(_stream(spark, folder), out, ckpt).awaitTermination()
+    return jobs.read_age_history(spark, out)
+
+
 SLIDING_WORD_COUNT_JOB_SQL = SLIDING_WORD_COUNTS_SQL
 SLIDING_WORD_COUNT_INCREMENTAL_SQL = SLIDING_WORD_COUNTS_SQL
 
@@ -176,3 +197,17 @@ SELECT row_key, 'c1' AS family, qualifier, version, value FROM (
   FROM topic_messages WHERE octet_length(key) > 0) m
 WHERE r = 1 AND value IS NOT NULL
 """
+
+PEOPLE_AGE_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", "timestamp" AS t, utf8_replace(value) AS line FROM topic_messages
+           WHERE topic = 'people.json' AND value IS NOT NULL),
+     c AS (SELECT *, CASE WHEN json_type(CASE WHEN json_valid(line) THEN line ELSE '0' END) = 'OBJECT' THEN line END AS js FROM m),
+     k AS (SELECT *, json_type(js, '$.name') AS nmt, json_type(js, '$.age') AS agt FROM c WHERE js IS NOT NULL),
+     r AS (SELECT js->>'$.name' AS name, TRY_CAST(js->>'$.age' AS BIGINT) AS age, t, partition, "offset" FROM k
+           WHERE nmt = 'VARCHAR' AND (agt IS NULL OR agt IN ('BIGINT', 'NULL')
+                 OR (agt = 'UBIGINT' AND (js->>'$.age')::HUGEINT <= 9223372036854775807))),
+     n AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY name, t ORDER BY partition DESC, "offset" DESC) = 1),
+     s AS (SELECT * FROM n WINDOW w AS (PARTITION BY name ORDER BY t)
+           QUALIFY row_number() OVER w = 1 OR age IS DISTINCT FROM lag(age) OVER w)
+SELECT name, age, t AS valid_from, lead(t) OVER (PARTITION BY name ORDER BY t) AS valid_to FROM s
+"""

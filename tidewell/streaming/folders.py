@@ -57,16 +57,19 @@ def start_publisher(
 def publish_folder(spark: SparkSession, root: str, checkpoint: str, *, sink: str, **settings) -> DataFrame:
     """Run :func:`start_publisher` over the files that are there; returns all messages of ``sink``."""
     start_publisher(spark, root, checkpoint, sink=sink, **settings).awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.schema(MESSAGE_LINES).parquet(sink)
 
 
 MESSAGE_LINES = "topic string, key binary, value binary"
+#: Seconds that the counts written with each batch cover.
+RECENT_SECONDS = 20
 
 
 @dataclasses.dataclass(frozen=True)
 class FolderWordTotals:
     """A publisher of folder lines and a word count of what it publishes, both running until
-    stopped.  Every batch writes the counts of its own lines with the time it began."""
+    stopped.  Every batch writes the counts of its own lines with the time it began, and those of the
+    last 20 seconds to ``<out>/recent``."""
 
     spark: SparkSession
     publisher: StreamingQuery
@@ -89,8 +92,15 @@ class FolderWordTotals:
 
         counts = BatchFolders(f"{out}/counts", count)
         counts.prepare(spark, "at timestamp, word string, count bigint")
-        stream = spark.readStream.schema(MESSAGE_LINES).parquet(f"{messages}/*.parquet")
-        counter = start_stream(stream, f"{out}/counter", foreach_batch=counts, every="2 seconds")
+        recent = BatchFolders(f"{out}/recent", lambda batch: _recent(counts.read(spark), RECENT_SECONDS))
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            counts(batch, batch_id)
+            recent(batch, batch_id)
+
+        # The folder itself, not its files: so the publisher's log hides what unfinished batches left.
+        stream = spark.readStream.schema(MESSAGE_LINES).parquet(messages)
+        counter = start_stream(stream, f"{out}/counter", foreach_batch=write, every="2 seconds")
         return cls(spark, publisher, counter, counts)
 
     def totals(self) -> DataFrame:
@@ -100,9 +110,7 @@ class FolderWordTotals:
 
     def recent(self, seconds: int = 20) -> DataFrame:
         """``word, count`` over the lines counted in the last ``seconds``."""
-        counts = self.counts.read(self.spark)
-        recent = counts.where(F.col("at") > F.current_timestamp() - F.make_dt_interval(secs=F.lit(seconds)))
-        return recent.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+        return _recent(self.counts.read(self.spark), seconds)
 
     def finish(self) -> None:
         """Publish and count the files that are there now, then stop."""
@@ -115,6 +123,12 @@ class FolderWordTotals:
         self.counter.stop()
 
 
+def _recent(counts: DataFrame, seconds: int) -> DataFrame:
+    """``word, count`` over the counts of the last ``seconds``."""
+    recent = counts.where(F.col("at") > F.current_timestamp() - F.make_dt_interval(secs=F.lit(seconds)))
+    return recent.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """``path, line_no, line`` from whole files ``path, content``.
 

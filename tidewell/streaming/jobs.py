@@ -11,7 +11,7 @@ the watermarked count keeps pane counts until the watermark passes them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.text import decode_utf8
@@ -91,14 +91,13 @@ def sliding_word_count_incremental(
 ) -> DataFrame:
     """The same sliding count kept as per-batch *pane* counts (one ``slide``-wide pane each).
 
-    A window is the sum of the ``width / slide`` panes it covers, so moving it adds the
-    entering pane and drops the leaving one; panes are counted once per batch instead of
-    expanding every row into all of its windows.  Zero counts never appear.
+    Moving a window adds the entering pane and subtracts the leaving one; panes are counted once per
+    batch instead of expanding every row into all of its windows.  Zero counts never appear.
     """
     sink = BatchFolders(f"{out}/panes", lambda b: wd.pane_counts(_words(b, topic), "timestamp", slide))
     sink.prepare(stream.sparkSession, PANE_SCHEMA)
     run_available_now(stream, checkpoint, foreach_batch=sink)
-    return wd.windows_from_panes(sink.read(stream.sparkSession), width, slide)
+    return wd.windows_from_changes(sink.read(stream.sparkSession), width, slide)
 
 
 def tumbling_word_count(
@@ -367,3 +366,122 @@ def read_written_cells(spark: SparkSession, out: str) -> DataFrame:
     version = F.floor(F.unix_micros("at") / 1000).cast("long").alias("version")
     value = F.col("cell.value").alias("value")
     return cells.where("cell.value IS NOT NULL").select("row_key", "family", "qualifier", version, value)
+
+
+PROGRESS = "topic string, partition int, rows bigint, position bigint, newest timestamp"
+
+
+def log_progress(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write how far the stream has read each topic partition, this batch included, to
+    ``<path>/batch_id=<n>``.
+
+    Partitions without new rows are carried on with ``rows`` 0, so a batch needs the one before it
+    alone.  A batch that is done again overwrites its folder.
+    """
+    spark = batch.sparkSession
+    read = batch.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("rows"), (F.max("offset") + 1).alias("position"), F.max("timestamp").alias("newest")
+    )
+    if batch_id > 0:
+        before = spark.read.schema(PROGRESS).parquet(f"{path}/batch_id={batch_id - 1}").withColumn("rows", F.lit(0).cast("bigint"))
+        latest = F.sum("rows").alias("rows"), F.max("position").alias("position"), F.max("newest").alias("newest")
+        read = read.unionByName(before).groupBy("topic", "partition").agg(*latest)
+    read.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def start_logged_copy(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Copy message frames to ``<out>/copy`` and log the positions reached to ``<out>/progress``."""
+    copy = BatchFolders(f"{out}/copy", lambda b: b.select("topic", "partition", "offset", "key", "value", "timestamp"))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        copy(batch, batch_id)
+        log_progress(batch, batch_id, f"{out}/progress")
+
+    return start_stream(stream, checkpoint, foreach_batch=land, every=every)
+
+
+def read_progress(spark: SparkSession, out: str) -> DataFrame:
+    """A row for each batch and each topic partition that it read rows of."""
+    logged = spark.read.schema(f"{PROGRESS}, batch_id bigint").parquet(f"{out}/progress").where("rows > 0")
+    return logged.select("batch_id", "topic", "partition", "rows", "position", "newest")
+
+
+#: Keys that an hour's summary keeps apart; counts of a day are off by less than 0.05% of its rows.
+SUMMARY_KEYS = 8192
+SUMMARY_HOURS = 24
+
+
+def start_key_summaries(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep a mergeable summary of the most frequent message keys of every hour in ``<out>/hours``.
+
+    Each batch adds summaries for the hours of its rows, so late rows count where they belong.
+    """
+    summary = F.expr(f"approx_top_k_accumulate(hex(key), {SUMMARY_KEYS})").alias("summary")
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
+        return batch.where("key is not null").groupBy(hour).agg(summary, F.count(F.lit(1)).alias("n"))
+
+    return start_stream(stream, checkpoint, foreach_batch=BatchFolders(f"{out}/hours", summarise), every=every)
+
+
+def read_hot_keys(spark: SparkSession, out: str, share: float = 0.01) -> DataFrame:
+    """Keys with ``share`` of the keyed rows of the 24 hours to the end of each hour that has any:
+    ``period_end, key, est_count``.  Only the summaries are read."""
+    hours = spark.read.parquet(f"{out}/hours")
+    ends = hours.select(F.col("hour").alias("last")).distinct()
+    placed = hours.select("summary", "n", F.explode(F.sequence("hour", F.col("hour") + SUMMARY_HOURS - 1)).alias("last")).join(ends, "last")
+    whole = F.expr(f"approx_top_k_combine(summary, {SUMMARY_KEYS})").alias("summary")
+    days = placed.groupBy("last").agg(whole, F.sum("n").alias("n"))
+    top = F.explode(F.expr(f"approx_top_k_estimate(summary, {int(2 / share)})")).alias("top")
+    found = days.select(F.timestamp_seconds((F.col("last") + 1) * 3600).alias("period_end"), "n", top)
+    found = found.where(F.col("top.count") >= share * F.col("n"))
+    return found.select("period_end", F.unhex("top.item").alias("key"), F.col("top.count").cast("bigint").alias("est_count"))
+
+
+AGES = "name string, age bigint, timestamp timestamp, partition int, offset bigint"
+
+
+def start_age_history(
+    stream: DataFrame, out: str, checkpoint: str, topic: str = "people.json", every: str | None = None
+) -> StreamingQuery:
+    """Keep ``<out>/history`` up to date: which age was on record for each name, from when to when.
+
+    Each batch stores its records and writes the periods of the names in it anew, from all their
+    records; so a late record corrects what was written before.
+    """
+    spark = stream.sparkSession
+    last = F.max(F.struct("partition", "offset", "age")).alias("last")
+
+    def newest(records: DataFrame) -> DataFrame:
+        """Of a name's records with one timestamp, the last in the log."""
+        kept = records.groupBy("name", "timestamp").agg(last)
+        return kept.select("name", "last.age", "timestamp", "last.partition", "last.offset")
+
+    def parse(batch: DataFrame) -> DataFrame:
+        messages = batch.where(F.col("topic") == topic).select("partition", "offset", "timestamp", decode_utf8("value").alias("text"))
+        checked = messages.where("text is not null").withColumn("c", pp.check_person_json(F.col("text")))
+        good = checked.where("c.status = 'ok' and c.name is not null")
+        return newest(good.select("c.name", "c.age", "timestamp", "partition", "offset"))
+
+    records = BatchFolders(f"{out}/records", parse)
+    records.prepare(spark, AGES)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        records(batch, batch_id)
+        names = spark.read.schema(AGES).parquet(f"{records.path}/batch_id={batch_id}").select("name").distinct()
+        known = newest(records.read(spark).where(F.col("batch_id") <= batch_id).join(names, "name", "left_semi"))
+        by_time = Window.partitionBy("name").orderBy("timestamp")
+        before = known.withColumn("before", F.lag(F.struct("age")).over(by_time))
+        starts = before.where("before is null or not (before.age <=> age)")
+        periods = starts.select("name", "age", F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(by_time).alias("valid_to"))
+        periods.write.mode("overwrite").parquet(f"{out}/history/batch_id={batch_id}")
+
+    return start_stream(stream, checkpoint, foreach_batch=update, every=every)
+
+
+def read_age_history(spark: SparkSession, out: str) -> DataFrame:
+    """The periods so far: ``name, age, valid_from, valid_to``.  A name's latest batch has them all."""
+    written = spark.read.parquet(f"{out}/history")
+    latest = written.groupBy("name").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(latest, ["name", "batch_id"]).select("name", "age", "valid_from", "valid_to")
