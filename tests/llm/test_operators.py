@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tests.llm import brute
+from tokenizers import Tokenizer
 
 from tidewell.llm import (
     boilerplate,
@@ -50,6 +51,16 @@ def test_encoder_agrees_with_the_tokenizer(name, text):
     assert encode.encode(text) == encode.whole(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_tokens_in_texts(name):
+    encode = tokens.encoder(tokens.tokenizer_file(name))
+    assert encode.special
+    for token in encode.special:
+        text = f"a {token} b{token}c <| x"
+        plain = Tokenizer.from_file(tokens.tokenizer_file(name)).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == plain
+
+
 @pytest.mark.parametrize("size,distinct", [(1, 1), (5, 1), (7, 2), (3000, 300), (200_000, 3), (140_000, 50_000)])
 def test_shard_answers_like_a_list(size, distinct):
     rng = np.random.default_rng(size)
@@ -382,14 +393,20 @@ def test_pages_that_repeat_an_id_keep_their_payloads(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_short_benchmark_items():
+    items = tiling.Items([(1, "One two, three!"), (2, "four"), (3, "")], 5)
+    assert list(items.leaks("Zero one two three.", 0.6)) == [(1, 1.0, [(1, 0, 3)])]
+    assert list(items.leaks("one two or three", 0.6)) == [] and list(items.leaks(None, 0.6)) == []
+
+
 def test_one_of_each_group_stays(spark):
     rng = random.Random(2)
     text = text_of(rng, 200)
-    rows = [(4, text), (2, text), (9, text.upper()), (7, text_of(rng, 200)), (None, text), (1, None), (3, ""), (7, text_of(rng, 50))]
+    rows = [(4, text), (2, text), (9, text.upper()), (7, text_of(rng, 200)), (None, text), (1, None), (3, ""), (7, text_of(rng, 50)), (2, text)]
     docs = spark.createDataFrame(rows, DOCS).withColumns({"component_id": F.lit("x"), "fingerprint": F.lit(0)})
     found = simhash.one_of_each(docs, 3, 2)
     assert found.columns == docs.columns
-    assert sorted((r.doc_id for r in found.collect()), key=repr) == sorted([2, 7, None, 1], key=repr)
+    assert sorted((r.doc_id for r in found.collect()), key=repr) == sorted([2, 7, 7, None, 1], key=repr)
 
 
 def test_scores_never_rise_with_constrained_statistics():

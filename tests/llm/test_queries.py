@@ -19,9 +19,7 @@ def rows_of(folder, table):
 
 
 def tokenizer(name):
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def in_order(rows):

@@ -46,14 +46,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``docs(doc_id, text)`` as doc_id and fingerprint (the bits of a signed long)."""
+    """``docs(doc_id, text)`` as doc_id, a hash of the text and its fingerprint (the bits of a signed long)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], "u8")
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "fingerprint": pa.array(found.view("i8"))})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "content": batch["content"], "fingerprint": pa.array(found.view("i8"))})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, fingerprint long")
+    content = F.xxhash64("text").alias("content")
+    return docs.select(F.col("doc_id").cast("long"), "text", content).mapInArrow(rows, "doc_id long, content long, fingerprint long")
 
 
 def _references(n: int) -> list[int]:
@@ -70,14 +71,14 @@ def _masks(max_bits: int) -> list[int]:
 
 
 def close_pairs(prints: DataFrame, max_bits: int, references: int = 12) -> DataFrame:
-    """Pairs of ``prints(fingerprint, doc_id)``, with distinct fingerprints, that differ in at most
-    ``max_bits`` bits: a and b (the doc_ids).  A pair may come more than once."""
+    """Pairs of the distinct fingerprints in ``prints(fingerprint)`` that differ in at most ``max_bits``
+    bits: a and b.  A pair may come more than once."""
     table = F.array(*(F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(r))).cast("byte") for r in _references(references)))
     parts = F.array(
         *(F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(_masks(max_bits)))
     )
-    rows = prints.select("doc_id", "fingerprint", table.alias("table"), F.explode(parts).alias("same"))
-    rows = rows.select("doc_id", "fingerprint", "same.part", "same.bits", *(F.col("table")[i].alias(f"r{i}") for i in range(references)))
+    rows = prints.select("fingerprint", table.alias("table"), F.explode(parts).alias("same"))
+    rows = rows.select("fingerprint", "same.part", "same.bits", *(F.col("table")[i].alias(f"r{i}") for i in range(references)))
     a, b = rows.alias("a"), rows.alias("b")
 
     def both(name: str) -> tuple[Column, Column]:
@@ -87,7 +88,21 @@ def close_pairs(prints: DataFrame, max_bits: int, references: int = 12) -> DataF
     x, y = both("fingerprint")
     close = (x < y) & (apart <= max_bits) & (F.bit_count(x.bitwiseXOR(y)) <= max_bits)
     joined = a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.bits") == F.col("b.bits")) & close)
-    return joined.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    return joined.select(x.alias("a"), y.alias("b"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """doc_id, content and fingerprint of each row, and the least (doc_id, content) of its group."""
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    least = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "content"))).alias("least")
+    nodes = stored(prints.groupBy("fingerprint").agg(least), "distinct-fingerprints")
+    groups = stored(connected_components(close_pairs(nodes, max_bits)), "fingerprint-groups")
+    tied = nodes.join(groups, nodes.fingerprint == groups.node)
+    first = tied.groupBy("component").agg(F.min("least").alias("first"))
+    tied = tied.join(first, "component").select(F.col("fingerprint").alias("node"), "first")
+    nodes = nodes.join(tied, nodes.fingerprint == tied.node, "left")
+    nodes = nodes.select("fingerprint", F.coalesce("first", "least").alias("least"))
+    return prints.join(nodes, "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
@@ -99,27 +114,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     one.  Equal fingerprints are merged first, so a text that is copied a million times is one
     node of the graph.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    groups = connected_components(close_pairs(nodes.where("doc_id is not null"), max_bits))
-    nodes = nodes.join(groups, nodes.doc_id == groups.node, "left")
-    nodes = nodes.select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
-    return prints.join(nodes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", F.col("least.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``docs``, all columns, with one document of each group of near-duplicates: that with the
     smallest doc_id.
 
-    Rows that repeat an id are one document, of which the smallest text stays.  Rows without an id
-    stay, as nothing tells them apart.
+    Different texts under one id are different documents; of equal rows with one id, one stays.  Rows
+    without an id stay, as nothing tells them apart.
     """
-    groups = stored(near_duplicates(docs, shingle_words, max_bits), "groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    groups = stored(_grouped(docs, shingle_words, max_bits), "groups").where("doc_id is not null")
+    own = F.struct("doc_id", "content")
+    rows = docs.withColumn("_content", F.xxhash64("text"))
+
+    def same(other: DataFrame) -> Column:
+        return (rows.doc_id == other.doc_id) & (rows["_content"] == other.content)
+
+    others = groups.where(own != F.col("least")).select("doc_id", "content").distinct()
+    rest = rows.join(others, same(others), "left_anti")
+    repeated = groups.where(own == F.col("least")).groupBy("doc_id", "content").count().where("count > 1").drop("count")
     if repeated.isEmpty():
-        return rest
-    whole = F.struct(*docs.columns)
-    one = rest.join(repeated, "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", whole.alias("row"))).alias("least"))
-    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one.select("least.row.*"))
+        return rest.select(docs.columns)
+    once = rest.join(repeated, same(repeated), "left_anti").select(docs.columns)
+    copies = rest.join(repeated, same(repeated), "left_semi").groupBy("doc_id", "_content").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return once.unionByName(copies.select("row.*"))

@@ -71,6 +71,11 @@ class Items:
         self.least, self.ids = least, [i for i, _ in items]
         self.vocabulary = Vocabulary([text for _, text in items])
         self.words = [self.vocabulary.read(text) for _, text in items]
+        #: Items shorter than a tile, by their length: each is one tile.
+        self.short = defaultdict(list)
+        for k, w in enumerate(self.words):
+            if 0 < len(w) < least:
+                self.short[len(w)].append(k)
         places = [(h, k, i) for k, w in enumerate(self.words) for i, h in enumerate(rolling_hashes(w, least).tolist())]
         places.sort()
         self.places = [(k, i) for _, k, i in places]
@@ -79,6 +84,12 @@ class Items:
 
     def leaks(self, text: str | None, share: float) -> Iterator[tuple[int, float, list[tuple[int, int, int]]]]:
         words = self.vocabulary.read(text)
+        for length, items in self.short.items():
+            hashes = rolling_hashes(words, length)
+            for k in items if len(hashes) else ():
+                at = np.flatnonzero(hashes == rolling_hashes(self.words[k], length))[:1].tolist()
+                if at and np.array_equal(words[at[0] : at[0] + length], self.words[k]):
+                    yield self.ids[k], 1.0, [(at[0], 0, length)]
         if len(words) < self.least or not len(self.seeds):
             return
         known = np.concatenate([[0], np.cumsum(words >= 0)])
@@ -118,8 +129,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 5,
     """Items of ``benchmark(item_id, text)`` that ``docs(doc_id, text)`` repeat: :data:`LEAKS`.
 
     A row for each document and item of whose words tiles of at least ``least_words`` cover
-    ``share``.  Case and punctuation don't count.  Items shorter than one tile, NULL and empty
-    texts match nothing; repeated rows are reported as often as they come.
+    ``share``.  Case and punctuation don't count.  An item shorter than one tile matches where all its
+    words stand together; NULL and empty texts match nothing; repeated rows are reported as often as they come.
 
     The benchmark is sent to the tasks in blocks of a fixed size, each searched for in every
     document, so its own size has no bound.

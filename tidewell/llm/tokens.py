@@ -17,7 +17,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+#: Characters of the words whose ids a worker keeps.
+CACHED_CHARS = 12_000_000
 
 _BLANK_RUN = re.compile(r"\s\s")
 _WORDS = re.compile(r"(?<=\S)(?=\s)")
@@ -39,7 +40,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TextEncoder(dict):
-    """Encodes texts as a tokenizer file says; strings of special tokens are ordinary text.
+    """Encodes texts as a tokenizer file says.
 
     Maps a word to its ids.  The merges of plain words run in tiktoken, whose ranks are the ids
     of the same vocabulary; every other word goes through the tokenizer itself.
@@ -48,7 +49,8 @@ class TextEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.held = 0
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.typecode = "H" if self.dtype.itemsize == 2 else "I"
@@ -74,6 +76,7 @@ class TextEncoder(dict):
 
     def learn(self, words: set[str]) -> None:
         """Add the ids of words after one space or, where they start with white space, as they are."""
+        self.held += sum(map(len, words))
         plain, stems = [], []
         for word in words:
             letters = word.rstrip(_MARKS)
@@ -99,6 +102,8 @@ class TextEncoder(dict):
         """The ids of a whole text, little-endian, ``dtype`` wide; none for NULL."""
         if not text:
             return b""
+        if any(token in text for token in self.special):
+            return self.whole(text)
         if self.end:  # such a vocabulary drops white space
             first, *rest = text.replace("\n", " ").split(" ")
         elif _BLANK_RUN.search(text):
@@ -106,8 +111,9 @@ class TextEncoder(dict):
             rest = [word[1:] if word[0] == " " and not word[1:2].isspace() else word for word in rest]
         else:
             first, *rest = text.replace("\n", " \n").split(" ")
-        if len(self) >= CACHED_WORDS:
+        if self.held >= CACHED_CHARS:
             self.clear()
+            self.held = 0
         found = list(map(self.get, rest))
         if None in found:
             self.learn({word for word, ids in zip(rest, found, strict=True) if ids is None})
