@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ SHARD_BYTES = 2_000_000
 WORD = 7
 
 STRETCHES = "text_id binary, first int, passages int, anchor long, digest long"
-SPANS = "text_id binary, start int, end int, digest long"
+SPANS = "text_id binary, start int, end int"
+FOUND = SPANS + ", slice int, sorted array<struct<digest:long,text_id:binary,start:int,once:boolean>>"
 KEPT = "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
 
 
@@ -157,13 +159,13 @@ def _spans(marked: np.ndarray, text_ids: pa.Array, owner: np.ndarray, moved: np.
     new = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(owner[at]) != 0))) if len(at) else at
     first, last = at[new], at[np.append(new[1:], len(at)) - 1] if len(at) else at
     columns = [text_ids.take(pa.array(owner[first])), pa.array(first + moved[first], pa.int32())]
-    columns += [pa.array(last + moved[last] + length, pa.int32()), pa.nulls(len(first), pa.int64())]
-    return pa.table(columns, ["text_id", "start", "end", "digest"])
+    columns += [pa.array(last + moved[last] + length, pa.int32()), pa.nulls(len(first), pa.int32()), pa.nulls(len(first), _SORTED)]
+    return pa.table(columns, ["text_id", "start", "end", "slice", "sorted"])
 
 
-def _search_shard(table: pa.Table, length: int) -> pa.Table:
-    """Spans of repeated passages.  Passages of split anchors that their shard holds once, or first,
-    come with a digest, to be looked up in the other shards."""
+def _search_shard(table: pa.Table, length: int, slices: int) -> pa.Table:
+    """Spans of repeated passages; and, for anchors that are split over shards, one of each different
+    passage, sorted by digest in ``slices``, to be looked up in the other shards."""
     table = table.combine_chunks()
     text, ends = _joined(table["text"])
     starts = np.append(0, ends[:-1])
@@ -177,17 +179,24 @@ def _search_shard(table: pa.Table, length: int) -> pa.Table:
     at = np.flatnonzero(split)
     data = memoryview(text)
     digests = np.array([xxhash.xxh3_64_intdigest(data[i : i + length]) for i in at.tolist()], "u8").view("i8")
-    place = pa.array(at + moved[at], pa.int32())
-    end = pa.array(np.where(repeated[at], 0, at + moved[at] + length), pa.int32())
-    return pa.concat_tables([found, pa.table([ids.take(pa.array(owner[at])), place, end, pa.array(digests)], found.column_names)])
-
-
-def _merge_shards(table: pa.Table) -> pa.Table:
-    """Of passages from several shards, those that another shard holds as well."""
-    digests = table["digest"].to_numpy()
+    order = np.lexsort((digests, digests % slices))
+    at, digests = at[order], digests[order]
+    columns = [pa.array(digests), ids.take(pa.array(owner[at])), pa.array(at + moved[at], pa.int32()), pa.array(~repeated[at])]
+    passages = pa.StructArray.from_arrays(columns, fields=list(_PASSAGE))
+    names, first = np.unique(digests % slices, return_index=True)
+    runs = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), passages)
+    nothing = [pa.nulls(len(names), kind) for kind in (pa.binary(), pa.int32(), pa.int32())]
+    return pa.concat_tables([found, pa.table([*nothing, pa.array(names, pa.int32()), runs], found.column_names)])
+
+
+def _merge_shards(table: pa.Table, length: int) -> pa.Table:
+    """Of passages that their shard holds once, those that another shard holds as well."""
+    digest, text_id, start, once = pc.list_flatten(table["sorted"].combine_chunks()).flatten()
+    digests = digest.to_numpy()
     ordered = np.sort(digests)
     times = np.searchsorted(ordered, digests, side="right") - np.searchsorted(ordered, digests)
-    return table.select(["text_id", "start", "end", "digest"]).filter(pa.array((times > 1) & (table["end"].to_numpy() > 0)))
+    passages = pa.table([text_id, start, pc.add(start, pa.scalar(length, pa.int32()))], ["text_id", "start", "end"])
+    return passages.filter(pc.and_(once, pa.array(times > 1)))
 
 
 def _cut_out(text: bytes, spans: list[dict]) -> tuple[list[dict], bytes]:
@@ -223,10 +232,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, shard_bytes: in
     # Equal stretches repeat each other; of several different ones with an anchor, one of each is sorted.
     one = F.min(F.struct("text_id", "first", "passages")).alias("one")
     forms = stored(pieces.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), one), "stretch-forms")
-    none = F.lit(None).cast("long").alias("digest")
     again = forms.where("n > 1").select("anchor", "digest")
     whole = pieces.join(again, ["anchor", "digest"]).select(
-        "text_id", F.col("first").alias("start"), (F.col("first") + size).alias("end"), none
+        "text_id", F.col("first").alias("start"), (F.col("first") + size).alias("end")
     )
     forms = forms.select("anchor", "one.*")
     anchors = forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("size")).where("n > 1").drop("n")
@@ -243,16 +251,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, shard_bytes: in
     cut = cut.select("text_id", F.explode(cut_out).alias("piece")).select("text_id", "piece.*")
 
     def search(table: pa.Table) -> pa.Table:
-        return _search_shard(table, length)
+        return _search_shard(table, length, shards)
+
+    def merge(table: pa.Table) -> pa.Table:
+        return _merge_shards(table, length)
 
-    sorted_ = stored(cut.groupBy("shard").applyInArrow(search, SPANS), "sorted-passages")
-    open_ = sorted_.where("digest is not null")
-    slices = 1 + open_.count() * length // shard_bytes
-    merged = open_.withColumn("slice", F.pmod("digest", F.lit(slices))).groupBy("slice").applyInArrow(_merge_shards, SPANS)
+    sorted_ = stored(cut.groupBy("shard").applyInArrow(search, FOUND), "sorted-passages")
+    merged = sorted_.where("slice is not null").select("slice", "sorted").groupBy("slice").applyInArrow(merge, SPANS)
 
     copies = texts.groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("end"))
-    copies = copies.where((F.col("n") > 1) & (F.col("end") >= length)).select("text_id", F.lit(0).alias("start"), "end", none)
-    spans = whole.unionByName(sorted_.where("digest is null")).unionByName(merged).unionByName(copies)
+    copies = copies.where((F.col("n") > 1) & (F.col("end") >= length)).select("text_id", F.lit(0).alias("start"), "end")
+    spans = whole.unionByName(sorted_.where("slice is null").select("text_id", "start", "end")).unionByName(merged).unionByName(copies)
     spans = stored(spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,4 +275,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, shard_bytes: in
     return texts.join(spans, "text_id", "left").select("doc_id", "text", "spans").mapInArrow(remove, KEPT)
 
 
+_PASSAGE = pa.struct([("digest", pa.int64()), ("text_id", pa.binary()), ("start", pa.int32()), ("once", pa.bool_())])
+_SORTED = pa.list_(_PASSAGE)
 _REMOVED = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
