@@ -8,9 +8,10 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.functions.text import encode_utf8
+from tidewell.functions.text import decode_utf8, encode_utf8
 from tidewell.operators import people as pp, words as wd
 from tidewell.sources.files import whole_file_stream
+from tidewell.sources.growing import growing_file_lines
 from tidewell.streaming.runner import BatchFolders, MultiBatchFolders, run_available_now, start_stream
 
 PUBLISHER_KEY = b"11"
@@ -60,6 +61,45 @@ def publish_folder(spark: SparkSession, root: str, checkpoint: str, *, sink: str
     return spark.read.schema(MESSAGE_LINES).parquet(sink)
 
 
+def start_following(
+    spark: SparkSession,
+    root: str,
+    checkpoint: str,
+    *,
+    sink: str | None = None,
+    kafka_servers: str | None = None,
+    topic: str = "lines.in",
+    folders_glob: str = "inbox/*",
+    name_contains: str = "test",
+    key: bytes = PUBLISHER_KEY,
+    every: str | None = "1 second",
+    **settings,
+) -> StreamingQuery:
+    """Publish every finished line of matching files that keep growing, each line once.
+
+    Unlike :func:`start_publisher`, which sends a file once as it stands, this goes on in each file
+    where it was left, also after a restart with the same ``checkpoint``; large files are read by
+    several tasks.  Each message carries the file and the line's first byte: as columns ``path`` and
+    ``byte_start`` in ``sink``, as headers of these names in Kafka.  ``settings`` go to
+    :func:`tidewell.sources.growing.growing_file_lines`.
+    """
+    lines = growing_file_lines(spark, root, f"{checkpoint}-positions", folders_glob, name_contains, **settings)
+    message = [F.lit(topic).alias("topic"), F.lit(key).alias("key"), F.col("line").alias("value")]
+    if kafka_servers:
+        place = [F.struct(F.lit(c).alias("key"), encode_utf8(F.col(c).cast("string")).alias("value")) for c in ("path", "byte_start")]
+        options = {"kafka.bootstrap.servers": kafka_servers}
+        return start_stream(lines.select(*message, F.array(*place).alias("headers")), checkpoint, fmt="kafka", options=options, every=every)
+    if sink is None:
+        raise ValueError("give a Kafka bootstrap address or a sink folder")
+    return start_stream(lines.select(*message, "path", "byte_start"), checkpoint, sink=sink, every=every)
+
+
+def followed_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """``path, byte_start, line`` of all messages that :func:`start_following` wrote to ``sink``."""
+    messages = spark.read.schema(f"{MESSAGE_LINES}, path string, byte_start bigint").parquet(sink)
+    return messages.select("path", "byte_start", decode_utf8("value").alias("line"))
+
+
 MESSAGE_LINES = "topic string, key binary, value binary"
 #: Seconds that the counts written with each batch cover.
 RECENT_SECONDS = 20
