@@ -48,6 +48,39 @@ def test_progress_over_batches_and_restarts(spark, parts):
     assert not logged
 
 
+def rows_scanned(found):
+    """Rows that the scans of an executed frame handed on, after skipping row groups."""
+    found.collect()
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_lookups_skip_batches_without_the_key(spark):
+    """Every batch holds keys from the whole range, so their least and greatest tell nothing."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink = folders.BatchFolders(f"{out}/cells", lambda batch: batch, find_by="row_key")
+    keys = spark.range(8000).select("id", F.unhex(F.md5(F.col("id").cast("string"))).alias("row_key"))
+    for batch_id in range(4):
+        sink(keys.where(F.col("id") % 4 == batch_id).coalesce(1), batch_id)
+    wanted = [bytes(row.row_key) for row in keys.where("id in (5, 9)").collect()]
+    found = spark.read.parquet(sink.path).where(F.col("row_key").isin(wanted))
+    assert sorted(row.id for row in found.collect()) == [5, 9]
+    assert rows_scanned(found) == 2000
+    spark.conf.set("parquet.filter.bloom.enabled", "false")
+    try:
+        assert rows_scanned(spark.read.parquet(sink.path).where(F.col("row_key").isin(wanted))) == 8000
+    finally:
+        spark.conf.unset("parquet.filter.bloom.enabled")
+
+
+def test_lookup_finds_what_the_whole_table_holds(spark, parts):
+    out = runs(spark, parts, jobs.start_cell_writes)
+    cells = sorted(map(tuple, jobs.read_written_cells(spark, out).collect()))
+    for keys in ([], [cells[0][0]], [cells[0][0], cells[-1][0], b"no such key"]):
+        found = jobs.read_written_cells(spark, out, [bytes(key) for key in keys]).collect()
+        assert sorted(map(tuple, found)) == [cell for cell in cells if cell[0] in keys]
+
+
 def hot_keys_agree(messages, found):
     hours = defaultdict(Counter)
     for key, time in messages.where("key is not null").select("key", F.unix_seconds("timestamp")).collect():

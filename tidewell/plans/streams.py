@@ -7,8 +7,9 @@ job's result.  Rerunning a job on its checkpoint continues where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewell.operators.keyed import hot_keys
 from tidewell.plans.messages import LINES_TOPIC, REPLAY_CONSUMER_ID, REPLAY_GROUP_ID
 from tidewell.plans.words import SLIDING_WORD_COUNTS_SQL
 from tidewell.session import new_scratch
@@ -109,6 +110,15 @@ def topic_to_cell_table(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_written_cells(spark, out)
 
 
+def hot_key_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """What each topic last said under the three busiest message keys, looked up in the cell table."""
+    out, ckpt = _run(spark, "topic_cells")
+    jobs.start_cell_writes(_stream(spark, folder), out, ckpt).awaitTermination()
+    keys = read_table(spark, folder, "topic_messages").select("key").where(F.octet_length("key") > 0)
+    busiest = [bytes(row.key) for row in hot_keys(keys, "key", k=3).collect()]
+    return jobs.read_written_cells(spark, out, busiest)
+
+
 def topic_read_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far each batch of a copy job had read each topic partition."""
     out, ckpt = _run(spark, "read_progress")
@@ -198,6 +208,11 @@ SELECT row_key, 'c1' AS family, qualifier, version, value FROM (
 WHERE r = 1 AND value IS NOT NULL
 """
 
+HOT_KEY_CELLS_SQL = f"""
+SELECT * FROM ({TOPIC_TO_CELL_TABLE_SQL}) cells WHERE row_key IN (
+  SELECT key FROM topic_messages WHERE octet_length(key) > 0 GROUP BY key ORDER BY count(*) DESC, key LIMIT 3)
+"""
+
 PEOPLE_AGE_HISTORY_SQL = """
 WITH m AS (SELECT DISTINCT partition, "offset", "timestamp" AS t, utf8_replace(value) AS line FROM topic_messages
            WHERE topic = 'people.json' AND value IS NOT NULL),

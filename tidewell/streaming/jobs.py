@@ -352,15 +352,21 @@ def start_cell_writes(
         found = keyed.groupBy(F.col("key").alias("row_key"), F.col("topic").alias("qualifier")).agg(places, newest.alias("cell"))
         return found.select("row_key", F.lit(family).alias("family"), "qualifier", "written", F.col("cell.value").alias("value"))
 
-    sink = BatchFolders(f"{out}/cells", cells)
+    sink = BatchFolders(f"{out}/cells", cells, find_by="row_key")
     written = "struct<timestamp:timestamp,partition:int,offset:bigint>"
     sink.prepare(stream.sparkSession, f"row_key binary, family string, qualifier string, written {written}, value binary")
     return start_stream(stream, checkpoint, foreach_batch=sink, every=every)
 
 
-def read_written_cells(spark: SparkSession, out: str) -> DataFrame:
-    """The cells as they are now: ``row_key, family, qualifier, version, value``."""
+def read_written_cells(spark: SparkSession, out: str, row_keys: list[bytes] | None = None) -> DataFrame:
+    """The cells as they are now: ``row_key, family, qualifier, version, value``.
+
+    With a few ``row_keys`` only their cells are read; Bloom filters tell which parts of which
+    batches hold them.
+    """
     writes = BatchFolders(f"{out}/cells", lambda b: b).read(spark)
+    if row_keys is not None:
+        writes = writes.where(F.col("row_key").isin(row_keys))
     newest = F.max_by(F.struct("value"), "written").alias("cell")
     cells = writes.groupBy("row_key", "family", "qualifier").agg(F.max("written.timestamp").alias("at"), newest)
     version = F.floor(F.unix_micros("at") / 1000).cast("long").alias("version")

@@ -56,16 +56,28 @@ class BatchFolders:
     A batch that is replayed after a failure overwrites its own folder, so the folder set is
     exactly-once even though the write itself is not transactional across batches.  Reading
     ``path`` back gives every batch's rows plus a ``batch_id`` column.
+
+    With ``find_by`` the files hold Bloom filters of that column: reads for up to ten of its values
+    (``spark.sql.parquet.pushdown.inFilterThreshold``) skip the row groups without any of them,
+    though every batch covers the whole range of values.
     """
 
-    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame], preview: int = 0):
+    def __init__(
+        self, path: str, transform: Callable[[DataFrame], DataFrame], preview: int = 0, find_by: str | None = None
+    ):
         self.path = path.rstrip("/")
         self.transform = transform
         self.preview = preview
+        # A column that is written as a dictionary throughout would get no filter.
+        self.options = {
+            f"parquet.bloom.filter.enabled#{find_by}": "true",
+            f"parquet.enable.dictionary#{find_by}": "false",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        } if find_by else {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch)
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        out.write.mode("overwrite").options(**self.options).parquet(f"{self.path}/batch_id={batch_id}")
         if self.preview:
             print(f"batch {batch_id}: first {self.preview} rows")
             out.show(self.preview, truncate=False)
