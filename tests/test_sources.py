@@ -13,10 +13,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewell.operators.keyed import bernoulli_sample
 from tidewell.operators.typed import typed_rows
+from tidewell.plans.page_views import before_download
 from tidewell.session import unique_name
-from tidewell.sources.catalog import ensure_table, save_table, sql_view
+from tidewell.sources.catalog import ensure_table, save_bucketed, save_table, sql_view
 from tidewell.sources.files import csv_scan, json_scan, text_dir_scan
-from tidewell.sources.jdbc import jdbc_append, jdbc_read
+from tidewell.sources.jdbc import jdbc_append, jdbc_read, jdbc_read_evenly
 
 PERSON = StructType([StructField("name", StringType()), StructField("age", LongType())])
 
@@ -86,6 +87,42 @@ def test_jdbc_append_appends_again_on_rerun(spark):
     assert sorted((r.name or "", r.age or 0) for r in back.collect()) == [("", 0), ("", 0), ("张三😀", 1), ("张三😀", 1)]
 
 
+DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+@pytest.mark.parametrize("key", ["n", "name", "day"])
+def test_uneven_keys_are_read_in_even_ranges(spark, key):
+    """Most keys lie close together, one is common, and some are missing."""
+    url = f"jdbc:derby:memory:{unique_name('t')};create=true"
+    numbers = [*range(700), *[800] * 50, *[10**6 * k for k in range(1, 201)], *[None] * 5]
+    rows = spark.createDataFrame([(n,) for n in numbers], "n long").select(
+        "n", F.concat(F.lit("o'"), F.lpad(F.coalesce("n", F.lit(-1)).cast("string"), 12, "0")).alias("name"), F.timestamp_seconds("n").alias("day")
+    )
+    jdbc_append(rows, url, "events", createTableColumnTypes="name varchar(20)", **DERBY)
+    read = jdbc_read_evenly(spark, url, "events", f'"{key}"', 8, **DERBY)
+    assert sorted(r.n or -1 for r in read.collect()) == sorted(n or -1 for n in numbers)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * 955 // 8
+    assert jdbc_read_evenly(spark, url, '(select * from events where "n" < 0) e', f'"{key}"', 8, **DERBY).count() == 0
+
+
+def test_bucketed_tables_are_grouped_and_joined_where_they_lie(spark):
+    name = unique_name("bucketed")
+    views = spark.range(2000).selectExpr(
+        "id % 97 AS visitor_id", "timestamp_seconds(id) AS server_time", "IF(id % 11 = 0, 'download', 'view') AS action"
+    )
+    save_bucketed(views, name, "visitor_id", 8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = before_download(spark.table(name))
+        rows = sorted(map(tuple, found.collect()))
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+        assert rows == sorted(map(tuple, before_download(views).collect())) and len(rows) == 97
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_bernoulli_sample_modes(spark):
     df = spark.range(5000).withColumnRenamed("id", "seq")
     hashed = bernoulli_sample(df, 0.1, 42, id_col="seq")

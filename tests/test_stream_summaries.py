@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 
 from tidewell.plans import streams
 from tidewell.sources.topics import message_stream
-from tidewell.streaming import folders, jobs
+from tidewell.streaming import folders, jobs, sliding_state
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -126,3 +126,33 @@ def test_leftovers_of_unfinished_batches_are_not_counted(spark):
     assert {r.word: r["count"] for r in again.totals().collect()} == {"a": 2, "b": 1}
     recent = spark.read.parquet(f"{base}/live/recent").where("batch_id = 0")
     assert {r.word: r["count"] for r in recent.collect()} == {"a": 2, "b": 1}
+
+
+def test_running_totals_write_each_closed_window_once(spark):
+    """Made-up lines over an hour in four batches with a restart; the last one is days later, so that
+    every other window closes."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [(60 * k + s, "a,b,a" if s % 3 else f"a,w{k}") for k in range(60) for s in (0, 1, 7, 19, 20, 41)]
+    batches = [lines[:100], lines[100:250], [*lines[250:], (3, "too late")], [(900_000, "end")]]
+    schema = spark.read.parquet(data_dir("odd/topic_messages.parquet")).schema
+    for n, batch in enumerate(batches):
+        rows = spark.createDataFrame(batch, "s long, line string").select(
+            F.lit("lines.raw").alias("topic"), F.lit(0).alias("partition"), F.col("s").alias("offset"),
+            F.lit(None).cast("binary").alias("key"), F.col("line").cast("binary").alias("value"),
+            F.timestamp_seconds(F.col("s") + 1_700_000_000).alias("timestamp"), F.lit(0).alias("timestamp_type"),
+        )
+        rows.select(schema.names).coalesce(1).write.parquet(f"{base}/log/batch={n}")
+        if n in (1, 3):
+            query = sliding_state.start_closed_window_counts(
+                message_stream(spark, f"{base}/log/batch=*", max_files_per_trigger=1), f"{base}/out", f"{base}/checkpoint", delay="1 minute"
+            )
+            query.awaitTermination()
+    expected = Counter()
+    for second, line in lines:
+        first_end = second // 2 * 2 + 2
+        expected.update((end, word) for end in range(first_end, first_end + 20, 2) for word in line.split(","))
+    found = spark.read.parquet(f"{base}/out").select((F.unix_seconds("window_end") - 1_700_000_000).alias("end"), "word", "count")
+    rows = found.collect()
+    assert len(rows) == len(expected) and {(r.end, r.word): r["count"] for r in rows} == expected
+    held = spark.read.format("statestore").option("stateVarName", "word").load(f"{base}/checkpoint")
+    assert [row.key.word for row in held.select("key").collect()] == ["end"]

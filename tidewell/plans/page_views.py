@@ -12,7 +12,8 @@ from tidewell.functions.timeutil import utc_date
 from tidewell.operators.aggregates import BUSY_TIME, register_aggregate
 from tidewell.operators.joins import join_dimension
 from tidewell.operators.ranking import top_k_rows
-from tidewell.sources.catalog import sql_view
+from tidewell.session import unique_name
+from tidewell.sources.catalog import save_bucketed, sql_view
 from tidewell.sources.tables import read_table
 
 PAGE_VIEW_COLUMNS = [
@@ -313,3 +314,33 @@ WITH u AS (SELECT DISTINCT view_id, site_id, visitor_id, server_time, lower(acti
            SELECT site_id, campaign, count(DISTINCT visitor_id), 0 FROM v WHERE campaign IS NOT NULL GROUP BY ALL)
 SELECT site_id, campaign, max(visitors)::BIGINT AS visitors, sum(downloads)::BIGINT AS downloads FROM d GROUP BY ALL
 """
+
+
+def views_before_download(spark: SparkSession, folder: str, buckets: int = 32) -> DataFrame:
+    """How many pages each visitor saw before the first download, and over what time.
+
+    The views are saved in buckets by visitor.  Finding the first downloads, joining them back
+    and counting then need no further shuffle.  ``buckets`` should give files of some 250 MB.
+    """
+    views = _views(spark, folder).select("view_id", "visitor_id", "server_time", F.lower("action_type").alias("action")).distinct()
+    name = unique_name("views_by_visitor")
+    save_bucketed(views, name, "visitor_id", buckets)
+    return before_download(spark.table(name))
+
+
+def before_download(views: DataFrame) -> DataFrame:
+    """:func:`views_before_download` of a saved table ``views(visitor_id, server_time, action)``."""
+    first = views.where("action = 'download'").groupBy("visitor_id").agg(F.min("server_time").alias("first_download"))
+    seen = F.when((F.col("action") == "view") & (F.col("server_time") < F.col("first_download")), F.col("server_time"))
+    return views.join(first, "visitor_id").groupBy("visitor_id").agg(
+        F.min("first_download").alias("first_download"), F.count(seen).alias("views_before"), F.min(seen).alias("first_view")
+    )
+
+
+VIEWS_BEFORE_DOWNLOAD_SQL = """
+WITH v AS (SELECT DISTINCT view_id, visitor_id, server_time, lower(action_type) AS action FROM page_views),
+     d AS (SELECT visitor_id, min(server_time) AS first_download FROM v WHERE action = 'download' GROUP BY visitor_id)
+SELECT visitor_id, first_download, count(server_time) FILTER (WHERE action = 'view' AND server_time < first_download)::BIGINT AS views_before,
+       min(server_time) FILTER (WHERE action = 'view' AND server_time < first_download) AS first_view
+FROM v JOIN d USING (visitor_id) GROUP BY visitor_id, first_download
+"""

@@ -15,7 +15,7 @@ from tidewell.plans.words import SLIDING_WORD_COUNTS_SQL
 from tidewell.session import new_scratch
 from tidewell.sources.tables import read_table
 from tidewell.sources.topics import message_stream
-from tidewell.streaming import jobs
+from tidewell.streaming import jobs, sliding_state
 
 #: Topics the subscription query listens to.
 SUBSCRIBED_TOPICS = "lines.raw,people.json"
@@ -51,6 +51,13 @@ def late_tolerant_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.late_tolerant_word_count(_stream(spark, folder), out, ckpt, LINES_TOPIC)
 
 
+def closed_window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding word counts from one running total for each word, each window written as it closes."""
+    out, ckpt = _run(spark, "closed_window_word_counts")
+    sliding_state.start_closed_window_counts(_stream(spark, folder), out, ckpt, LINES_TOPIC).awaitTermination()
+    return spark.read.parquet(out)
+
+
 def streaming_hot_message_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The three busiest message keys of every one-minute window."""
     out, ckpt = _run(spark, "hot_message_keys")

@@ -39,6 +39,17 @@ def save_table(df: DataFrame, name: str) -> None:
     df.write.mode("errorifexists").saveAsTable(name)
 
 
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:
+    """Save ``df`` as a new managed table in which equal values of ``key`` share one bucket, sorted.
+
+    Aggregates by ``key`` and joins of tables with as many buckets need no shuffle, so the one made here
+    serves every later query.  Each bucket is one file, read by one task: choose a key without a
+    value that holds a large share of the rows.
+    """
+    rows = df.repartition(buckets, key)
+    rows.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+
+
 def sql_view(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Register each frame as a temporary view under its keyword name (replacing any view of
     that name, so the last registration wins) and run ``query``."""
