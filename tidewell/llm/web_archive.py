@@ -1,13 +1,14 @@
 """Web pages as WARC records in seekable Zstandard bundles.
 
-A bundle is a row of independent Zstandard frames, each with a few records, and ends in the seek
-table of the Zstandard seekable format, so any Zstandard reader unpacks the whole archive and a
-record is read by unpacking one frame.  A page whose payload another page has already is written
+A bundle is a row of independent Zstandard frames, each with a few records, then an index of the
+records' identifiers, and ends in the seek table of the Zstandard seekable format.  So any Zstandard
+reader unpacks the whole archive, and a record is found and read by unpacking one frame.  A page whose payload another page has already is written
 as a revisit of that page.
 """
 
 from __future__ import annotations
 
+import bisect
 import struct
 import uuid
 from collections.abc import Iterator
@@ -25,13 +26,21 @@ FRAME_BYTES, BUNDLE_BYTES = 1 << 18, 1 << 26
 SHARED_BYTES = 100
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
+#: Opens the frame with the index of records: 16 bytes of the identifier, frame, offset in it; sorted.
+INDEX = 0x184D2A50
+_ENTRY = struct.Struct("<16sII")
 _FOOTER = struct.Struct("<IBI")  # frames, descriptor, magic number
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_id(page_id: int | None) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
+def record_id(page_id: int | None, digest: str) -> str:
+    """The identifier of a page's record.  Rows that repeat an id with another payload have their own."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}')}>"
+
+
+def _id_bytes(record: str) -> bytes:
+    return uuid.UUID(record.removeprefix("<urn:uuid:").removesuffix(">")).bytes
 
 
 def build_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -40,7 +49,7 @@ def build_record(page_id: int | None, url: str | None, payload: bytes, digest: s
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (b"" if revisit else payload)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(page_id, digest),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": "".join(c if c.isprintable() and c != " " else f"%{ord(c):02X}" for c in url or "about:blank"),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -48,7 +57,7 @@ def build_record(page_id: int | None, url: str | None, payload: bytes, digest: s
         "X-Payload-Length": len(payload),
     }
     if revisit:
-        fields |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(refers_to), "X-Refers-To-Page": refers_to}
+        fields |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(refers_to, digest), "X-Refers-To-Page": refers_to}
     fields |= {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -69,6 +78,12 @@ def seek_table(frames: list[tuple[int, int]]) -> bytes:
     return struct.pack("<II", SKIPPABLE, len(entries) + _FOOTER.size) + entries + _FOOTER.pack(len(frames), 0, SEEKABLE)
 
 
+def record_index(places: list[tuple[bytes, int, int]]) -> bytes:
+    """The frame that tells where each record is; Zstandard readers skip it."""
+    entries = b"".join(_ENTRY.pack(*place) for place in sorted(places))
+    return struct.pack("<II", INDEX, len(entries)) + entries
+
+
 def frame_offsets(bundle: bytes) -> list[tuple[int, int]]:
     """Start and end of each frame of a bundle, read from its seek table."""
     frames, _, magic = _FOOTER.unpack_from(bundle, len(bundle) - _FOOTER.size)
@@ -100,7 +115,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3)
-        done, frames, records, size = [], [], [], 0
+        done, frames, records, places, size = [], [], [], [], 0
 
         def close_frame() -> None:
             data = b"".join(records)
@@ -109,8 +124,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
             records.clear()
 
         def close_bundle() -> pa.RecordBatch:
-            blob = b"".join([*done, seek_table(frames)])
+            blob = b"".join([*done, record_index(places), seek_table(frames)])
             done.clear()
+            places.clear()
             frames.clear()
             return pa.RecordBatch.from_pydict({"blob": pa.array([blob], pa.binary())})
 
@@ -118,6 +134,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         for batch in batches:
             for page in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 page_id, url, html, digest, refers_to = page
+                places.append((_id_bytes(record_id(page_id, digest)), len(frames), size))
                 records.append(build_record(page_id, url, html, digest, refers_to))
                 size += len(records[-1])
                 if size >= FRAME_BYTES:
@@ -189,3 +206,15 @@ def read_page(bundle: bytes, frame: int, offset: int) -> tuple[dict[str, str], b
     """One record, by its place in the index; only its frame is unpacked."""
     start, end = frame_offsets(bundle)[frame]
     return read_record(zstandard.decompress(bundle[start:end]), offset)[:2]
+
+
+def read_by_id(bundle: bytes, record: str) -> tuple[dict[str, str], bytes] | None:
+    """The record of a bundle with the identifier ``record``, found by the index; None without one.
+
+    Of rows with the same id and payload, which share an identifier, it is the first.
+    """
+    wanted, start = _id_bytes(record), frame_offsets(bundle)[-1][1] + 8
+    count = struct.unpack_from("<I", bundle, start - 4)[0] // _ENTRY.size
+    entry = bisect.bisect_left(range(count), wanted, key=lambda i: _ENTRY.unpack_from(bundle, start + i * _ENTRY.size)[0])
+    found, *place = _ENTRY.unpack_from(bundle, start + entry * _ENTRY.size) if entry < count else (None,)
+    return read_page(bundle, *place) if found == wanted else None
