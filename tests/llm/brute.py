@@ -88,3 +88,41 @@ def url_parts(url):
 def url_rule(host, path, rules):
     fits = [(len(h + p), v == "allow", h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
     return max(fits)[2:] if fits else (None, None)
+
+
+def plain_tiles(document, item, least):
+    """Greedy string tiling by trying every pair of places."""
+    taken = [False] * len(document), [False] * len(item)
+    covered = 0
+    while True:
+        best = (0, 0, 0)
+        for d in range(len(document)):
+            for i in range(len(item)):
+                k = 0
+                while (
+                    d + k < len(document) and i + k < len(item) and document[d + k] == item[i + k]
+                    and not taken[0][d + k] and not taken[1][i + k]
+                ):
+                    k += 1
+                best = max(best, (k, -d, -i))
+        k, d, i = best[0], -best[1], -best[2]
+        if k < least:
+            return covered
+        taken[0][d : d + k] = taken[1][i : i + k] = [True] * k
+        covered += k
+
+
+def without_shared_lines(docs, sites):
+    """Text of each of ``(doc_id, site, text)`` without lines on so many sites, but where the smallest id has them."""
+    holders = {}
+    for doc_id, site, text in docs:
+        for line in (text or "").split("\n"):
+            seen, first = holders.setdefault(line.strip(" "), (set(), set()))
+            seen.update([site] if site is not None else [])
+            first.update([doc_id] if doc_id is not None else [])
+
+    def stays(doc_id, line):
+        seen, ids = holders[line.strip(" ")]
+        return not re.search(r"[^\x20\x09-\x0D]", line) or len(seen) < sites or doc_id == min(ids, default=None)
+
+    return [(i, None if text is None else "\n".join(line for line in text.split("\n") if stays(i, line))) for i, _, text in docs]

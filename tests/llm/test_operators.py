@@ -313,28 +313,6 @@ def test_alignment_keeps_the_order(a, b):
     assert all(x < y and i < j for (x, i), (y, j) in zip(pairs, pairs[1:], strict=False))
 
 
-def plain_tiles(document, item, least):
-    """Greedy string tiling by trying every pair of places."""
-    taken = [False] * len(document), [False] * len(item)
-    covered = 0
-    while True:
-        best = (0, 0, 0)
-        for d in range(len(document)):
-            for i in range(len(item)):
-                k = 0
-                while (
-                    d + k < len(document) and i + k < len(item) and document[d + k] == item[i + k]
-                    and not taken[0][d + k] and not taken[1][i + k]
-                ):
-                    k += 1
-                best = max(best, (k, -d, -i))
-        k, d, i = best[0], -best[1], -best[2]
-        if k < least:
-            return covered
-        taken[0][d : d + k] = taken[1][i : i + k] = [True] * k
-        covered += k
-
-
 @pytest.mark.parametrize("seed", range(40))
 def test_tiles_equal_the_plain_method(seed):
     rng = random.Random(seed)
@@ -343,12 +321,20 @@ def test_tiles_equal_the_plain_method(seed):
     rng.shuffle(parts)
     document = [w for part in parts for w in [*part, rng.choice(WORDS)]] * rng.randint(1, 2) + item[2:9]
     items = tiling.Items([(1, " ".join(item)), (2, " ".join(WORDS[:30])), (3, None), (4, "too short")], 3)
-    expected = plain_tiles(document, item, 3) / len(item)
+    expected = brute.plain_tiles(document, item, 3) / len(item)
     found = {i: coverage for i, coverage, _ in items.leaks(" ".join(document), 0.01)}
     assert found.get(1, 0) == pytest.approx(expected)
     assert not list(items.leaks(None, 0.01)) and not list(items.leaks("", 0.01))
 
 
+def test_repetitive_texts_share_few_runs():
+    """One run for each shift by a period, however many equal places there are."""
+    seeds = np.arange(6000) % 6
+    runs = tiling.shared_runs(seeds, seeds[:3000])
+    assert len(runs) == 1499 and max(runs, key=lambda r: r[2]) in [(6 * k, 0, 3000) for k in range(501)]
+    assert sum(n for *_, n in runs) == 6000 * 3000 // 6
+
+
 def test_leaks_and_clean_documents(spark):
     rng = random.Random(5)
     item = text_of(rng, 40).split()
@@ -383,6 +369,21 @@ def test_bundles_are_seekable(spark):
         assert whole.count(b"WARC/1.1\r\n") == struct.unpack_from("<I", bundle, len(bundle) - 9)[0] or len(index) > 1
 
 
+def test_records_are_found_by_their_identifiers(spark, monkeypatch):
+    """Bundles of many small frames; the rows share no identifier, though one id comes twice."""
+    path = folder() + "/archive"
+    monkeypatch.setattr(web_archive, "FRAME_BYTES", 2000)
+    pages = [(i // 2, f"http://a/{i}", f"<p>{i}</p>" * (i % 50)) for i in range(300)]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), path)
+    index = web_archive.read_archive(spark, path).collect()
+    assert len({row.record_id for row in index}) == len(pages)
+    bundles = {row.bundle: open(row.bundle.removeprefix("file:"), "rb").read() for row in index}
+    for row in index:
+        assert web_archive.read_by_id(bundles[row.bundle], row.record_id)[0]["WARC-Target-URI"] == row.url
+    missing = web_archive.record_id(1000, "")
+    assert not any(web_archive.read_by_id(bundle, missing) for bundle in bundles.values())
+
+
 def test_pages_that_repeat_an_id_keep_their_payloads(spark):
     path = folder() + "/archive"
     first, second, own = "<p>a</p>" * 50, "<p>b</p>" * 50, "<p>c</p>" * 50

@@ -10,6 +10,7 @@ from tests.llm import brute
 from tokenizers import Tokenizer
 
 from tidewell.llm import queries
+from tidewell.llm.words import folded_words
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -67,6 +68,28 @@ def test_packed_sequences(spark, folder):
     assert len(ends) <= 1.01 * total / size + 1
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_shared_line_removal(spark, folder):
+    docs = [(r["doc_id"], r["source"], r["text"]) for r in rows_of(folder, "documents")]
+    found = queries.shared_line_removal(spark, data_dir(folder)).select("doc_id", "text").collect()
+    assert in_order(map(tuple, found)) == in_order(brute.without_shared_lines(docs, queries.MIN_SITES))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_benchmark_leaks(spark, folder):
+    items = [(r["item_id"], folded_words(r["text"])) for r in rows_of(folder, "benchmark")]
+    expected = []
+    for row in rows_of(folder, "documents"):
+        words = folded_words(row["text"])
+        fives = set(zip(*(words[k:] for k in range(5)), strict=False))
+        for item_id, item in items:
+            if not fives.isdisjoint(zip(*(item[k:] for k in range(5)), strict=False)):
+                coverage = brute.plain_tiles(words, item, 5) / len(item)
+                expected += [(row["doc_id"], item_id, round(coverage, 9))] if coverage >= 0.6 else []
+    found = queries.benchmark_leaks(spark, data_dir(folder)).collect()
+    assert expected and in_order((r.doc_id, r.item_id, round(r.coverage, 9)) for r in found) == in_order(expected)
+
+
 def test_short_lines_of_many_sites_go(spark, tmp_path):
     import corpus_pipeline
 

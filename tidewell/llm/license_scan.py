@@ -281,7 +281,11 @@ class Wordings:
         own = np.append(self.counts[k] > 0, False)[text]
         sums = np.concatenate([[0], np.cumsum(own)])
         ends = np.minimum(np.arange(len(text)) + width, len(text))
-        starts = np.flatnonzero(own & (sums[ends] - sums[:-1] >= need))
+        possible = own & (sums[ends] - sums[:-1] >= need)
+        for word, times in Counter(wording[self.telling[k]].tolist()).items():
+            sums = np.concatenate([[0], np.cumsum(text == word)])
+            possible &= sums[ends] - sums[:-1] >= times
+        starts = np.flatnonzero(possible)
         while (i := np.searchsorted(starts, at)) < len(starts):
             start = int(starts[i])
             aligned = align(text[start : start + width], wording)

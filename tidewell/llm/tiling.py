@@ -34,33 +34,52 @@ def rolling_hashes(words: np.ndarray, least: int) -> np.ndarray:
     return hashes
 
 
-def tile(document: np.ndarray, item: np.ndarray, seeds: list[tuple[int, int]], least: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (place in the document, place in the item, words) from the places of shared
-    sequences of ``least`` words."""
-    longest: list[tuple[int, int, int]] = []
-    for offset, start in sorted((d - i, d) for d, i in seeds):
-        if longest and longest[-1][1] - longest[-1][2] == offset and longest[-1][1] - longest[-1][0] - least + 1 == start:
-            length, at, in_item = longest[-1]
-            longest[-1] = (length - 1, at, in_item)
-        else:
-            longest.append((-least, start, start - offset))
+def _corners(document: np.ndarray, item: np.ndarray) -> list[tuple[int, int]]:
+    """Where runs of equal seeds begin, as (offset, place in the document), in that order.
+
+    A place in the document is paired only with equal places in the item that another seed comes
+    before, so texts that repeat themselves have few pairs.  A document's seed of -1 equals none.
+    """
+    places = defaultdict(lambda: defaultdict(list))
+    for i, (before, seed) in enumerate(zip([-2, *item[:-1].tolist()], item.tolist(), strict=True)):
+        places[seed][before].append(i)
+    found, before = [], -3
+    for d, seed in enumerate(document.tolist()):
+        for other, starts in places[seed].items() if seed in places else ():
+            if other != before:
+                found += [(d - i, d) for i in starts]
+        before = seed
+    return sorted(found)
+
+
+def shared_runs(document: np.ndarray, item: np.ndarray) -> list[tuple[int, int, int]]:
+    """The longest runs of equal seeds: (place in the document, place in the item, seeds)."""
+    last = len(document) - 1, len(item) - 1
+    ends = sorted((last[0] - last[1] - offset, last[0] - d) for offset, d in _corners(document[::-1], item[::-1]))
+    return [(d, d - offset, end - d + 1) for (offset, d), (_, end) in zip(_corners(document, item), ends, strict=True)]
+
+
+def tile(
+    document: np.ndarray, item: np.ndarray, runs: list[tuple[int, int, int]], least: int
+) -> list[tuple[int, int, int]]:
+    """Greedy tiles (place in the document, place in the item, words) from the :func:`shared_runs`
+    of sequences of ``least`` words."""
+    longest = [(1 - least - seeds, at, in_item) for at, in_item, seeds in runs]
     heapq.heapify(longest)
-    taken_document, taken_item, tiles = set(), np.zeros(len(item), bool), []
+    taken_document, taken_item, tiles = np.zeros(len(document), bool), np.zeros(len(item), bool), []
     while longest and not taken_item.all():
         length, at, in_item = heapq.heappop(longest)
-        free = [not taken_item[in_item + k] and at + k not in taken_document for k in range(-length)]
-        if all(free):
-            if np.array_equal(document[at : at - length], item[in_item : in_item - length]):
+        in_document, in_words = slice(at, at - length), slice(in_item, in_item - length)
+        taken = taken_document[in_document] | taken_item[in_words]
+        if not taken.any():
+            if np.array_equal(document[in_document], item[in_words]):
                 tiles.append((at, in_item, -length))
-                taken_item[in_item : in_item - length] = True
-                taken_document.update(range(at, at - length))
+                taken_document[in_document] = taken_item[in_words] = True
             continue
-        start = 0
-        for k in range(-length + 1):  # what other tiles have left of it
-            if k == -length or not free[k]:
-                if k - start >= least:
-                    heapq.heappush(longest, (start - k, at + start, in_item + start))
-                start = k + 1
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], taken, [True]])))
+        for start, end in edges.reshape(-1, 2).tolist():  # what other tiles have left of it
+            if end - start >= least:
+                heapq.heappush(longest, (start - end, at + start, in_item + start))
     return tiles
 
 
@@ -76,11 +95,11 @@ class Items:
         for k, w in enumerate(self.words):
             if 0 < len(w) < least:
                 self.short[len(w)].append(k)
-        places = [(h, k, i) for k, w in enumerate(self.words) for i, h in enumerate(rolling_hashes(w, least).tolist())]
-        places.sort()
-        self.places = [(k, i) for _, k, i in places]
-        self.seeds, self.first = np.unique(np.array([h for h, _, _ in places], "u8"), return_index=True)
-        self.ends = np.append(self.first[1:], len(places))
+        seeds = [rolling_hashes(w, least) for w in self.words]
+        owners = np.repeat(np.arange(len(seeds)), [len(h) for h in seeds])
+        self.seeds, numbers = np.unique(np.concatenate([np.zeros(0, "u8"), *seeds]), return_inverse=True)
+        self.owners = owners[np.argsort(numbers, kind="stable")]
+        self.ends = np.cumsum(np.bincount(numbers, minlength=len(self.seeds)))
 
     def leaks(self, text: str | None, share: float) -> Iterator[tuple[int, float, list[tuple[int, int, int]]]]:
         words = self.vocabulary.read(text)
@@ -99,14 +118,15 @@ class Items:
         hashes = rolling_hashes(words, self.least)[starts]
         at = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
         found = self.seeds[at] == hashes
-        shared = defaultdict(list)
-        for start, seed in zip(starts[found].tolist(), at[found].tolist(), strict=True):
-            for item, place in self.places[self.first[seed] : self.ends[seed]]:
-                shared[item].append((start, place))
-        for item, seeds in shared.items():
-            if len({place for _, place in seeds}) * self.least < share * len(self.words[item]):
+        places = np.full(len(words), -1)
+        places[starts[found]] = at[found]
+        shared = [self.owners[self.ends[seed - 1] if seed else 0 : self.ends[seed]] for seed in np.unique(at[found])]
+        items, counts = np.unique(np.concatenate([np.zeros(0, int), *shared]), return_counts=True)
+        for item, count in zip(items.tolist(), counts.tolist(), strict=True):
+            if count * self.least < share * len(self.words[item]):
                 continue  # too few words even if no two sequences overlap
-            tiles = tile(words, self.words[item], seeds, self.least)
+            own = np.searchsorted(self.seeds, rolling_hashes(self.words[item], self.least))
+            tiles = tile(words, self.words[item], shared_runs(places, own), self.least)
             coverage = sum(n for _, _, n in tiles) / len(self.words[item])
             if coverage >= share:
                 yield self.ids[item], coverage, sorted(tiles)
