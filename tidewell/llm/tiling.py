@@ -118,6 +118,8 @@ class Items:
         hashes = rolling_hashes(words, self.least)[starts]
         at = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
         found = self.seeds[at] == hashes
+        if not found.any():
+            return
         places = np.full(len(words), -1)
         places[starts[found]] = at[found]
         shared = [self.owners[self.ends[seed - 1] if seed else 0 : self.ends[seed]] for seed in np.unique(at[found])]
