@@ -104,7 +104,7 @@ def start_closed_window_counts(
     The query keeps its state in RocksDB, as processors with timers need.
     """
     step = interval_seconds(slide)
-    words = message_words(stream.where(F.col("topic") == topic), ["timestamp"])
+    words = message_words(stream.where((F.col("topic") == topic) & F.col("timestamp").isNotNull()), ["timestamp"])
     pane_end = F.timestamp_seconds((F.floor(F.unix_micros("timestamp") / (step * 1_000_000)) + 1) * step)
     counts = words.select(pane_end.alias("pane_end"), "word").mapInArrow(
         _count_in_task, "pane_end timestamp, word string, count long"
