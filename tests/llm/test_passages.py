@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,17 @@ def test_sorted_suffixes(texts, length):
     assert found.repeated(length)[0].tolist() == [len(s) >= length and times[s[:length]] > 1 for s, *_ in suffixes]
 
 
+def test_memory_of_sorted_suffixes():
+    """Several tasks of an executor sort suffixes at once, beside its heap."""
+    text = np.tile(np.random.default_rng(0).integers(97, 123, 100_000).astype("u1"), 3)
+    tracemalloc.start()
+    try:
+        passages.Suffixes(text, np.arange(1000, len(text) + 1, 1000)).repeated(400)
+        assert tracemalloc.get_traced_memory()[1] < 80 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_table(spark, folder):
     docs = pq.read_table(data_dir(f"{folder}/documents.parquet")).to_pylist()
