@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
 
+from tidewell.operators import words
 from tidewell.plans import streams
 from tidewell.sources.topics import message_stream
 from tidewell.streaming import folders, jobs, sliding_state
@@ -156,3 +157,19 @@ def test_running_totals_write_each_closed_window_once(spark):
     assert len(rows) == len(expected) and {(r.end, r.word): r["count"] for r in rows} == expected
     held = spark.read.format("statestore").option("stateVarName", "word").load(f"{base}/checkpoint")
     assert [row.key.word for row in held.select("key").collect()] == ["end"]
+
+
+def test_windows_shuffle_panes_only(spark, capsys):
+    """Window counts are ten times as many as pane counts, so they are neither shuffled nor hashed."""
+    panes = [(pane, word, 1 + pane % 3) for pane in (-3, 0, 985, 995, 999, 999, 1000, 1009, 1999) for word in "ab"]
+    windows = words.windows_from_panes(spark.createDataFrame(panes, "pane long, word string, count long"))
+    capsys.readouterr()
+    windows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+    expected = Counter()
+    for pane, word, count in panes:
+        for end in range(pane + 1, pane + 11):
+            expected[end * 2, word] += count
+    found = [(int(row.window_end.timestamp()), row.word, row["count"]) for row in windows.collect()]
+    assert sorted(found) == sorted((*key, count) for key, count in expected.items())

@@ -1,8 +1,8 @@
 """Word counting over text lines: tokens, per-period counts, sliding windows and top words.
 
-Sliding windows are built from *panes*: counts per ``slide``-wide pane are computed once and
-each pane count is then added to the ``width / slide`` windows that contain it.  The input is
-aggregated before it is multiplied, unlike expanding every row into all its windows.
+Sliding windows are built from *panes*: counts per ``slide``-wide pane are computed once, and a
+running total of each word then gives the windows.  The input is aggregated before it is multiplied,
+unlike expanding every row into all its windows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tidewell.functions.text import decode_utf8, split_tokens
 from tidewell.operators.ranking import top_k_per_group
 
+#: Length of the stretches of time for which running totals are kept, in window widths.
+STRETCH_WIDTHS = 100
+
 
 def words_of(df: DataFrame, text: Column | str, keep: list[str], with_pos: bool = False) -> DataFrame:
     """One row per comma-separated word of ``text`` (see ``split_tokens``); NULL text gives none."""
@@ -48,42 +51,29 @@ def windows_from_panes(
 ) -> DataFrame:
     """Sliding-window counts ``window_start, window_end, word, count`` from pane counts.
 
-    A pane ``p`` belongs to the windows ending at ``(p + 1) .. (p + width/slide)`` panes.
-    Pane counts of the same pane may repeat (partial counts of several batches); they are
-    summed.  Windows whose count is 0 never appear.
-    """
-    step = interval_seconds(slide)
-    k = interval_seconds(width) // step
-    ends = panes.select(
-        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + k)).alias("_end"), "word", count_col
-    )
-    summed = ends.groupBy("_end", "word").agg(F.sum(count_col).cast("bigint").alias("count"))
-    end_ts = F.timestamp_seconds(F.col("_end") * step)
-    return summed.select(
-        (end_ts - F.expr(f"INTERVAL {interval_seconds(width)} SECONDS")).alias("window_start"),
-        end_ts.alias("window_end"),
-        "word",
-        "count",
-    )
-
-
-def windows_from_changes(panes: DataFrame, width: str, slide: str, count_col: str = "count") -> DataFrame:
-    """The same windows as :func:`windows_from_panes`, kept up by what enters and what leaves.
-
     A pane's count is added to the window that it enters and subtracted from the first one that it has
     left.  So each word has one running total, which changes only there; windows in between repeat
-    it, and those with a total of zero do not appear.
+    it, and those with a total of zero do not appear.  Pane counts of the same pane may repeat
+    (partial counts of several batches); they are summed.
+
+    Panes are shuffled, not the ``width / slide`` times as many window counts.  The totals of a word
+    are taken over one stretch of time each, so that no task holds the whole history of a common
+    word; panes beside a border count in both stretches.
     """
     step, covers = interval_seconds(slide), interval_seconds(width) // interval_seconds(slide)
-    enters = F.struct((F.col("pane") + 1).alias("end"), F.col(count_col).alias("change"))
-    leaves = F.struct((F.col("pane") + 1 + covers).alias("end"), (-F.col(count_col)).alias("change"))
-    changes = panes.select("word", F.explode(F.array(enters, leaves)).alias("c"))
-    changes = changes.groupBy("word", "c.end").agg(F.sum("c.change").alias("change")).where("change <> 0")
-    by_end = Window.partitionBy("word").orderBy("end")
+    stretch = STRETCH_WIDTHS * covers
+    first, last = F.floor((F.col("pane") + 1) / stretch), F.floor((F.col("pane") + covers) / stretch)
+    near = panes.select("word", "pane", F.col(count_col).alias("n"), F.explode(F.sequence(first, last)).alias("stretch"))
+    near = near.repartition("word", "stretch")
+    enters = F.greatest(F.col("pane") + 1, F.col("stretch") * stretch)
+    leaves = F.least(F.col("pane") + 1 + covers, (F.col("stretch") + 1) * stretch)
+    both = F.array(F.struct(enters.alias("end"), F.col("n").alias("n")), F.struct(leaves.alias("end"), (-F.col("n")).alias("n")))
+    changes = near.select("word", "stretch", F.explode(both).alias("change")).select("word", "stretch", "change.*")
+    by_end = Window.partitionBy("word", "stretch").orderBy("end")
     totals = changes.select(
-        "word", "end", F.lead("end").over(by_end).alias("until"), F.sum("change").over(by_end).cast("bigint").alias("count")
-    )
-    ends = totals.where("count > 0").select("word", "count", F.explode(F.sequence("end", F.col("until") - 1)).alias("end"))
+        "word", "end", F.lead("end").over(by_end).alias("until"), F.sum("n").over(by_end).cast("bigint").alias("count")
+    ).where("count > 0 and until > end")  # of several changes at one end, the last leads on
+    ends = totals.select("word", "count", F.explode(F.sequence("end", F.col("until") - 1)).alias("end"))
     end_ts = F.timestamp_seconds(F.col("end") * step)
     start_ts = (end_ts - F.expr(f"INTERVAL {interval_seconds(width)} SECONDS")).alias("window_start")
     return ends.select(start_ts, end_ts.alias("window_end"), "word", "count")
