@@ -9,8 +9,10 @@ from tests.conftest import data_dir
 
 from tidewell.operators import words
 from tidewell.plans import streams
+from tidewell.session import new_scratch
 from tidewell.sources.topics import message_stream
 from tidewell.streaming import folders, jobs, sliding_state
+from tidewell.streaming.runner import BatchFolders
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -173,3 +175,18 @@ def test_windows_shuffle_panes_only(spark, capsys):
             expected[end * 2, word] += count
     found = [(int(row.window_end.timestamp()), row.word, row["count"]) for row in windows.collect()]
     assert sorted(found) == sorted((*key, count) for key, count in expected.items())
+
+
+def test_counts_of_one_batch_are_read_as_they_are(spark, capsys):
+    base = new_scratch(spark, "one_batch")
+    sink = BatchFolders(f"{base}/windows", lambda b: b)
+    sink.prepare(spark, jobs.WINDOW_SCHEMA)
+    counts = spark.sql("SELECT timestamp_seconds(0) window_start, timestamp_seconds(20) window_end, 'a' word, 2L count")
+    sink(counts, 0)
+    once = jobs.read_sliding_word_count(spark, base)
+    assert [row["count"] for row in once.collect()] == [2]
+    capsys.readouterr()
+    once.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    sink(counts, 1)
+    assert [tuple(row)[2:] for row in jobs.read_sliding_word_count(spark, base).collect()] == [("a", 4)]

@@ -70,9 +70,15 @@ def start_sliding_word_count(
 
 
 def read_sliding_word_count(spark: SparkSession, out: str) -> DataFrame:
-    """The window counts so far: ``window_start, window_end, word, count``."""
+    """The window counts so far: ``window_start, window_end, word, count``.
+
+    A batch holds each count once, so there is nothing to add up within a task before the shuffle,
+    and nothing at all while one batch holds everything.
+    """
     counts = BatchFolders(f"{out}/windows", lambda b: b).read(spark)
-    return counts.groupBy("window_start", "window_end", "word").agg(F.sum("count").cast("bigint").alias("count"))
+    if counts.select("batch_id").distinct().count() < 2:
+        return counts.drop("batch_id")
+    return counts.repartition("window_end", "word").groupBy("window_start", "window_end", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def sliding_word_count(stream: DataFrame, out: str, checkpoint: str, topic: str = "lines.raw", **settings) -> DataFrame:
