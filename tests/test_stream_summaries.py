@@ -3,6 +3,7 @@
 import tempfile
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
@@ -161,6 +162,51 @@ def test_running_totals_write_each_closed_window_once(spark):
     assert [row.key.word for row in held.select("key").collect()] == ["end"]
 
 
+class OneWord:
+    """The state and timers of one word, held in memory."""
+
+    def __init__(self):
+        self.held, self.watermark = None, 0
+        self.get, self.getCurrentWatermarkInMs = lambda: self.held, lambda: self.watermark
+
+    def getValueState(self, name, schema):
+        return self
+
+    def registerTimer(self, at):
+        pass
+
+    def update(self, held):
+        self.held = held
+
+    def clear(self):
+        self.held = None
+
+
+def test_a_lasting_total_is_handed_over_once():
+    """A word of a long log costs a row for each change of its total, not one for each window."""
+    word = OneWord()
+    totals = sliding_state.RunningTotal(20_000, 2_000)
+    totals.init(word)
+    panes = pd.DataFrame({"pane_end_ms": range(2_000, 2_002_000, 2_000), "count": 3})
+    list(totals.handleInputRows(("a",), iter([panes]), word))
+    found = []
+    for word.watermark in (1_000_001, 3_000_000):
+        found += [frame for frame in totals.handleExpiredTimer(("a",), word, None)]
+    assert word.held is None
+    windows = {}
+    for first, last, _, count in pd.concat(found).itertuples(index=False):
+        for end in range(first, last + 1, 2_000):
+            assert end not in windows
+            windows[end] = count
+    assert windows == {2_000 * i: 3 * min(i, 10, 1010 - i) for i in range(1, 1010)}
+    steady = sliding_state.RunningTotal(20_000, 2_000)
+    steady.init(word)
+    word.watermark = 0
+    list(steady.handleInputRows(("a",), iter([panes[:1]]), word))
+    word.watermark = 100_000
+    assert sum(map(len, steady.handleExpiredTimer(("a",), word, None))) == 1
+
+
 def test_windows_shuffle_panes_only(spark, capsys):
     """Window counts are ten times as many as pane counts, so they are neither shuffled nor hashed."""
     panes = [(pane, word, 1 + pane % 3) for pane in (-3, 0, 985, 995, 999, 999, 1000, 1009, 1999) for word in "ab"]
