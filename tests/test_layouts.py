@@ -166,6 +166,16 @@ def test_every_closed_window_is_reported_and_late_rows_are_dropped(spark):
     assert late[5010, "a"] == 3 and not any(word == "b" for _, word in late)
 
 
+def test_open_panes_are_written_once_and_not_kept_as_state(spark):
+    base = run_folder()
+    rows = [message(i, 1000 + i // 2) for i in range(40)]
+    land(spark, f"{base}/in", "1", [*rows, message(40, 9000)])
+    found = jobs.late_tolerant_word_count(message_stream(spark, f"{base}/in/*"), f"{base}/out", f"{base}/checkpoint")
+    assert sum(r["count"] for r in found.collect()) == 10 * len(rows)
+    assert not os.path.exists(f"{base}/checkpoint/state")
+    assert spark.read.parquet(f"{base}/out/panes").count() == 11
+
+
 def test_jobs_run_until_they_are_stopped(spark):
     base = run_folder()
     day = f"{base}/in/inbox/2026-03-02"

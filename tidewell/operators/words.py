@@ -47,7 +47,7 @@ def pane_counts(words: DataFrame, time_col: str, slide: str = "2 seconds") -> Da
 
 
 def windows_from_panes(
-    panes: DataFrame, width: str = "20 seconds", slide: str = "2 seconds", count_col: str = "count"
+    panes: DataFrame, width: str = "20 seconds", slide: str = "2 seconds", count_col: str = "count", parts: int | None = None
 ) -> DataFrame:
     """Sliding-window counts ``window_start, window_end, word, count`` from pane counts.
 
@@ -58,13 +58,14 @@ def windows_from_panes(
 
     Panes are shuffled, not the ``width / slide`` times as many window counts.  The totals of a word
     are taken over one stretch of time each, so that no task holds the whole history of a common
-    word; panes beside a border count in both stretches.
+    word; panes beside a border count in both stretches.  ``parts`` tasks share them, if given: many
+    enough keep the sort of each in memory, whatever the size of the shuffle.
     """
     step, covers = interval_seconds(slide), interval_seconds(width) // interval_seconds(slide)
     stretch = STRETCH_WIDTHS * covers
     first, last = F.floor((F.col("pane") + 1) / stretch), F.floor((F.col("pane") + covers) / stretch)
     near = panes.select("word", "pane", F.col(count_col).alias("n"), F.explode(F.sequence(first, last)).alias("stretch"))
-    near = near.repartition("word", "stretch")
+    near = near.repartition(*([parts] if parts else []), "word", "stretch")
     enters = F.greatest(F.col("pane") + 1, F.col("stretch") * stretch)
     leaves = F.least(F.col("pane") + 1 + covers, (F.col("stretch") + 1) * stretch)
     both = F.array(F.struct(enters.alias("end"), F.col("n").alias("n")), F.struct(leaves.alias("end"), (-F.col("n")).alias("n")))

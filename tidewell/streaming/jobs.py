@@ -3,10 +3,9 @@ folders for its outputs and checkpoint, processes what is available, and returns
 job's result read back from its sink.
 
 Windowed counts are kept as per-batch partial counts (see ``BatchFolders``) and summed when
-read: every delivered row is counted exactly once, however late it arrives, and those streams
-hold no window state.  Jobs that drop repeated deliveries keep the ids already processed in
-a Parquet ledger partitioned by day (see ``DeliveryLedger``) instead of streaming state, and
-the watermarked count keeps pane counts until the watermark passes them.
+read: every delivered row is counted exactly once, however late it arrives (the watermarked count
+drops what comes too late), and those streams hold no window state.  Jobs that drop repeated deliveries keep the ids already processed in
+a Parquet ledger partitioned by day (see ``DeliveryLedger``) instead of streaming state.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ from tidewell.streaming.runner import (
 )
 
 PANE_SCHEMA = "pane bigint, word string, count bigint"
+#: Pane counts that one task sorts in memory.
+PANES_A_TASK = 250_000
 
 
 def _words(batch: DataFrame, topic: str) -> DataFrame:
@@ -129,26 +130,30 @@ def late_tolerant_word_count(
 ) -> DataFrame:
     """Sliding word count on event time with a watermark ``delay`` behind the newest event.
 
-    The stream keeps ``slide``-wide pane counts in append mode: a pane is emitted once the
-    watermark passes its end, and rows arriving for a closed pane are dropped.  State is a
-    tenth of per-window state (each row sits in one pane, but in ``width / slide``
-    windows) and is evicted as the watermark moves.  A window is reported once it ends at or
-    before the stream's watermark, which each run leaves in ``<out>/watermarks``.
+    Each batch writes the counts of its ``slide``-wide panes to ``<out>/panes``, without words whose
+    pane the watermark had passed before the batch, and to ``<out>/closed`` how many panes it has passed
+    since.  So nothing is held, or written again, as state while panes are open.  A window is reported
+    once it ends at or before the watermark.
     """
-    words = wd.message_words(stream.where(F.col("topic") == topic), ["timestamp"]).withWatermark("timestamp", delay)
-    panes = words.groupBy(F.window("timestamp", slide).alias("p"), "word").agg(F.count(F.lit(1)).alias("count"))
-    step_us = wd.interval_seconds(slide) * 1_000_000
-    closed = panes.select(
-        F.floor(F.unix_micros(F.col("p.start")) / F.lit(step_us)).cast("long").alias("pane"), "word", "count"
-    )
-    query = run_available_now(closed, checkpoint, sink=f"{out}/panes")
-    spark = stream.sparkSession
-    reached = [(p["eventTime"]["watermark"],) for p in query.recentProgress if "watermark" in p["eventTime"]]
-    marks = spark.createDataFrame(reached, "watermark string").select(F.to_timestamp("watermark").alias("watermark"))
-    marks.coalesce(1).write.mode("append").parquet(f"{out}/watermarks")
-    watermark = spark.read.parquet(f"{out}/watermarks").agg(F.max("watermark")).scalar()
-    emitted = spark.read.schema(PANE_SCHEMA).parquet(f"{out}/panes")
-    return wd.windows_from_panes(emitted, width, slide).where(F.col("window_end") <= watermark)
+    spark, step_us = stream.sparkSession, wd.interval_seconds(slide) * 1_000_000
+    passed = F.floor((F.unix_micros(F.max("timestamp")) - wd.interval_seconds(delay) * 1_000_000) / F.lit(step_us))
+    marks = BatchFolders(f"{out}/closed", lambda words: words.agg(passed.cast("long").alias("closed")))
+    panes = BatchFolders(f"{out}/panes", lambda counts: counts)
+    marks.prepare(spark, "closed bigint")
+    panes.prepare(spark, PANE_SCHEMA)
+
+    def count_in_time(batch: DataFrame, batch_id: int) -> None:
+        words = _words(batch, topic).where(F.col("timestamp").isNotNull())
+        closed = marks.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("closed")).first()[0]
+        counts = wd.pane_counts(words, "timestamp", slide)
+        panes(counts if closed is None else counts.where(F.col("pane") >= closed), batch_id)
+        marks(words, batch_id)
+
+    run_available_now(stream, checkpoint, foreach_batch=count_in_time)
+    closed = marks.read(spark).agg(F.max("closed").alias("closed")).first()[0]
+    counts = panes.read(spark)
+    windows = wd.windows_from_panes(counts, width, slide, parts=1 + counts.count() // PANES_A_TASK)
+    return windows.where(F.unix_micros("window_end") <= F.lit(closed).cast("long") * step_us)
 
 
 def hot_keys_per_window(stream: DataFrame, out: str, checkpoint: str, width: str = "1 minute", k: int = 3) -> DataFrame:
